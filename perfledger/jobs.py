@@ -8,10 +8,11 @@ under a new folder in the session's shared work folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from perfledger.operators import returns, summaries
+from perfledger.operators import analytics, history, quality, returns, summaries
 from perfledger.operators.ordering import with_position
 from perfledger.operators.summaries import CUSTOMER
 from perfledger.sources import feeds
@@ -159,9 +160,199 @@ def compare_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def portfolio_returns_columns() -> list[str]:
-    return ["customer_id", *returns.REPORT_MEASURES]
+# --- data quality ------------------------------------------------------------
+
+def _valid_with(spark: SparkSession, tables_dir: str, *extra: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        feeds.valid_balances(_balance_feed(spark, tables_dir), extra=extra),
+        feeds.valid_flows(_flow_feed(spark, tables_dir), extra=extra),
+    )
+
+
+def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: counts, date range, amount total, redelivery flag."""
+    return quality.feed_file_summary(
+        feeds.load_table(spark, tables_dir, "feed_files"),
+        _balance_feed(spark, tables_dir),
+        _flow_feed(spark, tables_dir),
+    )
+
+
+def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line texts loaded more than once in a feed."""
+    return quality.duplicate_lines(_balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir))
+
+
+def flow_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid flow lines per day of arrival lag."""
+    return quality.flow_arrival_lag(feeds.valid_flows(_flow_feed(spark, tables_dir), extra=("loaded_at",)))
+
+
+def unknown_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids of valid lines missing from the customer master."""
+    balances, flows = _valid_with(spark, tables_dir, "loaded_at")
+    return quality.unknown_customers(balances, flows, feeds.load_table(spark, tables_dir, "investors"))
+
+
+def customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw customer ids that differ only in case, spaces or quotes."""
+    return quality.customer_id_variants(*_valid_with(spark, tables_dir))
+
+
+def closed_customer_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows dated after the customer relationship closed."""
+    return quality.closed_customer_flows(
+        feeds.valid_flows(_flow_feed(spark, tables_dir)), feeds.load_table(spark, tables_dir, "investors")
+    )
+
+
+def orphan_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with flows but no balances."""
+    balances, flows = _valid_with(spark, tables_dir)
+    return quality.orphan_flows(flows, balances)
+
+
+def orphan_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with balances but no flows."""
+    daily_bal = daily_balances(spark, tables_dir)
+    return quality.orphan_balances(
+        daily_bal, summaries.balance_periods(daily_bal), feeds.valid_flows(_flow_feed(spark, tables_dir))
+    )
+
+
+def flows_outside_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows dated before the first or after the last balance date."""
+    return quality.flows_outside_period(
+        feeds.valid_flows(_flow_feed(spark, tables_dir)), balance_periods(spark, tables_dir)
+    )
+
+
+# --- timelines ---------------------------------------------------------------
+
+
+def balance_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in total balance between consecutive balance dates."""
+    return history.balance_changes(daily_balances(spark, tables_dir))
+
+
+def interval_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows and gain per interval between consecutive balance dates."""
+    return history.interval_flows(*valid_daily_tables(spark, tables_dir))
+
+
+def time_weighted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chain-linked interval returns per customer."""
+    return history.time_weighted_returns(interval_flows(spark, tables_dir))
+
+
+def as_of_balances(spark: SparkSession, tables_dir: str, as_of_date=None) -> DataFrame:
+    """Each customer's balance as of a date (default 2024-12-31)."""
+    return history.as_of_balances(daily_balances(spark, tables_dir), as_of_date or dt.date(2024, 12, 31))
+
+
+def window_returns(spark: SparkSession, tables_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Day-weighted return over a window (default calendar 2024)."""
+    return history.window_returns(
+        *valid_daily_tables(spark, tables_dir),
+        start_date or dt.date(2024, 1, 1),
+        end_date or dt.date(2024, 12, 31),
+    )
+
+
+def running_flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative net cash flow per customer by date."""
+    return history.running_flow_totals(daily_flows(spark, tables_dir))
+
+
+def monthly_flow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inflows, outflows and net flow per customer and month."""
+    return history.monthly_flow_summary(feeds.valid_flows(_flow_feed(spark, tables_dir)))
+
+
+def large_flow_days(spark: SparkSession, tables_dir: str, threshold: float = 0.10) -> DataFrame:
+    """Daily net flows large against the latest earlier balance."""
+    return history.large_flow_days(*valid_daily_tables(spark, tables_dir), threshold)
+
+
+def daily_customer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct customers with balances and with flows per date."""
+    return history.daily_customer_counts(*_valid_with(spark, tables_dir))
+
+
+# --- analytics ---------------------------------------------------------------
+
+
+def _investors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.load_table(spark, tables_dir, "investors")
+
+
+def returns_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled standard returns per segment and region."""
+    return analytics.returns_by_segment(portfolio_returns_standard(spark, tables_dir), _investors(spark, tables_dir))
+
+
+def top_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 highest standard returns."""
+    return analytics.top_returns(portfolio_returns_standard(spark, tables_dir), 100)
+
+
+def return_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of standard returns in 0.05 buckets."""
+    return analytics.return_distribution(portfolio_returns_standard(spark, tables_dir))
+
+
+def nonfinite_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose compat return is NaN or infinite, with the cause."""
+    return analytics.nonfinite_returns(portfolio_returns(spark, tables_dir))
+
+
+def return_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard returns far from their segment's median."""
+    return analytics.return_outliers(portfolio_returns_standard(spark, tables_dir), _investors(spark, tables_dir))
+
+
+def annualized_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard returns restated per year."""
+    return analytics.annualized_returns(portfolio_returns_standard(spark, tables_dir))
+
+
+def internal_rate_of_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money-weighted annual rate per customer."""
+    periods, daily = _periods_and_daily_flows(spark, tables_dir)
+    return analytics.internal_rate_of_return(periods, daily)
+
+
+def approx_daily_customer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers with flows per date."""
+    return analytics.approx_daily_customer_counts(feeds.valid_flows(_flow_feed(spark, tables_dir)))
+
+
+def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of standard returns."""
+    return analytics.approx_return_quantiles(portfolio_returns_standard(spark, tables_dir))
+
+
+def approx_flow_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 99th percentile of flow sizes per month."""
+    return analytics.approx_flow_quantiles(feeds.valid_flows(_flow_feed(spark, tables_dir)))
+
+
+def approx_top_flow_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 customers with the most flow lines."""
+    return analytics.top_flow_customers(feeds.valid_flows(_flow_feed(spark, tables_dir)), 20)
+
+
+def segment_flow_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly flows and active customers per segment."""
+    return analytics.segment_flow_trends(feeds.valid_flows(_flow_feed(spark, tables_dir)), _investors(spark, tables_dir))
+
+
+def net_flow_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's net flow per customer."""
+    return analytics.net_flow_forecast(feeds.valid_flows(_flow_feed(spark, tables_dir)), _investors(spark, tables_dir))
 
 
-def non_null(df: DataFrame, column: str) -> DataFrame:
-    return df.filter(F.col(column).isNotNull())
+def flow_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each flow line is for its customer."""
+    flows = feeds.valid_flows(_flow_feed(spark, tables_dir), extra=("file_id", "line_no"))
+    return analytics.flow_anomaly_scores(flows, balance_periods(spark, tables_dir))
