@@ -1,0 +1,51 @@
+"""Reference SQL statements by query name (DuckDB dialect).
+
+Each statement restates what a job returns, independently of Spark, over the
+feed tables registered as views under their own names.  The tests run both and
+compare.
+"""
+
+from perfledger.operators import analytics_sql, history_sql, quality_sql, returns_sql, summaries_sql
+from perfledger.sources import feeds_sql
+
+STATEMENTS: dict[str, str] = {
+    "balance_line_check": feeds_sql.BALANCE_LINE_CHECK_SQL,
+    "flow_line_check": feeds_sql.FLOW_LINE_CHECK_SQL,
+    "daily_balances": summaries_sql.DAILY_BALANCES_SQL,
+    "balance_periods": summaries_sql.BALANCE_PERIODS_SQL,
+    "flow_totals": summaries_sql.FLOW_TOTALS_SQL,
+    "daily_flows": summaries_sql.DAILY_FLOWS_SQL,
+    "portfolio_returns": returns_sql.PORTFOLIO_RETURNS_SQL,
+    "portfolio_returns_standard": returns_sql.PORTFOLIO_RETURNS_STANDARD_SQL,
+    "period_flows": returns_sql.PERIOD_FLOWS_SQL,
+    "weight_flows": returns_sql.WEIGHT_FLOWS_SQL,
+    "average_capital": returns_sql.AVERAGE_CAPITAL_SQL,
+    "gain_or_loss": returns_sql.GAIN_OR_LOSS_SQL,
+    "return_ratio": returns_sql.RETURN_RATIO_SQL,
+    "fill_missing_sides": returns_sql.FILL_MISSING_SIDES_SQL,
+    "customer_activity": returns_sql.CUSTOMER_ACTIVITY_SQL,
+    "nonfinite_returns": returns_sql.NONFINITE_RETURNS_SQL,
+    "compare_methods": returns_sql.COMPARE_METHODS_SQL,
+    "annualized_returns": returns_sql.ANNUALIZED_RETURNS_SQL,
+    "feed_file_summary": quality_sql.FEED_FILE_SUMMARY_SQL,
+    "duplicate_lines": quality_sql.DUPLICATE_LINES_SQL,
+    "flow_arrival_lag": quality_sql.FLOW_ARRIVAL_LAG_SQL,
+    "unknown_customers": quality_sql.UNKNOWN_CUSTOMERS_SQL,
+    "customer_id_variants": quality_sql.CUSTOMER_ID_VARIANTS_SQL,
+    "closed_customer_flows": quality_sql.CLOSED_CUSTOMER_FLOWS_SQL,
+    "orphan_flows": quality_sql.ORPHAN_FLOWS_SQL,
+    "orphan_balances": quality_sql.ORPHAN_BALANCES_SQL,
+    "flows_outside_period": quality_sql.FLOWS_OUTSIDE_PERIOD_SQL,
+    "balance_changes": history_sql.BALANCE_CHANGES_SQL,
+    "interval_flows": history_sql.INTERVAL_FLOWS_SQL,
+    "as_of_balances": history_sql.AS_OF_BALANCES_SQL,
+    "running_flow_totals": history_sql.RUNNING_FLOW_TOTALS_SQL,
+    "monthly_flow_summary": history_sql.MONTHLY_FLOW_SUMMARY_SQL,
+    "large_flow_days": history_sql.LARGE_FLOW_DAYS_SQL,
+    "daily_customer_counts": history_sql.DAILY_CUSTOMER_COUNTS_SQL,
+    "window_returns": history_sql.WINDOW_RETURNS_SQL,
+    "returns_by_segment": analytics_sql.RETURNS_BY_SEGMENT_SQL,
+    "top_returns": analytics_sql.TOP_RETURNS_SQL,
+    "return_outliers": analytics_sql.RETURN_OUTLIERS_SQL,
+    "segment_flow_trends": analytics_sql.SEGMENT_FLOW_TRENDS_SQL,
+}
