@@ -11,11 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perfledger.operators import analytics, history, quality, returns, summaries
 from perfledger.operators.ordering import with_position
 from perfledger.operators.summaries import CUSTOMER
-from perfledger.sources import feeds
+from perfledger.plans import publish
+from perfledger.session import fresh_path
+from perfledger.sources import feeds, text
 
 ACCOUNT = ("customer_id", "account")
 
@@ -356,3 +359,41 @@ def flow_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unusual each flow line is for its customer."""
     flows = feeds.valid_flows(_flow_feed(spark, tables_dir), extra=("file_id", "line_no"))
     return analytics.flow_anomaly_scores(flows, balance_periods(spark, tables_dir))
+
+
+# --- publishing and text hand-off --------------------------------------------
+
+
+def publish_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict publish of summaries and report under a new root; fails on any malformed line."""
+    root = fresh_path(spark, "published")
+    return publish.publish_returns(spark, _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir), root)
+
+
+def publish_returns_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish from valid lines, writing malformed lines to a rejects folder."""
+    root = fresh_path(spark, "published")
+    return publish.publish_returns(
+        spark, _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir), root, quarantine=True
+    )
+
+
+def write_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the four summaries as tab-separated folders; returns the written lines."""
+    root = fresh_path(spark, "summaries")
+    publish.write_summaries(spark, _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir), root)
+    return publish.published_lines(spark, root)
+
+
+def read_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the four summaries, reads them back typed and returns the periods as read."""
+    root = fresh_path(spark, "summaries")
+    paths = publish.write_summaries(spark, _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir), root)
+    return text.read_summary(spark, paths["periods"], "periods")
+
+
+def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the compat report as comma-separated lines; returns the written lines."""
+    path = fresh_path(spark, "report")
+    text.write_report(portfolio_returns(spark, tables_dir), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
