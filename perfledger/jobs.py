@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from perfledger.operators import analytics, history, quality, returns, summaries
 from perfledger.operators.ordering import with_position
 from perfledger.operators.summaries import CUSTOMER
-from perfledger.plans import publish
+from perfledger.plans import incremental, publish
 from perfledger.session import fresh_path
 from perfledger.sources import feeds, text
 
@@ -397,3 +397,46 @@ def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_path(spark, "report")
     text.write_report(portfolio_returns(spark, tables_dir), path)
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+# --- deliveries over time ----------------------------------------------------
+
+
+def returns_as_of_delivery(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The compat report from lines loaded by a moment (default 2025-01-01 00:00)."""
+    return incremental.returns_as_of(
+        _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir), as_of or dt.datetime(2025, 1, 1)
+    )
+
+
+def report_changes(
+    spark: SparkSession, tables_dir: str, as_of_a: dt.datetime | None = None, as_of_b: dt.datetime | None = None
+) -> DataFrame:
+    """Report rows added, removed or restated between two moments (default 2025-01-01 and 2025-07-01)."""
+    return incremental.report_changes(
+        _balance_feed(spark, tables_dir),
+        _flow_feed(spark, tables_dir),
+        as_of_a or dt.datetime(2025, 1, 1),
+        as_of_b or dt.datetime(2025, 7, 1),
+    )
+
+
+def _store_in_two_batches(spark: SparkSession, tables_dir: str) -> incremental.SummaryStore:
+    """A summary store fed with files delivered before the median delivery, then with the rest."""
+    feed_files = feeds.load_table(spark, tables_dir, "feed_files")
+    cutoff = incremental.median_delivery(feed_files)
+    store = incremental.SummaryStore(spark, fresh_path(spark, "summary-store"))
+    balance_feed, flow_feed = _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir)
+    store.apply(balance_feed, flow_feed, incremental.files_delivered(feed_files, None, cutoff))
+    store.apply(balance_feed, flow_feed, incremental.files_delivered(feed_files, cutoff, None))
+    return store
+
+
+def daily_summaries_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily tables built from early files, then merged with later ones; returns the daily flows."""
+    return _store_in_two_batches(spark, tables_dir).table("daily_flows")
+
+
+def incremental_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report kept current by recomputing only customers touched by later files."""
+    return _store_in_two_batches(spark, tables_dir).table("report")
