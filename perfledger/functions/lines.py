@@ -9,9 +9,10 @@ parsing runs inside whole-stage code generation on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reasons a line is rejected, in the order they are tested.
@@ -67,28 +68,55 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(AMOUNT_TEXT), F.regexp_extract(text, r"^\s*(\S+)\s*$", 1).try_cast("double"))
 
 
-def parsed_columns(line: Column, layout: LineLayout) -> dict[str, Column]:
-    """Reason, validity and typed fields of a line, as named columns.
+def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus reason, valid and the typed fields of the ``line`` column.
 
-    The typed fields are NULL unless the line is valid.
+    Columns added: reason, valid, customer_id, account, <date column>, amount;
+    the typed fields are NULL unless the line is valid.
+
+    The work is staged in successive projections (tokens, then token texts,
+    then parsed values, then the verdict).  Catalyst does not merge a
+    projection into the next when that would copy an expensive expression,
+    so each line is split, matched and parsed once rather than once per
+    output column.
     """
-    toks = tokens(line)
-    date_text = token(toks, layout.date_token)
-    amount_text = token(toks, layout.amount_token)
-    date_value = parse_date(date_text)
-    amount_value = parse_amount(amount_text)
+    keep = list(keep)
+    line = F.col("line")
+    staged = rows.select(*keep, line, tokens(line).alias("_tokens"))
+    toks = F.col("_tokens")
+    staged = staged.select(
+        *keep,
+        "line",
+        F.size(toks).alias("_n"),
+        token(toks, layout.customer_token).alias("_customer"),
+        token(toks, layout.account_token).alias("_account"),
+        token(toks, layout.date_token).alias("_date_text"),
+        token(toks, layout.amount_token).alias("_amount_text"),
+    )
+    staged = staged.select(
+        *keep,
+        "line",
+        "_n",
+        "_customer",
+        "_account",
+        parse_date(F.col("_date_text")).alias("_date"),
+        parse_amount(F.col("_amount_text")).alias("_amount"),
+    )
     reason = (
-        F.when(line.isNull(), F.lit(NULL_LINE))
-        .when(F.size(toks) < MIN_TOKENS, F.lit(TOO_FEW_FIELDS))
-        .when(date_value.isNull(), F.lit(BAD_DATE))
-        .when(amount_value.isNull(), F.lit(BAD_AMOUNT))
+        F.when(F.col("line").isNull(), F.lit(NULL_LINE))
+        .when(F.col("_n") < MIN_TOKENS, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("_date").isNull(), F.lit(BAD_DATE))
+        .when(F.col("_amount").isNull(), F.lit(BAD_AMOUNT))
+    )
+    staged = staged.select(*keep, "line", "_customer", "_account", "_date", "_amount", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    return staged.select(
+        *keep,
+        "line",
+        "reason",
+        valid.alias("valid"),
+        F.when(valid, F.col("_customer")).alias("customer_id"),
+        F.when(valid, F.col("_account")).alias("account"),
+        F.when(valid, F.col("_date")).alias(layout.date_column),
+        F.when(valid, F.col("_amount")).alias("amount"),
     )
-    valid = reason.isNull()
-    return {
-        "reason": reason,
-        "valid": valid,
-        "customer_id": F.when(valid, token(toks, layout.customer_token)),
-        "account": F.when(valid, token(toks, layout.account_token)),
-        layout.date_column: F.when(valid, date_value),
-        "amount": F.when(valid, amount_value),
-    }

@@ -16,12 +16,12 @@ t0 < d <= t1.
 
 Plan shape.  Flows are first netted per customer and day (``daily_flows``),
 so the omnibus customer that owns a large share of all lines contributes at
-most one row per calendar day to the join.  The daily flows are joined to the
-one-row-per-customer periods on the customer key and aggregated once per
-customer; the join output is already hash-partitioned by customer, so that
-aggregate and the final full outer join with the periods add no exchange.
-Whether a side is broadcast is left to Spark's size statistics and adaptive
-execution, which fall back to a sort-merge join when the periods are large.
+most one row per calendar day to the join.  The daily flows meet the
+one-row-per-customer periods in a single full outer join on the customer key
+(the periods arrive already hash-partitioned by customer, so only the daily
+flows are exchanged), followed by one aggregate per customer whose partial
+step runs before its shuffle.  Each feed is scanned once.  Whether a side is
+broadcast is left to Spark's size statistics and adaptive execution.
 
 All functions take a ``keys`` tuple; ("customer_id", "account") gives the same
 report per account.
@@ -109,24 +109,28 @@ def customer_activity(
     )
 
 
-def _flow_measures(periods: DataFrame, daily: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
-    """Per customer with flows: the flow sum and the weighted flow sum.
+def _customer_measures(periods: DataFrame, daily: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
+    """One row per customer of either side: its period columns, flow sum and weighted flow sum.
 
-    ``compat`` counts every flow; ``standard`` only flows with t0 < d <= t1.
-    Weighted sums are NULL for a customer without balances.
+    A single full outer join of the periods with the daily flows, then one
+    aggregate per customer, so each feed is scanned once.  The period columns
+    repeat on every flow row of a customer, so taking their maximum returns
+    them unchanged.  ``compat`` counts every flow; ``standard`` only flows
+    with t0 < d <= t1.  ``flows`` is NULL for a customer without flows and
+    ``weighted`` NULL for one without balances.
     """
-    ends = periods.select(*keys, "beginning_date", "ending_date", "days")
-    joined = daily.join(ends, list(keys), "left")
+    joined = periods.join(daily, list(keys), "full")
     weighted = time_weight(F.col("days"), F.col("ending_date"), F.col("flow_date")) * F.col("cash_flow")
     if method == COMPAT:
-        return joined.groupBy(*keys).agg(
-            F.sum("cash_flow").alias("flows"),
-            F.sum(weighted).alias("weighted"),
-        )
-    inside = (F.col("flow_date") > F.col("beginning_date")) & (F.col("flow_date") <= F.col("ending_date"))
+        flows, weights = F.col("cash_flow"), weighted
+    else:
+        inside = (F.col("flow_date") > F.col("beginning_date")) & (F.col("flow_date") <= F.col("ending_date"))
+        flows, weights = F.when(inside, F.col("cash_flow")), F.when(inside, weighted)
     return joined.groupBy(*keys).agg(
-        F.sum(F.when(inside, F.col("cash_flow"))).alias("flows"),
-        F.sum(F.when(inside, weighted)).alias("weighted"),
+        *[F.max(c).alias(c) for c in PERIOD_COLUMNS],
+        F.count("flow_date").alias("flow_days"),
+        F.sum(flows).alias("flows"),
+        F.sum(weights).alias("weighted"),
     )
 
 
@@ -141,12 +145,11 @@ def portfolio_returns(
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, got {method!r}")
-    measures = _flow_measures(periods, daily, keys, method)
-    both = periods.join(measures, list(keys), "full")
+    both = _customer_measures(periods, daily, keys, method)
     has_balances = F.col("beginning_date").isNotNull()
     b0, b1 = F.col("beginning_balance"), F.col("ending_balance")
     if method == COMPAT:
-        has_flows = F.col("flows").isNotNull()
+        has_flows = F.col("flow_days") > 0
         both_sides = has_balances & has_flows
         flow_sum = F.coalesce(F.col("flows"), F.lit(0.0))
         gain = F.when(has_flows, F.coalesce(b1, F.lit(0.0)) - F.coalesce(b0, F.lit(0.0)) - flow_sum).otherwise(0.0)
