@@ -180,62 +180,78 @@ def annualized_returns(standard: DataFrame) -> DataFrame:
 
 # --- internal rate of return -------------------------------------------------------
 
-IRR_SCHEMA = "customer_id string, rate double"
-
+def _irr_udf(grid_points: int = 801, max_rate: float = 1e6):
+    """A vectorised rate solver, built as a closure so Spark ships it by value to the Python workers.
+
+    For each customer it solves b0*x^(days/365) + sum a*x^(remaining/365) = b1
+    for x = 1 + r in (0, 1 + max_rate), searching u = ln x.  By Descartes'
+    rule of signs for sums of powers, coefficient signs (ordered by exponent)
+    that change at most once allow at most one root, so the two ends of the
+    range decide it; otherwise a grid over u counts sign changes and a single
+    change is refined on successively finer sub-grids.
+    """
 
-def _irr_solver(grid_points: int = 4001, max_rate: float = 1e6):
-    """A per-customer solver, built as a closure so Spark ships it by value to the Python workers."""
+    lo_u, hi_u = math.log(1e-12), math.log1p(max_rate)
+    grid = np.linspace(lo_u, hi_u, grid_points)
 
     def solve(b0: float, b1: float, days: float, remaining: np.ndarray, amounts: np.ndarray) -> float | None:
-        # b0*(1+r)^(days/365) + sum a*(1+r)^(remaining/365) = b1, searched in u = ln(1+r).
-        powers = np.concatenate(([days / 365.0], remaining / 365.0))
-        coef = np.concatenate(([b0], amounts))
-
-        def value(u: np.ndarray) -> np.ndarray:
-            return np.exp(np.multiply.outer(u, powers)) @ coef - b1
-
-        grid = np.linspace(math.log(1e-12), math.log1p(max_rate), grid_points)
-        with np.errstate(over="ignore", invalid="ignore"):
-            vals = value(grid)
-        if np.any(np.isnan(vals)):
-            return None
-        signs = np.where(vals >= 0, 1, -1)
-        changes = np.nonzero(np.diff(signs) != 0)[0]
-        if len(changes) != 1:
+        powers = np.concatenate(([days / 365.0], remaining / 365.0, [0.0]))
+        coef = np.concatenate(([b0], amounts, [-b1]))
+        order = np.argsort(-powers, kind="stable")
+        powers, coef = powers[order], coef[order]
+
+        def value(u):
+            with np.errstate(over="ignore", invalid="ignore"):
+                return np.exp(np.multiply.outer(u, powers)) @ coef
+
+        signs = np.sign(coef[coef != 0])
+        changes = int(np.count_nonzero(np.diff(signs)))
+        if changes == 0:
             return None
-        a, b = grid[changes[0]], grid[changes[0] + 1]
-        fa = value(np.array([a]))[0]
-        for _ in range(200):
-            mid = 0.5 * (a + b)
-            fm = value(np.array([mid]))[0]
-            if fm == 0:
-                a = b = mid
+        if changes == 1:
+            a, b = lo_u, hi_u
+            fa, fb = value(np.array([a, b]))
+            if np.isnan(fa) or np.isnan(fb) or (fa >= 0) == (fb >= 0):
+                return None
+        else:
+            vals = value(grid)
+            if np.any(np.isnan(vals)):
+                return None
+            crossings = np.nonzero(np.diff(np.where(vals >= 0, 1, -1)) != 0)[0]
+            if len(crossings) != 1:
+                return None
+            a, b = grid[crossings[0]], grid[crossings[0] + 1]
+        for _ in range(12):
+            points = np.linspace(a, b, 33)
+            vals = value(points)
+            if np.any(np.isnan(vals)):
+                return None
+            flips = np.nonzero(np.diff(np.where(vals >= 0, 1, -1)) != 0)[0]
+            if len(flips) == 0:
                 break
-            if (fm > 0) == (fa > 0):
-                a, fa = mid, fm
-            else:
-                b = mid
+            a, b = points[flips[0]], points[flips[0] + 1]
             if b - a <= 1e-15 * max(1.0, abs(a)):
                 break
         return float(math.expm1(0.5 * (a + b)))
 
-    def per_customer(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        flows = pdf.dropna(subset=["remaining"])
-        rate = solve(
-            float(first["beginning_balance"]),
-            float(first["ending_balance"]),
-            float(first["days"]),
-            flows["remaining"].to_numpy(dtype=float),
-            flows["cash_flow"].to_numpy(dtype=float),
-        )
-        return pd.DataFrame({"customer_id": [first["customer_id"]], "rate": [rate]})
+    @F.pandas_udf("double")
+    def rates(b0: pd.Series, b1: pd.Series, days: pd.Series, remaining: pd.Series, amounts: pd.Series) -> pd.Series:
+        out = [
+            solve(float(x0), float(x1), float(n), np.asarray(rem, dtype=float), np.asarray(amt, dtype=float))
+            for x0, x1, n, rem, amt in zip(b0, b1, days, remaining, amounts)
+        ]
+        return pd.Series(out, dtype="float64")
 
-    return per_customer
+    return rates
 
 
 def internal_rate_of_return(periods: DataFrame, daily_flows: DataFrame) -> DataFrame:
-    """Money-weighted annual rate per customer with days > 0 and B0 > 0 (NULL when no unique root)."""
+    """Money-weighted annual rate per customer with days > 0 and B0 > 0 (NULL when no unique root).
+
+    Each customer's in-period daily flows are gathered into two arrays (at
+    most one entry per calendar day, so bounded by the period length), and
+    the rates are solved for whole Arrow batches of customers at a time.
+    """
     eligible = periods.filter((F.col("days") > 0) & (F.col("beginning_balance") > 0))
     p, f = eligible.alias("p"), daily_flows.alias("f")
     inside = (
@@ -245,13 +261,23 @@ def internal_rate_of_return(periods: DataFrame, daily_flows: DataFrame) -> DataF
     )
     joined = p.join(f, inside, "left").select(
         F.col("p.customer_id").alias("customer_id"),
-        F.col("p.beginning_balance").alias("beginning_balance"),
-        F.col("p.ending_balance").alias("ending_balance"),
+        F.col("p.beginning_balance").alias("b0"),
+        F.col("p.ending_balance").alias("b1"),
         F.col("p.days").cast("double").alias("days"),
         F.datediff(F.col("p.ending_date"), F.col("f.flow_date")).cast("double").alias("remaining"),
         F.col("f.cash_flow").alias("cash_flow"),
     )
-    return joined.groupBy("customer_id").applyInPandas(_irr_solver(), IRR_SCHEMA)
+    gathered = joined.groupBy("customer_id").agg(
+        F.max("b0").alias("b0"),
+        F.max("b1").alias("b1"),
+        F.max("days").alias("days"),
+        F.collect_list(F.when(F.col("cash_flow").isNotNull(), F.struct("remaining", "cash_flow"))).alias("_flows"),
+    )
+    rates = _irr_udf()
+    return gathered.select(
+        "customer_id",
+        rates("b0", "b1", "days", F.col("_flows.remaining"), F.col("_flows.cash_flow")).alias("rate"),
+    )
 
 
 # --- approximate summaries -------------------------------------------------------
@@ -316,13 +342,16 @@ def segment_flow_trends(flows: DataFrame, investors: DataFrame) -> DataFrame:
     return agg.withColumn("net_flow", F.col("inflow") + F.col("outflow"))
 
 
-def net_flow_forecast(flows: DataFrame, investors: DataFrame, alpha: float = 0.3) -> DataFrame:
-    """Next month's net flow per customer by exponential smoothing of its monthly history.
+def net_flow_forecast(flows: DataFrame, investors: DataFrame, alpha: float = 0.3, window: int = 12) -> DataFrame:
+    """Next month's net flow per customer from its monthly history.
 
-    Months without flows count as zero.  The smoothed value is the
-    exponentially weighted mean of the customer's months from its first month
-    to the last month in the data, written in closed form so it is one
-    aggregate per customer.
+    ``forecast_net_flow`` is the median of the customer's last ``window``
+    monthly nets up to the last month in the data, months without flows
+    counting as zero; the median keeps one large deposit or withdrawal from
+    dominating the forecast.  ``smoothed_net_flow`` is the exponentially
+    weighted mean (``alpha``) over the customer's whole history, in closed
+    form.  Both are plain aggregates per customer; the median looks at no
+    more than ``window`` values per customer.
     """
     monthly = flows.groupBy("customer_id", F.trunc("flow_date", "month").alias("month")).agg(
         F.sum("amount").alias("net_flow")
@@ -335,25 +364,35 @@ def net_flow_forecast(flows: DataFrame, investors: DataFrame, alpha: float = 0.3
             F.lit(None).cast("date").alias("forecast_month"),
             F.lit(0).cast("long").alias("history_months"),
             F.lit(None).cast("double").alias("last_net_flow"),
+            F.lit(None).cast("double").alias("smoothed_net_flow"),
             F.lit(None).cast("double").alias("forecast_net_flow"),
         )
     age = F.months_between(F.lit(last_month), F.col("month")).cast("int")
     decay = 1.0 - alpha
+    recent = F.when(age < window, F.col("net_flow"))
     per_customer = monthly.groupBy("customer_id").agg(
         F.sum(F.pow(F.lit(decay), age) * F.col("net_flow")).alias("_num"),
         F.max(age).alias("_span"),
         F.sum(F.when(age == 0, F.col("net_flow"))).alias("last_net_flow"),
+        F.collect_list(recent).alias("_recent"),
+    )
+    padded = F.sort_array(
+        F.concat(
+            F.col("_recent"),
+            F.array_repeat(F.lit(0.0), F.lit(window) - F.size("_recent")),
+        )
     )
+    middle = (F.get(padded, (window - 1) // 2) + F.get(padded, window // 2)) / 2
     weights = (1 - F.pow(F.lit(decay), F.col("_span") + 1)) / F.lit(alpha)
-    forecast = with_segment(per_customer, investors).select(
+    return with_segment(per_customer, investors).select(
         "customer_id",
         "segment",
         F.add_months(F.lit(last_month), 1).alias("forecast_month"),
         (F.col("_span") + 1).cast("long").alias("history_months"),
         F.coalesce("last_net_flow", F.lit(0.0)).alias("last_net_flow"),
-        (F.col("_num") / weights).alias("forecast_net_flow"),
+        (F.col("_num") / weights).alias("smoothed_net_flow"),
+        middle.alias("forecast_net_flow"),
     )
-    return forecast
 
 
 def flow_anomaly_scores(flows: DataFrame, periods: DataFrame, accuracy: int = 1000) -> DataFrame:
