@@ -55,16 +55,27 @@ def feed_file_summary(feed_files: DataFrame, balance_feed: DataFrame, flow_feed:
 
 
 def duplicate_lines(balance_feed: DataFrame, flow_feed: DataFrame) -> DataFrame:
-    """Exact line texts loaded more than once in a feed, with counts, files and load times."""
+    """Exact line texts loaded more than once in a feed, with counts, files and load times.
+
+    Nearly every line is unique, so grouping by the text itself would shuffle
+    the text of every line.  Lines are first grouped by a 64-bit hash of the
+    text, which shuffles only small keys; only lines whose hash occurs more
+    than once are then grouped by their exact text, so hash collisions never
+    merge different lines.
+    """
 
     def lines(feed: DataFrame, kind: str) -> DataFrame:
         return feed.filter(F.col("line").rlike(r"\S")).select(
-            F.lit(kind).alias("feed"), "line", "file_id", "loaded_at"
+            F.lit(kind).alias("feed"), "line", "file_id", "loaded_at", F.xxhash64("line").alias("_hash")
         )
 
     both = lines(balance_feed, "balance").unionByName(lines(flow_feed, "flow"))
+    repeated = (
+        both.groupBy("feed", "_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("feed", "_hash")
+    )
+    candidates = both.join(repeated, ["feed", "_hash"], "left_semi")
     return (
-        both.groupBy("feed", "line")
+        candidates.groupBy("feed", "line")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
             F.countDistinct("file_id").alias("files"),
