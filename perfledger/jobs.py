@@ -130,7 +130,7 @@ def average_capital(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full outer match of periods, flow totals and daily flows."""
     periods, daily = _periods_and_daily_flows(spark, tables_dir)
-    totals = summaries.flow_totals(feeds.valid_flows(_flow_feed(spark, tables_dir)))
+    totals = daily.groupBy("customer_id").agg(F.sum("cash_flow").alias("flow_sum"))
     return returns.customer_activity(periods, totals, daily)
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from perfledger.functions.ieee import null_divide
 
 
-
 def balance_changes(daily_balances: DataFrame) -> DataFrame:
     """Change in total balance from each balance date to the next."""
     by_date = Window.partitionBy("customer_id").orderBy("balance_date")
@@ -63,29 +62,40 @@ def _timeline(daily_balances: DataFrame, daily_flows: DataFrame) -> DataFrame:
 
 
 def interval_flows(daily_balances: DataFrame, daily_flows: DataFrame) -> DataFrame:
-    """Flows and gain of each interval (a, b] between consecutive balance dates."""
+    """Flows and gain of each interval (a, b] between consecutive balance dates.
+
+    One window pass over each customer's combined timeline gives every
+    balance row its previous balance date and balance, and every flow row the
+    balance dates around it; the intervals and their flows then meet in one
+    join on (customer, end date).
+    """
     line = _timeline(daily_balances, daily_flows)
     order = Window.partitionBy("customer_id").orderBy("day", "kind")
-    balance_day = F.when(F.col("kind") == 1, F.col("day"))
-    start = F.last(balance_day, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    end = F.first(balance_day, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
-    flows = (
-        line.select("customer_id", "kind", "day", "cash_flow", start.alias("a"), end.alias("b"))
-        .filter((F.col("kind") == 0) & F.col("a").isNotNull() & F.col("b").isNotNull())
-    )
-    weight = F.datediff("b", "day").cast("double") / F.datediff("b", "a")
-    per_interval = flows.groupBy("customer_id", F.col("b").alias("end_date")).agg(
-        F.count(F.lit(1)).alias("flow_lines"),
-        F.sum("cash_flow").alias("net_flow"),
-        F.sum(weight * F.col("cash_flow")).alias("weighted_flow"),
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    is_balance = F.col("kind") == 1
+    previous = F.last(
+        F.when(is_balance, F.struct(F.col("day").alias("d"), F.col("balance").alias("b"))), ignorenulls=True
+    ).over(before)
+    following_day = F.first(F.when(is_balance, F.col("day")), ignorenulls=True).over(
+        order.rowsBetween(0, Window.unboundedFollowing)
+    )
+    placed = line.select(
+        "customer_id", "kind", "day", "balance", "cash_flow", previous.alias("prev"), following_day.alias("next_day")
     )
-    intervals = balance_changes(daily_balances).filter(F.col("previous_date").isNotNull()).select(
+    intervals = placed.filter(is_balance & F.col("prev").isNotNull()).select(
         "customer_id",
-        F.col("previous_date").alias("start_date"),
-        F.col("balance_date").alias("end_date"),
-        F.col("previous_balance").alias("start_balance"),
+        F.col("prev.d").alias("start_date"),
+        F.col("day").alias("end_date"),
+        F.col("prev.b").alias("start_balance"),
         F.col("balance").alias("end_balance"),
     )
+    flows = placed.filter(~is_balance & F.col("prev").isNotNull() & F.col("next_day").isNotNull())
+    weight = F.datediff("next_day", "day").cast("double") / F.datediff("next_day", F.col("prev.d"))
+    per_interval = flows.groupBy("customer_id", F.col("next_day").alias("end_date")).agg(
+        F.count(F.lit(1)).alias("flow_lines"),
+        F.sum("cash_flow").alias("net_flow"),
+        F.sum(weight * F.col("cash_flow")).alias("weighted_flow"),
+    )
     joined = intervals.join(per_interval, ["customer_id", "end_date"], "left")
     net_flow = F.coalesce(F.col("net_flow"), F.lit(0.0))
     return joined.select(
