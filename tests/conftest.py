@@ -1,5 +1,4 @@
 import os
-from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession
@@ -26,12 +25,3 @@ def data_root():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
-
-
-FEED_SCHEMA = "file_id long, line_no long, loaded_at timestamp_ntz, line string"
-
-
-def feed_frame(spark, lines, file_id=1, loaded_at=datetime(2024, 2, 1, 6, 0)):
-    """A feed table with one row per given line, numbered from 1."""
-    rows = [(file_id, i + 1, loaded_at, line) for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, FEED_SCHEMA)

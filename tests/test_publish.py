@@ -2,7 +2,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import feed_frame
+from feedrows import feed_frame
 from golden import BALANCE_LINES, COMPAT_REPORT, FLOW_LINES
 
 from perfledger.plans import publish

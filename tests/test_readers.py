@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import feed_frame
+from feedrows import feed_frame
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 

@@ -1,7 +1,7 @@
 import math
 
 import pytest
-from conftest import feed_frame
+from feedrows import feed_frame
 from golden import BALANCE_LINES, COMPAT_REPORT, FLOW_LINES, STANDARD_MEASURES
 
 from perfledger.operators import returns, summaries

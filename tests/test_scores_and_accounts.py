@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import feed_frame
+from feedrows import feed_frame
 from frames import assert_same_rows
 from golden import BALANCE_LINES, FLOW_LINES
 from pyspark.sql import functions as F

@@ -2,7 +2,7 @@ import datetime as dt
 import os
 import tempfile
 
-from conftest import FEED_SCHEMA
+from feedrows import FEED_SCHEMA
 from golden import BALANCE_LINES
 
 from perfledger.operators import summaries
