@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
 from perfledger.operators import analytics, history, quality, returns, summaries
 from perfledger.operators.ordering import with_position
 from perfledger.operators.summaries import CUSTOMER
@@ -34,8 +35,8 @@ def _flow_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def valid_daily_tables(spark: SparkSession, tables_dir: str, keys=CUSTOMER) -> tuple[DataFrame, DataFrame]:
     """daily_balances and daily_flows over the valid lines of both feeds."""
     extra = tuple(k for k in keys if k != "customer_id")
-    balances = feeds.valid_balances(_balance_feed(spark, tables_dir), extra=extra)
-    flows = feeds.valid_flows(_flow_feed(spark, tables_dir), extra=extra)
+    balances = feeds.checked_records(_balance_feed(spark, tables_dir), BALANCE_LAYOUT, extra=extra)
+    flows = feeds.checked_records(_flow_feed(spark, tables_dir), FLOW_LAYOUT, extra=extra)
     return summaries.daily_balances(balances, keys), summaries.daily_flows(flows, keys)
 
 
@@ -82,7 +83,7 @@ def balance_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of all cash flows per customer."""
-    return summaries.flow_totals(feeds.valid_flows(_flow_feed(spark, tables_dir)))
+    return summaries.flow_totals(feeds.checked_records(_flow_feed(spark, tables_dir), FLOW_LAYOUT))
 
 
 def daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:

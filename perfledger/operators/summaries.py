@@ -9,6 +9,13 @@ and window on the customer key.
 
 ``keys`` defaults to the customer; passing ("customer_id", "account") gives
 the same summaries per account.
+
+Inputs are typed records, either of valid lines only or of every line with a
+``valid`` flag (``feeds.checked_records``).  With the flag, invalid lines
+carry NULL keys, so they all fall into one group per task that is dropped
+after the partial aggregate.  That keeps the validity test out of a filter,
+which Catalyst would push below the parsing projections and evaluate a
+second time, and lets each line be parsed once.
 """
 
 from __future__ import annotations
@@ -21,9 +28,17 @@ from pyspark.sql import functions as F
 CUSTOMER = ("customer_id",)
 
 
+def _sum_amounts(records: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
+    """sum(amount) per group, dropping the group of invalid lines when records carry ``valid``."""
+    if "valid" not in records.columns:
+        return records.groupBy(*groups).agg(F.sum("amount").alias(name))
+    summed = records.groupBy(*groups).agg(F.sum("amount").alias(name), F.max("valid").alias("_valid"))
+    return summed.filter(F.col("_valid")).drop("_valid")
+
+
 def daily_balances(balances: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
     """Total balance per key and date: (keys..., balance_date, balance)."""
-    return balances.groupBy(*keys, "balance_date").agg(F.sum("amount").alias("balance"))
+    return _sum_amounts(balances, [*keys, "balance_date"], "balance")
 
 
 def balance_periods(daily: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
@@ -43,9 +58,9 @@ def balance_periods(daily: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFra
 
 def flow_totals(flows: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
     """Sum of every cash flow per key, whatever its date: (keys..., flow_sum)."""
-    return flows.groupBy(*keys).agg(F.sum("amount").alias("flow_sum"))
+    return _sum_amounts(flows, list(keys), "flow_sum")
 
 
 def daily_flows(flows: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
     """Net cash flow per key and date: (keys..., flow_date, cash_flow); zero nets keep their row."""
-    return flows.groupBy(*keys, "flow_date").agg(F.sum("amount").alias("cash_flow"))
+    return _sum_amounts(flows, [*keys, "flow_date"], "cash_flow")

@@ -83,6 +83,15 @@ def valid_records(feed: DataFrame, layout: LineLayout, *, extra: tuple[str, ...]
     return checked.filter(F.col("valid")).select("customer_id", layout.date_column, "amount", *extra)
 
 
+def checked_records(feed: DataFrame, layout: LineLayout, *, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed records of every line with its ``valid`` flag; fields are NULL on invalid lines.
+
+    Meant for the summaries, which drop invalid lines after aggregating so
+    that each line is parsed once (see ``operators.summaries``).
+    """
+    return check_lines(feed, layout).select("customer_id", layout.date_column, "amount", "valid", *extra)
+
+
 def valid_balances(feed: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
     """Balance snapshots (customer_id, balance_date, amount) from the valid balance lines."""
     return valid_records(feed, BALANCE_LAYOUT, extra=extra)
