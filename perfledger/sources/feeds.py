@@ -15,6 +15,8 @@ to the columns used and fuses the parsing into the scan's code-generated stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,13 +75,24 @@ def check_flow_lines(feed: DataFrame) -> DataFrame:
     )
 
 
+def parsed_once(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of checked rows, emitted through a one-element generator.
+
+    A filter on parsed fields would otherwise be pushed below the parsing
+    projections, with the parse copied into the filter and evaluated twice.
+    Catalyst does not push a filter on generated columns below the generator,
+    so rows are filtered after a single parse.
+    """
+    return checked.select(F.inline(F.array(F.struct(*columns))))
+
+
 def valid_records(feed: DataFrame, layout: LineLayout, *, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed records of the valid lines only; malformed lines are skipped.
 
     Columns: customer_id, <date column>, amount, then ``extra`` (any of
     account, file_id, line_no, loaded_at).
     """
-    checked = check_lines(feed, layout)
+    checked = parsed_once(check_lines(feed, layout), ["valid", "customer_id", layout.date_column, "amount", *extra])
     return checked.filter(F.col("valid")).select("customer_id", layout.date_column, "amount", *extra)
 
 
@@ -121,7 +134,9 @@ def _fail_on_invalid(checked: DataFrame, layout: LineLayout) -> Column:
 
 def read_records(feed: DataFrame, layout: LineLayout) -> DataFrame:
     """Typed records of every line; the read fails on any malformed line."""
-    checked = check_lines(feed, layout)
+    checked = parsed_once(
+        check_lines(feed, layout), ["file_id", "line_no", "valid", "reason", "customer_id", layout.date_column, "amount"]
+    )
     return checked.filter(_fail_on_invalid(checked, layout)).select(
         "customer_id", layout.date_column, "amount"
     )
@@ -139,7 +154,9 @@ def read_flows(feed: DataFrame) -> DataFrame:
 
 def invalid_lines(feed: DataFrame, layout: LineLayout) -> DataFrame:
     """The rejected rows of a feed: feed, file_id, line_no, loaded_at, reason, line."""
-    checked = check_lines(feed, layout, keep_line=True)
+    checked = parsed_once(
+        check_lines(feed, layout, keep_line=True), ["file_id", "line_no", "loaded_at", "valid", "reason", "line"]
+    )
     return checked.filter(~F.col("valid")).select(
         F.lit(layout.kind).alias("feed"), "file_id", "line_no", "loaded_at", "reason", "line"
     )

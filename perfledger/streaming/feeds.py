@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
 from perfledger.operators import returns, summaries
-from perfledger.sources.feeds import check_lines
+from perfledger.sources.feeds import check_lines, valid_records
 
 FEED_SCHEMA = "file_id bigint, line_no bigint, loaded_at timestamp_ntz, line string"
 ON_TIME_DAYS = 8
@@ -79,7 +79,7 @@ def _start(stream: DataFrame, sink, checkpoint: str, mode: str, available_now: b
 
 
 def _valid(stream: DataFrame, layout) -> DataFrame:
-    return check_lines(stream, layout).filter(F.col("valid"))
+    return valid_records(stream, layout)
 
 
 def start_daily_flows(
