@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout, parse_lines
 
-FEED_TABLES = ("balance_feed", "flow_feed")
-
-
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
