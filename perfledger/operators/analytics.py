@@ -3,8 +3,8 @@
 Ranking, bucketing, segment roll-ups, robust outlier scores, annualisation,
 money-weighted rates, approximate sketches and simple forecasts.  Only the
 internal rate of return needs per-customer Python (a root search); it runs as
-a grouped Pandas function over the daily flows, where a customer has at most
-one row per day.
+a Pandas UDF over each customer's array of daily flows, which holds at most
+one entry per day of the period.
 """
 
 from __future__ import annotations
