@@ -274,7 +274,11 @@ def internal_rate_of_return(periods: DataFrame, daily_flows: DataFrame) -> DataF
         F.collect_list(F.when(F.col("cash_flow").isNotNull(), F.struct("remaining", "cash_flow"))).alias("_flows"),
     )
     rates = _irr_udf()
-    return gathered.select(
+    # The solver is CPU-bound and the per-customer table is small in bytes, so
+    # adaptive execution would pack it into few partitions; spreading it over
+    # every core keeps all Python workers busy.
+    cores = periods.sparkSession.sparkContext.defaultParallelism
+    return gathered.repartition(2 * cores).select(
         "customer_id",
         rates("b0", "b1", "days", F.col("_flows.remaining"), F.col("_flows.cash_flow")).alias("rate"),
     )

@@ -97,9 +97,12 @@ def checked_records(feed: DataFrame, layout: LineLayout, *, extra: tuple[str, ..
     """Typed records of every line with its ``valid`` flag; fields are NULL on invalid lines.
 
     Meant for the summaries, which drop invalid lines after aggregating so
-    that each line is parsed once (see ``operators.summaries``).
+    that each line is parsed once (see ``operators.summaries``).  The records
+    come through ``parsed_once`` as well: a join on the customer later in the
+    plan makes Catalyst infer a not-null filter on it, which would otherwise
+    be pushed down into the parse.
     """
-    return check_lines(feed, layout).select("customer_id", layout.date_column, "amount", "valid", *extra)
+    return parsed_once(check_lines(feed, layout), ["customer_id", layout.date_column, "amount", "valid", *extra])
 
 
 def valid_balances(feed: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
