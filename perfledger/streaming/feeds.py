@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
 from perfledger.operators import returns, summaries
+from perfledger.session import list_names, path_exists
 from perfledger.sources.feeds import check_lines, valid_records
 
 FEED_SCHEMA = "file_id bigint, line_no bigint, loaded_at timestamp_ntz, line string"
@@ -35,7 +36,12 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
 
 
 class UpsertTable:
-    """A table kept as one Parquet folder per micro-batch; the latest row per key wins."""
+    """A table kept as one Parquet folder per micro-batch; the latest row per key wins.
+
+    ``compact`` writes the latest rows into a snapshot folder; reads then take
+    the newest snapshot plus the batch folders after it, so a long-running
+    stream does not re-read every batch it ever wrote.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
@@ -47,8 +53,29 @@ class UpsertTable:
             f"{self.path}/batch_id={batch_id}"
         )
 
+    def _snapshot(self) -> int | None:
+        done = [
+            int(n.split("=", 1)[1])
+            for n in list_names(self.spark, self.path)
+            if n.startswith("snapshot=") and path_exists(self.spark, f"{self.path}/{n}/_SUCCESS")
+        ]
+        return max(done) if done else None
+
     def history(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+        snapshot = self._snapshot()
+        batches = [
+            n for n in list_names(self.spark, self.path)
+            if n.startswith("batch_id=") and (snapshot is None or int(n.split("=", 1)[1]) > snapshot)
+        ]
+        frames = [self.spark.read.parquet(f"{self.path}/snapshot={snapshot}")] if snapshot is not None else []
+        if batches:
+            frames.append(
+                self.spark.read.option("basePath", self.path).parquet(*[f"{self.path}/{n}" for n in batches])
+            )
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
 
     def current(self) -> DataFrame:
         """The latest row of each key."""
@@ -61,6 +88,13 @@ class UpsertTable:
         )
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
+    def compact(self, batch_id: int) -> None:
+        """Writes the latest row of every key, as of ``batch_id``, to a snapshot folder."""
+        target = f"{self.path}/snapshot={batch_id}"
+        if path_exists(self.spark, f"{target}/_SUCCESS"):
+            return
+        self.current().withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(target)
+
 
 class AppendTable(UpsertTable):
     """A table of appended rows, one folder per micro-batch; every row counts."""
@@ -68,6 +102,9 @@ class AppendTable(UpsertTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ())
 
+    def history(self) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+
     def current(self) -> DataFrame:
         return self.history().drop("batch_id")
 
@@ -261,18 +298,22 @@ def start_returns(
     checkpoint: str,
     *,
     available_now: bool = True,
+    compact_every: int = 20,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The compat report kept current from both streams; invalid lines go to quarantine.
 
     Daily sums per (feed, customer, day) live in the state store.  Each batch
     upserts the changed daily rows and recomputes the report rows of the
-    customers it touched from the current daily tables.
+    customers it touched from the current daily tables; every
+    ``compact_every`` batches the daily table is compacted into a snapshot.
     """
     rows = quarantined(balance_stream, flow_stream)
     sums = rows.filter(F.col("valid")).groupBy("feed", "customer_id", "day").agg(F.sum("amount").alias("amount"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         daily.write_batch(batch, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            daily.compact(batch_id)
         touched = batch.select("customer_id").distinct()
         current = daily.current().join(touched, "customer_id", "left_semi")
         daily_bal = current.filter(F.col("feed") == "balance").select(

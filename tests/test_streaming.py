@@ -47,3 +47,13 @@ def test_upsert_table_keeps_latest_row_per_key(spark):
     table.write_batch(spark.createDataFrame([("a", 5.0)], "k string, v double"), 1)
     table.write_batch(spark.createDataFrame([("a", 5.0)], "k string, v double"), 1)
     assert sorted(map(tuple, table.current().collect())) == [("a", 5.0), ("b", 2.0)]
+
+
+def test_compaction_keeps_latest_rows(spark):
+    table = streams.UpsertTable(spark, os.path.join(tempfile.mkdtemp(), "t"), ["k"])
+    table.write_batch(spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double"), 0)
+    table.write_batch(spark.createDataFrame([("a", 5.0)], "k string, v double"), 1)
+    table.compact(1)
+    table.write_batch(spark.createDataFrame([("b", 7.0), ("c", 1.0)], "k string, v double"), 2)
+    assert sorted(map(tuple, table.current().collect())) == [("a", 5.0), ("b", 7.0), ("c", 1.0)]
+    assert table.history().count() == 4
