@@ -10,8 +10,9 @@ feeds are not read twice.
 ``SummaryStore`` keeps the daily tables and the report as versioned Parquet
 folders in a shared location and folds in delivered files batch by batch.
 Amounts of new lines are added into existing (customer, day) keys and new
-keys are inserted; only customers touched by the batch get their report row
-recomputed (from the merged daily tables), the other rows are carried over.
+keys are inserted (stored as per-batch deltas merged on read, with periodic
+compaction); only customers touched by the batch get their report row
+recomputed from the merged daily tables, the other rows are carried over.
 The ids of applied files are stored with each version, and a batch skips files
 already applied, so replaying a batch never counts a line twice.  A version
 is visible only once all its folders are complete, so a stop mid-batch leaves
@@ -123,28 +124,54 @@ def files_delivered(feed_files: DataFrame, start: dt.datetime | None, end: dt.da
 class SummaryStore:
     """Versioned daily tables and report kept current batch by batch.
 
-    Layout under ``root``: ``v=<n>/daily_balances``, ``v=<n>/daily_flows``,
-    ``v=<n>/report`` and ``v=<n>/applied_files`` (Parquet).
+    Daily sums only ever grow by addition, so each version stores just its
+    batch's daily sums (``v=<n>/daily_balances_delta``, ``daily_flows_delta``)
+    and the merged table is read as a sum over the newest base and the deltas
+    after it; every ``compact_every`` versions the merged table is written as
+    a new base.  A batch therefore writes data proportional to its own lines.
+    Each version also holds the full report (``v=<n>/report``) and the ids of
+    all applied files (``v=<n>/applied_files``).
     """
 
-    TABLES = ("daily_balances", "daily_flows", "report", "applied_files")
+    DAILY = {"daily_balances": (("customer_id", "balance_date"), "balance"),
+             "daily_flows": (("customer_id", "flow_date"), "cash_flow")}
+    REQUIRED = ("daily_balances_delta", "daily_flows_delta", "report", "applied_files")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
-    def _complete(self, version: int) -> bool:
-        return all(
-            path_exists(self.spark, f"{self.root}/v={version}/{t}/_SUCCESS") for t in self.TABLES
-        )
+    def _done(self, version: int, name: str) -> bool:
+        return path_exists(self.spark, f"{self.root}/v={version}/{name}/_SUCCESS")
+
+    def _versions(self) -> list[int]:
+        return sorted(int(n[2:]) for n in list_names(self.spark, self.root) if n.startswith("v="))
+
+    def _complete_versions(self) -> list[int]:
+        """Versions with every folder written; a batch stopped midway leaves an incomplete one, never read."""
+        return [v for v in self._versions() if all(self._done(v, t) for t in self.REQUIRED)]
 
     def current_version(self) -> int:
-        versions = [int(n[2:]) for n in list_names(self.spark, self.root) if n.startswith("v=")]
-        complete = [v for v in versions if self._complete(v)]
-        return max(complete) if complete else 0
+        complete = self._complete_versions()
+        return complete[-1] if complete else 0
+
+    def _merged(self, name: str, version: int) -> DataFrame:
+        keys, value = self.DAILY[name]
+        complete = [v for v in self._complete_versions() if v <= version]
+        bases = [v for v in complete if self._done(v, f"{name}_base")]
+        start = bases[-1] if bases else 0
+        parts = [f"{self.root}/v={start}/{name}_base"] if bases else []
+        parts += [f"{self.root}/v={v}/{name}_delta" for v in complete if v > start]
+        if not parts:
+            return self._empty()[name]
+        rows = self.spark.read.parquet(*parts)
+        return rows.groupBy(*keys).agg(F.sum(value).alias(value))
 
     def table(self, name: str, version: int | None = None) -> DataFrame:
         version = self.current_version() if version is None else version
+        if name in self.DAILY:
+            return self._merged(name, version)
         return self.spark.read.parquet(f"{self.root}/v={version}/{name}")
 
     def _empty(self):
@@ -158,30 +185,34 @@ class SummaryStore:
     def apply(self, balance_feed: DataFrame, flow_feed: DataFrame, file_ids: DataFrame) -> int:
         """Folds the lines of the given files into a new version; files already applied are skipped."""
         version = self.current_version()
-        if version:
-            current = {t: self.table(t, version) for t in ("daily_balances", "daily_flows", "applied_files")}
-            report = self.table("report", version)
-        else:
-            current = self._empty()
-            report = None
-        new_files = file_ids.select("file_id").distinct().join(current["applied_files"], "file_id", "left_anti")
+        applied = self.table("applied_files", version) if version else self._empty()["applied_files"]
+        report = self.table("report", version) if version else None
+        new_files = file_ids.select("file_id").distinct().join(applied, "file_id", "left_anti")
         b_rows = balance_feed.join(new_files, "file_id", "left_semi")
         f_rows = flow_feed.join(new_files, "file_id", "left_semi")
-        batch_bal = summaries.daily_balances(feeds.valid_balances(b_rows))
-        batch_flow = summaries.daily_flows(feeds.valid_flows(f_rows))
-        merged_bal = _add_into(current["daily_balances"], batch_bal, ["customer_id", "balance_date"], "balance")
-        merged_flow = _add_into(current["daily_flows"], batch_flow, ["customer_id", "flow_date"], "cash_flow")
-
-        target = f"{self.root}/v={version + 1}"
-        merged_bal.write.mode("errorifexists").parquet(f"{target}/daily_balances")
-        merged_flow.write.mode("errorifexists").parquet(f"{target}/daily_flows")
-        daily_bal = self.spark.read.parquet(f"{target}/daily_balances")
-        daily_flow = self.spark.read.parquet(f"{target}/daily_flows")
+        number = max(self._versions(), default=0) + 1
+        target = f"{self.root}/v={number}"
+        summaries.daily_balances(feeds.valid_balances(b_rows)).write.mode("errorifexists").parquet(
+            f"{target}/daily_balances_delta"
+        )
+        summaries.daily_flows(feeds.valid_flows(f_rows)).write.mode("errorifexists").parquet(
+            f"{target}/daily_flows_delta"
+        )
+        batch_bal = self.spark.read.parquet(f"{target}/daily_balances_delta")
+        batch_flow = self.spark.read.parquet(f"{target}/daily_flows_delta")
+        merged = {}
+        for name, batch in (("daily_balances", batch_bal), ("daily_flows", batch_flow)):
+            keys, value = self.DAILY[name]
+            previous = self._merged(name, version) if version else self._empty()[name]
+            merged[name] = _add_into(previous, batch, list(keys), value)
+            if number % self.compact_every == 0:
+                merged[name].write.mode("errorifexists").parquet(f"{target}/{name}_base")
+                merged[name] = self.spark.read.parquet(f"{target}/{name}_base")
 
         touched = batch_bal.select("customer_id").unionByName(batch_flow.select("customer_id")).distinct()
         recomputed = returns.portfolio_returns(
-            summaries.balance_periods(daily_bal.join(touched, "customer_id", "left_semi")),
-            daily_flow.join(touched, "customer_id", "left_semi"),
+            summaries.balance_periods(merged["daily_balances"].join(touched, "customer_id", "left_semi")),
+            merged["daily_flows"].join(touched, "customer_id", "left_semi"),
             method=returns.COMPAT,
         ).select(*REPORT_COLUMNS)
         if report is not None:
@@ -189,10 +220,8 @@ class SummaryStore:
                 recomputed
             )
         recomputed.write.mode("errorifexists").parquet(f"{target}/report")
-        current["applied_files"].unionByName(new_files).write.mode("errorifexists").parquet(
-            f"{target}/applied_files"
-        )
-        return version + 1
+        applied.unionByName(new_files).write.mode("errorifexists").parquet(f"{target}/applied_files")
+        return number
 
 
 def _add_into(existing: DataFrame, batch: DataFrame, keys: list[str], value: str) -> DataFrame:
