@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
 from perfledger.operators import returns, summaries
 from perfledger.session import list_names, path_exists
-from perfledger.sources.feeds import check_lines, valid_records
+from perfledger.sources.feeds import check_lines, parsed_once, valid_records
 
 FEED_SCHEMA = "file_id bigint, line_no bigint, loaded_at timestamp_ntz, line string"
 ON_TIME_DAYS = 8
@@ -199,8 +199,7 @@ def quarantined(balance_stream: DataFrame, flow_stream: DataFrame) -> DataFrame:
     """Both feeds' rows with feed, validity, reason and parsed fields, as one stream."""
 
     def tagged(stream: DataFrame, layout) -> DataFrame:
-        checked = check_lines(stream, layout, keep_line=True)
-        return checked.select(
+        checked = check_lines(stream, layout, keep_line=True).select(
             F.lit(layout.kind).alias("feed"),
             "file_id",
             "line_no",
@@ -212,6 +211,7 @@ def quarantined(balance_stream: DataFrame, flow_stream: DataFrame) -> DataFrame:
             F.col(layout.date_column).alias("day"),
             "amount",
         )
+        return parsed_once(checked, checked.columns)
 
     return tagged(balance_stream, BALANCE_LAYOUT).unionByName(tagged(flow_stream, FLOW_LAYOUT))
 
@@ -266,7 +266,8 @@ def start_on_time_daily_flows(
     A line is on time when it is loaded before midnight starting its flow date
     plus ``allowance_days``.
     """
-    checked = check_lines(flow_stream, FLOW_LAYOUT, keep_line=True).filter(F.col("valid"))
+    parsed = check_lines(flow_stream, FLOW_LAYOUT)
+    checked = parsed_once(parsed, parsed.columns).filter(F.col("valid"))
     deadline = F.col("flow_date").cast("timestamp_ntz") + F.make_interval(days=F.lit(allowance_days))
     classified = checked.withColumn("on_time", F.col("loaded_at") < deadline)
     daily = classified.groupBy("customer_id", "flow_date").agg(
