@@ -75,7 +75,7 @@ def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str]) -> Dat
     the typed fields are NULL unless the line is valid.
 
     The work is staged in successive projections (tokens, then token texts,
-    then parsed values, then the verdict).  Catalyst does not merge a
+    then parsed values, then the validity decision).  Catalyst does not merge a
     projection into the next when that would copy an expensive expression,
     so each line is split, matched and parsed once rather than once per
     output column.

@@ -95,7 +95,7 @@ def daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def portfolio_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The return report as the original job computes it (compat method)."""
+    """The return report by the compat method (capital without the opening balance, IEEE results)."""
     periods, daily = _periods_and_daily_flows(spark, tables_dir)
     return returns.portfolio_returns(periods, daily, method=returns.COMPAT)
 

@@ -8,7 +8,7 @@ B1 on them, days = t1 - t0 and net daily flows F(d):
     average_capital  = sum weight(d) * F(d)
     portfolio_return = gain_or_loss / average_capital
 
-This is the ``compat`` method, the figures the original batch job publishes:
+This is the ``compat`` method, the figures of the established report format:
 its denominator leaves out B0, every flow counts whatever its date, and zero
 divisors follow IEEE rules.  ``standard`` is the published Modified Dietz
 formula: B0 + sum weight(d) * F(d) as the denominator and only flows with
@@ -140,7 +140,7 @@ def portfolio_returns(
     """The return report: one row per customer of either side.
 
     ``periods`` is ``balance_periods`` output, ``daily`` is ``daily_flows``
-    output.  ``method`` is required: "compat" reproduces the original job's
+    output.  ``method`` is required: "compat" gives the established report
     figures, "standard" the published Modified Dietz return.
     """
     if method not in METHODS:
