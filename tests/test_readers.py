@@ -9,7 +9,7 @@ from perfledger.sources import feeds
 
 D = dt.date(2024, 1, 1)
 
-# One balance line each, with what the strict reader gives for it.
+# Made-up balance lines, some deliberately malformed, each with what the strict reader gives for it.
 GOOD = [
     ("c1,,a,x,2024-01-01,x,5", ("c1", D, 5.0)),
     ('"c1",a,x,2024-01-01,x,5', ('"c1"', D, 5.0)),
