@@ -119,10 +119,10 @@ def unknown_customers(balances: DataFrame, flows: DataFrame, investors: DataFram
 
 
 def normalized_customer_id(raw):
-    """Trim white space, drop one pair of enclosing double quotes, trim again, upper-case."""
-    trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    unquoted = F.regexp_replace(trimmed, r'^"(.*)"$', "$1")
-    return F.upper(F.regexp_replace(unquoted, r"^\s+|\s+$", ""))
+    """Trim white space (Unicode), drop one pair of enclosing double quotes, trim again, upper-case."""
+    trimmed = F.regexp_replace(raw, r"(?U)^\s+|\s+$", "")
+    unquoted = F.regexp_replace(trimmed, r'(?s)^"(.*)"$', "$1")
+    return F.upper(F.regexp_replace(unquoted, r"(?U)^\s+|\s+$", ""))
 
 
 def customer_id_variants(balances: DataFrame, flows: DataFrame) -> DataFrame:
