@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the return reports and their parts."""
 
 from perfledger.operators.summaries_sql import SUMMARIES_CTE
+from perfledger.sources.feeds_sql import VALID_LINES_CTE
 
 # Daily flows with their customer's period and IEEE time weights (days = 0 gives (t1 - d) * inf).
 WEIGHTED_CTE = SUMMARIES_CTE + r""",
@@ -119,3 +120,45 @@ FROM (SELECT *, CASE WHEN average_capital <> 0 THEN gain_or_loss / average_capit
       FROM standard_report)
 WHERE portfolio_return IS NOT NULL AND ending_date > beginning_date AND 1 + portfolio_return > 0
 """
+
+ACCOUNT_RETURNS_SQL = VALID_LINES_CTE + r""",
+acct_daily_balances AS (
+  SELECT customer_id, account, balance_date, sum(amount) AS balance FROM valid_balances GROUP BY ALL
+),
+acct_periods AS (
+  SELECT customer_id, account,
+         min(balance_date) AS beginning_date, arg_min(balance, balance_date) AS beginning_balance,
+         max(balance_date) AS ending_date, arg_max(balance, balance_date) AS ending_balance,
+         CAST(max(balance_date) - min(balance_date) AS BIGINT) AS days
+  FROM acct_daily_balances GROUP BY customer_id, account
+),
+acct_daily_flows AS (
+  SELECT customer_id, account, flow_date, sum(amount) AS cash_flow FROM valid_flows GROUP BY ALL
+),
+acct_flows AS (
+  SELECT f.customer_id, f.account, sum(f.cash_flow) AS flow_sum,
+         sum(CASE WHEN p.days = 0 THEN CAST(p.ending_date - f.flow_date AS DOUBLE) * 'inf'::DOUBLE
+                  ELSE CAST(p.ending_date - f.flow_date AS DOUBLE) / p.days END * f.cash_flow) AS weighted
+  FROM acct_daily_flows f LEFT JOIN acct_periods p USING (customer_id, account)
+  GROUP BY f.customer_id, f.account
+),
+acct_report AS (
+  SELECT customer_id, account, p.beginning_date,
+         coalesce(p.beginning_balance, 0.0) AS beginning_balance, p.ending_date,
+         coalesce(p.ending_balance, 0.0) AS ending_balance,
+         coalesce(f.flow_sum, 0.0) AS flow_sum,
+         CASE WHEN f.flow_sum IS NULL THEN 0.0
+              ELSE coalesce(p.ending_balance, 0.0) - coalesce(p.beginning_balance, 0.0) - f.flow_sum END
+           AS gain_or_loss,
+         CASE WHEN p.beginning_date IS NOT NULL AND f.flow_sum IS NOT NULL THEN f.weighted ELSE 0.0 END
+           AS average_capital,
+         p.beginning_date IS NOT NULL AND f.flow_sum IS NOT NULL AS both_sides
+  FROM acct_periods p FULL JOIN acct_flows f USING (customer_id, account)
+)
+SELECT customer_id, account, beginning_date, beginning_balance, ending_date, ending_balance, flow_sum,
+       gain_or_loss, average_capital,
+       CASE WHEN NOT both_sides THEN 0.0
+            WHEN average_capital = 0 THEN gain_or_loss * 'inf'::DOUBLE
+            ELSE gain_or_loss / average_capital END AS portfolio_return
+FROM acct_report
+"""

@@ -17,6 +17,7 @@ STATEMENTS: dict[str, str] = {
     "daily_flows": summaries_sql.DAILY_FLOWS_SQL,
     "portfolio_returns": returns_sql.PORTFOLIO_RETURNS_SQL,
     "portfolio_returns_standard": returns_sql.PORTFOLIO_RETURNS_STANDARD_SQL,
+    "account_returns": returns_sql.ACCOUNT_RETURNS_SQL,
     "period_flows": returns_sql.PERIOD_FLOWS_SQL,
     "weight_flows": returns_sql.WEIGHT_FLOWS_SQL,
     "average_capital": returns_sql.AVERAGE_CAPITAL_SQL,

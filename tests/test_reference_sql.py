@@ -11,6 +11,7 @@ KEYS = {
     "balance_line_check": ["file_id", "line_no", "reason", "customer_id", "balance_date", "amount"],
     "flow_line_check": ["file_id", "line_no", "reason", "customer_id", "flow_date", "amount"],
     "daily_balances": ["customer_id", "balance_date"],
+    "account_returns": ["customer_id", "account"],
     "daily_flows": ["customer_id", "flow_date"],
     "period_flows": ["customer_id", "flow_date"],
     "weight_flows": ["customer_id", "flow_date"],
