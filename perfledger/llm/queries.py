@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfledger.llm import bpe, language, lengths, rules, sharding, token_files
+from perfledger.llm import bpe, decontaminate, language, lengths, licenses, rules, sharding, similarity, token_files
 from perfledger.session import fresh_path
 
 SHARDS = 16
@@ -62,3 +62,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document, in shards of near equal bytes."""
     placed = sharding.shard_by_bytes(_table(spark, tables_dir, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark passage that a document holds, changed words included."""
+    return decontaminate.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that documents carry notices of."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of every document among documents that share 85 % of their four-word shingles."""
+    return similarity.similar_components(_table(spark, tables_dir, "documents"), similarity.Shingles(4, 85))

@@ -22,6 +22,9 @@ SLICE_BYTES = 4 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: All of ASCII but letters and digits.
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -94,10 +97,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
 class Words:
     """The words of a batch of texts: ``hashes`` of all in order, those of text i at ``first[i]:first[i + 1]``."""
 
-    def __init__(self, column: pa.Array, fold_case: bool = False):
+    def __init__(self, column: pa.Array, fold_case: bool = False, between: np.ndarray = SPACE):
         self.data, self.offsets = flat(column)
         n = len(self.data)
-        inside = ~SPACE[self.data]
+        inside = ~between[self.data]
         begins, ends = inside.copy(), inside.copy()
         if n:
             begins[1:] &= ~inside[:-1]
@@ -125,6 +128,11 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def plain_words(column: pa.Array) -> Words:
+    """Words of letters and digits in lower case, without punctuation."""
+    return Words(pc.utf8_lower(pc.fill_null(column, "")), between=PUNCTUATION)
+
+
 def per_text(texts_of: np.ndarray, count: int) -> np.ndarray:
     """How many of the given text numbers are 0, 1, .. ``count`` - 1."""
     return np.bincount(texts_of, minlength=count)[:count].astype(np.int64)
