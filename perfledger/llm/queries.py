@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfledger.llm import bpe, decontaminate, language, lengths, licenses, rules, sharding, similarity, token_files
+from perfledger.llm import bpe, decontaminate, fluency, language, lengths, licenses, rules, sharding, similarity, token_files
 from perfledger.session import fresh_path
 
 SHARDS = 16
@@ -77,3 +77,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of every document among documents that share 85 % of their four-word shingles."""
     return similarity.similar_components(_table(spark, tables_dir, "documents"), similarity.Shingles(4, 85))
+
+
+def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How usual the wording of every document is in the corpus."""
+    return fluency.score_fluency(_table(spark, tables_dir, "documents"))
