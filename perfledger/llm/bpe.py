@@ -9,14 +9,15 @@ neighbours encode to themselves, so one agreed token on either side makes the
 joined sequence exact.
 
 Most of a text is made of words seen before.  Each task keeps the ids of the
-pieces (white space and the word after it) that it has met, up to
-``KNOWN_PIECES``, and passes only new ones to the tokenizer.
+pieces (white space and the word after it, or punctuation) that it has met, up
+to ``KNOWN_PIECES``, and passes only new ones to the tokenizer.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from tokenizers import Tokenizer
 
 from perfledger.llm import texts
 
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 2_000_000
+PIECES_AT_ONCE = 20_000
+SLOT_BITS = 22
 LEAF_CHARS = 32_768
 
 #: Last two bytes of the white space beyond ASCII, as first * 256 + second.
@@ -56,6 +59,8 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        added = {c for t in self.tokenizer.get_added_tokens_decoder().values() for c in t.content}
+        self.ending = np.array([chr(c) in ",.!?;:#$%&*" and chr(c) not in added for c in range(256)])
         self._forget()
 
     @classmethod
@@ -66,9 +71,10 @@ class PieceEncoder:
         return cls._by_definition[definition]
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)  # hashes of pieces, sorted
-        self.place = np.zeros(0, np.int64)  # and where each one's ids are
-        self.begin = np.zeros(1, np.int64)
+        self.keys = np.zeros(1 << SLOT_BITS, np.uint64)  # hash of the piece that has the slot
+        self.keys[0] = 1
+        self.place = np.zeros(1 << SLOT_BITS, np.int32)  # and its place among all pieces
+        self.begin = np.zeros(1, np.int64)  # where the ids of each piece are
         self.pool = np.zeros(0, np.int32)
 
     def plain(self, pieces: Sequence[str]) -> list[list[int]]:
@@ -77,45 +83,51 @@ class PieceEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where those of each text begin and end."""
         data, offsets = texts.flat(column)
-        starts = _piece_starts(data, offsets)
+        starts = _piece_starts(data, offsets, self.ending)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
-        distinct, first, which = np.unique(texts.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        place = self._places(distinct, lambda new: [data[starts[i] : ends[i]].tobytes().decode("utf-8", "replace") for i in first[new]])
-        begin, count = self.begin[place][which], (self.begin[place + 1] - self.begin[place])[which]
+        hashes = texts.span_hashes(data, starts, ends)
+        if len(self.begin) > KNOWN_PIECES:
+            self._forget()
+        slots = hashes >> np.uint64(64 - SLOT_BITS)
+        place = self.place[slots].astype(np.int64)
+        new = np.flatnonzero(self.keys[slots] != hashes)
+        distinct, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+        place[new] = len(self.begin) - 1 + which
+        self.keys[distinct >> np.uint64(64 - SLOT_BITS)] = distinct
+        self.place[distinct >> np.uint64(64 - SLOT_BITS)] = len(self.begin) - 1 + np.arange(len(distinct))
+        self._learn(data, starts[new[first]], ends[new[first]])
+        begin = self.begin[place]
+        count = self.begin[place + 1] - begin
         after = np.concatenate([[0], np.cumsum(count)])
         ids = self.pool[np.repeat(begin - after[:-1], count) + np.arange(after[-1])]
         return ids, after[np.searchsorted(starts, offsets)]
 
-    def _places(self, distinct: np.ndarray, pieces: Callable[[np.ndarray], list[str]]) -> np.ndarray:
-        if len(self.known) + len(distinct) > KNOWN_PIECES:
-            self._forget()
-        at = np.searchsorted(self.known, distinct)
-        new = np.ones(len(distinct), bool)
-        inner = at < len(self.known)
-        new[inner] = self.known[at[inner]] != distinct[inner]
-        if new.any():
-            encodings = self.tokenizer.encode_batch_fast(pieces(new), add_special_tokens=False)
-            ids = [e.ids for e in encodings]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            places = np.arange(len(ids)) + len(self.begin) - 1
-            self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(lengths)])
-            self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.int32, lengths.sum())])
-            self.place = np.insert(self.place, at[new], places)
-            self.known = np.insert(self.known, at[new], distinct[new])
-            at = np.searchsorted(self.known, distinct)
-        return self.place[at]
-
-
-def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where no token spans: the start of each text, and white space after something else."""
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        pools, lengths = [self.pool], []
+        for at in range(0, len(starts), PIECES_AT_ONCE):
+            span = slice(at, at + PIECES_AT_ONCE)
+            ids = self.plain([data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts[span].tolist(), ends[span].tolist())])
+            lengths += map(len, ids)
+            pools.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        self.pool = np.concatenate(pools)
+        self.begin = np.append(self.begin, self.begin[-1] + np.cumsum(np.array(lengths, np.int64)))
+
+
+def _piece_starts(data: np.ndarray, offsets: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """Places where no token spans.
+
+    These are the start of each text, white space after something else, and
+    ``ending`` punctuation after a plain letter or digit.
+    """
     space = texts.SPACE[data]
     cut = space.copy()
     cut[1:] &= ~space[:-1]
     wide = np.flatnonzero(cut[1:] & (data[:-1] >= 0x80)) + 1
     wide = wide[wide >= 2]
     cut[wide[np.isin(data[wide - 2].astype(np.int64) * 256 + data[wide - 1], _WIDE_SPACE)]] = False
+    cut[1:] |= ending[data[1:]] & ~texts.PUNCTUATION[data[:-1]] & (data[:-1] < 0x80)
     cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     return np.flatnonzero(cut)
 

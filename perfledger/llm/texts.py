@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from perfledger.session import fresh_path
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
