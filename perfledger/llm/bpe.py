@@ -143,7 +143,10 @@ def _same(a: Sequence[int], b: Sequence[int]) -> int:
 
 
 def join_encodings(encode: Callable[[list[str]], list[list[int]]], left: tuple[str, list[int]], right: tuple[str, list[int]], window: int = 64) -> tuple[str, list[int]]:
-    """The text of both sides with its exact encoding, from the (text, ids) of each side."""
+    """The text of both sides with its exact encoding, from the (text, ids) of each side.
+
+    The first ``window`` has to be longer than any added token, such as an end marker.
+    """
     (left_text, left_ids), (right_text, right_ids) = left, right
     while True:
         tail, head = left_text[-window:], right_text[:window]

@@ -250,7 +250,10 @@ def similar_components(docs: DataFrame, scheme: Shingles) -> DataFrame:
     shared = texts.written(_shared_signatures(docs, scheme), "signatures")
     sets = texts.written(_node_sets(docs, scheme, shared.select("node")), "shingles")
 
-    centres = shared.groupBy("signature").agg(F.min("node").alias("b"))
+    # The centre of a signature's nodes is the one that agrees with most others over all signatures, as an original does with its copies.
+    common = shared.groupBy("signature").agg(F.count("*").alias("times"))
+    weights = shared.join(common, "signature").groupBy("node").agg(F.sum("times").alias("weight"))
+    centres = shared.join(weights, "node").groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
     tried = texts.written(shared.join(centres, "signature").filter("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
     links = texts.written(_linked(tried, sets, scheme), "links")
     near = connected_components(links)
