@@ -387,10 +387,14 @@ def write_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the four summaries, reads them back typed and returns the periods as read."""
+    """Writes the four summaries, reads all back typed and returns the periods; a malformed line in any fails."""
     root = fresh_path(spark, "summaries")
     paths = publish.write_summaries(spark, _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir), root)
-    return text.read_summary(spark, paths["periods"], "periods")
+    tables = {name: text.read_summary(spark, path, name) for name, path in paths.items()}
+    for name, table in tables.items():
+        if name != "periods":
+            table.write.format("noop").mode("overwrite").save()
+    return tables["periods"]
 
 
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:

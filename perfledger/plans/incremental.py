@@ -34,9 +34,14 @@ from perfledger.sources import feeds
 REPORT_COLUMNS = ("customer_id",) + returns.REPORT_MEASURES
 
 
+def _moment(value: dt.datetime) -> Column:
+    """A moment without a zone; built from text, because a datetime literal passes through the session's zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def returns_as_of(balance_feed: DataFrame, flow_feed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The compat report from lines loaded at or before ``as_of``."""
-    moment = F.lit(as_of).cast("timestamp_ntz")
+    moment = _moment(as_of)
     balances = feeds.valid_balances(balance_feed.filter(F.col("loaded_at") <= moment))
     flows = feeds.valid_flows(flow_feed.filter(F.col("loaded_at") <= moment))
     periods = summaries.balance_periods(summaries.daily_balances(balances))
@@ -47,7 +52,7 @@ def _daily_by_moment(records: DataFrame, date_col: str, value: str, moments: Seq
     """One aggregate giving, per (customer, day), the sum and count of lines loaded by each moment."""
     aggs = []
     for i, moment in enumerate(moments):
-        loaded = F.col("loaded_at") <= F.lit(moment).cast("timestamp_ntz")
+        loaded = F.col("loaded_at") <= _moment(moment)
         aggs += [
             F.sum(F.when(loaded, F.col("amount"))).alias(f"{value}_{i}"),
             F.count_if(loaded).alias(f"n_{i}"),
@@ -59,12 +64,9 @@ def _changed(a: Column, b: Column, kind: str) -> Column:
     """True when two report values differ (doubles beyond relative 1e-9; NaN equals NaN)."""
     if kind != "double":
         return ~a.eqNullSafe(b)
-    same = (
-        (a.isNull() & b.isNull())
-        | (F.isnan(a) & F.isnan(b))
-        | (a == b)
-        | (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
-    )
+    larger = F.greatest(F.abs(a), F.abs(b))  # NaN is the greatest double
+    finite = larger < F.lit(float("inf"))
+    same = (a.isNull() & b.isNull()) | (a == b) | (finite & (F.abs(a - b) <= F.lit(1e-9) * larger))
     return ~F.coalesce(same, F.lit(False))
 
 
@@ -73,6 +75,8 @@ def report_changes(
 ) -> DataFrame:
     """Customers whose report row was added, removed or restated between two moments."""
     moments = (as_of_a, as_of_b)
+    loaded = F.col("loaded_at") <= _moment(max(moments))
+    balance_feed, flow_feed = balance_feed.filter(loaded), flow_feed.filter(loaded)
     balances = _daily_by_moment(feeds.valid_balances(balance_feed, extra=("loaded_at",)), "balance_date", "balance", moments)
     flows = _daily_by_moment(feeds.valid_flows(flow_feed, extra=("loaded_at",)), "flow_date", "cash_flow", moments)
     reports = []
@@ -115,9 +119,9 @@ def files_delivered(feed_files: DataFrame, start: dt.datetime | None, end: dt.da
     """file_id of files delivered in [start, end)."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("delivered_at") >= F.lit(start).cast("timestamp_ntz"))
+        cond = cond & (F.col("delivered_at") >= _moment(start))
     if end is not None:
-        cond = cond & (F.col("delivered_at") < F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (F.col("delivered_at") < _moment(end))
     return feed_files.filter(cond).select("file_id")
 
 

@@ -27,23 +27,6 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(feed: DataFrame) -> DataFrame:
-    """The feed, redistributed over all cores when its scan yields too few tasks.
-
-    Parsing runs inside the scan's tasks, so a feed stored as one Parquet row
-    group would be parsed by a single task.  When the scan has fewer
-    partitions than the cluster's default parallelism, lines are dealt out
-    round-robin first.  A large feed already scans in many tasks and is left
-    as it is, so the raw lines are never shuffled at scale.
-    """
-    if feed.isStreaming:
-        return feed
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() >= cores:
-        return feed
-    return feed.repartition(cores)
-
-
 def check_lines(feed: DataFrame, layout: LineLayout, *, keep_line: bool = False) -> DataFrame:
     """Every feed row with its validity, rejection reason and parsed fields.
 
@@ -51,7 +34,7 @@ def check_lines(feed: DataFrame, layout: LineLayout, *, keep_line: bool = False)
     <date column>, amount (and ``line`` when ``keep_line``).  Parsed fields
     are NULL for invalid rows.
     """
-    parsed = parse_lines(spread(feed), layout, ("file_id", "line_no", "loaded_at"))
+    parsed = parse_lines(feed, layout, ("file_id", "line_no", "loaded_at"))
     out = ["file_id", "line_no", "loaded_at", "valid", "reason", "customer_id", "account", layout.date_column, "amount"]
     if keep_line:
         out.append("line")

@@ -74,3 +74,22 @@ def test_report_changes_matches_two_reports_compared_by_hand(spark, tables):
             expected[c] = "restated"
     got = {r["customer_id"]: r["change"] for r in _rows(jobs.report_changes(spark, tables, a_at, b_at))}
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    "old,new,changed",
+    [(1.0, 1.0 + 1e-12, False), (1.0, 1.1, True), (float("inf"), 5.0, True), (float("nan"), 5.0, True), (5.0, float("nan"), True)]
+    + [(float("inf"), float("-inf"), True), (float("inf"), float("inf"), False), (float("nan"), float("nan"), False), (None, 1.0, True), (None, None, False)],
+)
+def test_report_values_differ_beyond_the_tolerance(spark, old, new, changed):
+    row = spark.createDataFrame([(old, new)], "a double, b double")
+    assert row.select(incremental._changed(row["a"], row["b"], "double")).first()[0] is changed
+
+
+def test_moments_do_not_depend_on_the_session_zone(spark):
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = spark.range(1).select(incremental._moment(dt.datetime(2025, 1, 1)).cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == "2025-01-01 00:00:00"

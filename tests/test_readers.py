@@ -72,3 +72,14 @@ def test_valid_rows_equal_strict_read_of_valid_lines(spark):
 def test_double_loaded_rows_each_count(spark):
     feed = feed_frame(spark, ["c1,a,x,2024-01-01,x,5"]).unionByName(feed_frame(spark, ["c1,a,x,2024-01-01,x,5"]))
     assert feeds.valid_balances(feed).agg(F.sum("amount")).first()[0] == 10.0
+
+
+def test_building_a_query_starts_no_job(spark):
+    feed = spark.createDataFrame([(1, 1, None, "C,A,H,2024-01-01,USD,1")], "file_id long, line_no long, loaded_at timestamp_ntz, line string")
+    joined = feed.join(feed.select("file_id").distinct(), "file_id")
+    spark.sparkContext.setJobGroup("readers", "readers")
+    try:
+        feeds.valid_balances(joined)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("readers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
