@@ -32,6 +32,7 @@ from perfledger.llm.components import connected_components
 PARTITIONS = 2  # of the domain in each group
 DIFFERING = 1  # of these may differ
 FILTER_BITS = 1 << 25
+COUNTED = 256
 ENTRIES_AT_ONCE = 2_000_000
 
 
@@ -201,7 +202,9 @@ class Held:
 
 
 def _node_sets(docs: DataFrame, scheme: Shingles, wanted: DataFrame) -> DataFrame:
-    """``node``, ``size`` and packed ``shingles`` of the wanted nodes and of a few others.
+    """``node``, ``size``, packed ``shingles`` and ``counts`` of the wanted nodes and of a few others.
+
+    ``counts`` says how many shingles lie in each of COUNTED parts of the domain.
 
     A bit field of fixed size says which nodes may be wanted; however many are,
     none is missed.
@@ -215,24 +218,38 @@ def _node_sets(docs: DataFrame, scheme: Shingles, wanted: DataFrame) -> DataFram
         for batch in texts.slices(batches):
             sets = {scheme.node(s): s for s in scheme.sets(batch["text"]) if len(s)}
             sets = {n: s for n, s in sets.items() if field[(n % FILTER_BITS) // 32] >> np.uint32(n % 32) & np.uint32(1)}
-            yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([len(s) for s in sets.values()], pa.int64()), pa.array([s.tobytes() for s in sets.values()], pa.binary())], ["node", "size", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([len(s) for s in sets.values()], pa.int64()), pa.array([s.tobytes() for s in sets.values()], pa.binary()), pa.array([counts(s) for s in sets.values()], pa.binary())], ["node", "size", "shingles", "counts"])
+
+    def counts(shingles: np.ndarray) -> bytes:
+        return np.minimum(np.diff(np.searchsorted(shingles, _edges(COUNTED))), 255).astype(np.uint8).tobytes()
 
-    return docs.select("text").mapInArrow(run, "node long, size long, shingles binary").groupBy("node").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
+    found = docs.select("text").mapInArrow(run, "node long, size long, shingles binary, counts binary")
+    return found.groupBy("node").agg(*(F.first(c).alias(c) for c in ("size", "shingles", "counts")))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, scheme: Shingles) -> DataFrame:
-    """Those pairs ``a``, ``b`` of nodes whose sets are linked."""
+    """Those pairs ``a``, ``b`` of nodes whose sets are linked.
+
+    Sets differ at least as much as their counts do, which rules out most
+    pairs before the shingles themselves have to travel.
+    """
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COUNTED).astype(np.int16) for c in ("counts_a", "counts_b"))
+            sizes = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+            fits = np.abs(a - b).sum(1) * (100 + scheme.percent) <= (100 - scheme.percent) * sizes
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(fits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch[c]] for c in ("shingles_a", "shingles_b")]
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array([scheme.linked(a, b) for a, b in zip(*sides)], pa.bool_()))
 
-    sizes = sets.select("node", "size")
     near = pairs
     for end in "ab":
-        near = near.join(sizes.toDF(end, f"size_{end}"), end)
-    near = near.filter(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * scheme.percent).select("a", "b")
+        near = near.join(sets.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("counts").alias(f"counts_{end}")), end)
+    near = texts.written(near.mapInArrow(close, "a long, b long"), "close-pairs")
     for end in "ab":
         near = near.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
     return near.mapInArrow(run, "a long, b long")
