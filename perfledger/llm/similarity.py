@@ -8,9 +8,10 @@ shared by any two linked sets of the same size band (or of two bands side by
 side, which share a scheme).
 
 Documents with equal sets are one node.  Nodes with a common signature are
-compared with one of them first.  Only those that are still apart after that
-are compared with each other, so a large group of near copies costs a
-comparison or a few for each, not one for every two.
+compared with one of them, their centre, first.  Two nodes that link with each
+other but are apart after that must share much of what sets them off from the
+centre.  So they are paired by these differences, the rarest first, and a large
+group of near copies costs a comparison or a few for each, not one for every two.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ DIFFERING = 1  # of these may differ
 FILTER_BITS = 1 << 25
 COUNTED = 256
 ENTRIES_AT_ONCE = 2_000_000
+DIFFERENCES_AT_ONCE = 200_000
 
 
 @cache
@@ -47,9 +49,9 @@ def _band_starts(percent: int) -> np.ndarray:
 
 @cache
 def _groups(percent: int, band: int) -> tuple[int, int]:
-    """Groups of partitions for the sizes of a band and the next, and how many of them may have an empty choice."""
-    largest = int(_band_starts(percent)[band + 2]) - 1
-    differing = (100 - percent) * 2 * largest // (100 + percent)
+    """Groups of partitions for links whose smaller set is in a band, and how many of them may have an empty choice."""
+    largest = int(_band_starts(percent)[band + 1]) - 1
+    differing = (100 - percent) * largest // percent
     if not differing:
         return 0, 0  # only equal sets link
     groups = differing // (DIFFERING + 1) + 1
@@ -255,6 +257,77 @@ def _linked(pairs: DataFrame, sets: DataFrame, scheme: Shingles) -> DataFrame:
     return near.mapInArrow(run, "a long, b long")
 
 
+def differences(own: np.ndarray, centre: np.ndarray, centre_node: int, percent: int) -> tuple[np.ndarray, np.ndarray, bool, bool]:
+    """What has to be looked up to find a set's links besides the centre.
+
+    Returns ``keys``, which of them are ``early``, and whether the set is
+    ``near`` the centre and ``inner``, that is, linked with it.  If two sets
+    link and are not both inner, they have a key in common that is early for
+    one that is near, and also early for the other unless the one is inner.
+
+    Shingles that the centre lacks come first.  They are rare, so few other
+    sets share them.  How many keys suffice follows from how many differences
+    from the centre two linked sets must share at least.
+    """
+    added = np.setdiff1d(own, centre, assume_unique=True)
+    removed = np.setdiff1d(centre, own, assume_unique=True)
+    n, m, d = len(own), len(centre), len(added) + len(removed)
+    scale, slack = 100 + percent, 100 - percent
+    inner = scale * d <= slack * (n + m)
+    enough = n * slack // 100 + 1  # shingles of a set: a linked one has one of them at least
+    near = len(added) < enough
+    if 100 * percent * len(added) > (100 * 100 - percent * percent) * n:
+        return np.zeros(0, np.uint64), np.zeros(0, bool), near, inner  # too far off to link with a set near the centre
+    early = d - (scale * d + slack * (m - n)) // (2 * scale)
+    late = early if inner else d + 1 + (slack * (n + m) - scale * d) // (2 * scale)
+    keys = np.concatenate([added, removed])[: max(early, late)]
+    return texts.mix(keys ^ _salt(centre_node)), np.arange(len(keys)) < early, near, inner
+
+
+def _salt(node: int) -> np.uint64:
+    return texts.mix(np.array([node], np.int64).view(np.uint64))[0]
+
+
+def _pairs_beside_centres(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes in different components that may link, from nodes ``a`` with their centres ``b``.
+
+    Two sets that are both far from their centre are looked up by the first
+    shingles that it lacks, all others by their differences from it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            columns = (batch[c].to_pylist() for c in ("a", "b", "component"))
+            for node, centre_node, component, mine, other in zip(*columns, batch["shingles_a"], batch["shingles_b"]):
+                own, centre = (np.frombuffer(x.as_buffer(), np.uint64) for x in (mine, other))
+                keys, early, near, inner = differences(own, centre, centre_node, percent)
+                held.append((keys, early, node, component, near, inner))
+                if not near:
+                    added = np.setdiff1d(own, centre, assume_unique=True)[: len(own) * (100 - percent) // 100 + 1]
+                    keys = texts.mix(added ^ ~_salt(centre_node))
+                    held.append((keys, np.ones(len(keys), bool), node, component, True, False))
+                size += len(keys)
+                if size > DIFFERENCES_AT_ONCE:
+                    yield table(held)
+                    held, size = [], 0
+        if held:
+            yield table(held)
+
+    def table(held: list[tuple]) -> pa.RecordBatch:
+        keys, early, *others = zip(*held)
+        lengths = [len(k) for k in keys]
+        columns = [np.concatenate(keys).view(np.int64), np.concatenate(early), *(np.repeat(np.array(x), lengths) for x in others)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "early", "node", "component", "near", "inner"])
+
+    for end in "ab":
+        spokes = spokes.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
+    found = texts.written(spokes.mapInArrow(run, "key long, early boolean, node long, component long, near boolean, inner boolean"), "differences")
+    x, y = found.filter("early AND near").alias("x"), found.filter("NOT inner").alias("y")
+    pairs = x.join(y, F.expr("x.key = y.key AND x.component <> y.component AND (x.inner OR y.early)"))
+    return pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
 def similar_components(docs: DataFrame, scheme: Shingles) -> DataFrame:
     """The component of every document in the graph of linked documents.
 
@@ -275,13 +348,12 @@ def similar_components(docs: DataFrame, scheme: Shingles) -> DataFrame:
     links = texts.written(_linked(tried, sets, scheme), "links")
     near = connected_components(links)
 
-    # Nodes that share a signature but are in different components by now.
+    # Signatures whose nodes are in different components by now; with two nodes only, there is nothing left to compare.
     placed = shared.distinct().join(near, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
-    apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = texts.written(placed.join(apart.select("signature"), "signature").join(sets.select("node", "size"), "node"), "apart")
-    fits = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * scheme.percent
-    rest = apart.alias("x").join(apart.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component")) & fits)
-    rest = rest.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    apart = placed.groupBy("signature").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high AND nodes > 2")
+    spokes = placed.join(apart.join(centres, "signature").select("signature", "b"), "signature").filter("node <> b")
+    spokes = texts.written(spokes.select(F.col("node").alias("a"), "b", "component").distinct(), "apart")
+    rest = texts.written(_pairs_beside_centres(spokes, sets, scheme.percent), "pairs")
     more = texts.written(_linked(rest, sets, scheme), "links")
     if more.limit(1).count():
         near = connected_components(links.unionByName(more))
