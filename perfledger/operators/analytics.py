@@ -22,6 +22,9 @@ from perfledger.functions.ieee import null_divide
 RETURN_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 ROBUST_Z = 0.6745  # scales a median absolute deviation to a normal standard deviation
 OUTLIER_SCORE = 3.5
+PROFILE_POINTS = 201  # odd, so that the middle one is the median
+LEAST_MAD = 0.05  # of log amounts: about 5 % of the usual amount
+SPREAD = 32
 MEDIAN_ACCURACY = 10000
 
 
@@ -398,21 +401,27 @@ def net_flow_forecast(flows: DataFrame, investors: DataFrame, alpha: float = 0.3
 def flow_anomaly_scores(flows: DataFrame, periods: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Robust score of each flow line's size against its customer's usual flow sizes.
 
-    score = 0.6745 * |log1p|amount| - median| / MAD over the customer's lines,
-    with median and MAD from bounded quantile sketches per customer;
+    score = 0.6745 * |log1p|amount| - median| / MAD over the customer's lines.
+    Median and MAD come from PROFILE_POINTS quantiles of each customer's sizes,
+    so one partial aggregate finds both.  The MAD counts as LEAST_MAD at least:
+    a customer who always moves the same amount gets finite scores.
     balance_ratio relates the amount to the customer's latest period balance.
+
+    Lines meet their customer's profile in SPREAD parts, so those of a very
+    busy customer do not all go to one task.
     """
-    size = F.log1p(F.abs("amount"))
-    sized = flows.withColumn("_x", size)
-    med = sized.groupBy("customer_id").agg(F.percentile_approx("_x", 0.5, accuracy).alias("_m"))
-    with_med = sized.join(med, "customer_id").withColumn("_d", F.abs(F.col("_x") - F.col("_m")))
-    mad = with_med.groupBy("customer_id").agg(F.percentile_approx("_d", 0.5, accuracy).alias("_mad"))
-    scored = with_med.join(mad, "customer_id").join(
-        periods.select("customer_id", "ending_balance"), "customer_id", "left"
-    )
-    score = F.when(F.col("_mad") > 0, F.lit(ROBUST_Z) * F.col("_d") / F.col("_mad")).otherwise(
-        F.when(F.col("_d") > 0, F.lit(float("inf"))).otherwise(0.0)
-    )
+    points = F.array(*(F.lit((i + 0.5) / PROFILE_POINTS) for i in range(PROFILE_POINTS)))
+    sized = flows.withColumn("_x", F.log1p(F.abs("amount")))
+    sizes = sized.groupBy("customer_id").agg(F.percentile_approx("_x", points, accuracy).alias("_sizes"))
+    medians = sizes.withColumn("_m", F.get("_sizes", F.lit(PROFILE_POINTS // 2)))
+    deviations = F.array_sort(F.transform("_sizes", lambda x: F.abs(x - F.col("_m"))))
+    profiles = medians.select(
+        "customer_id", "_m", F.greatest(F.get(deviations, F.lit(PROFILE_POINTS // 2)), F.lit(LEAST_MAD)).alias("_mad")
+    ).join(periods.select("customer_id", "ending_balance"), "customer_id", "left")
+    parts = profiles.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.xxhash64("file_id", "line_no"), F.lit(SPREAD)).cast("int")
+    scored = sized.withColumn("_part", part).join(parts, ["customer_id", "_part"])
+    score = F.lit(ROBUST_Z) * F.abs(F.col("_x") - F.col("_m")) / F.col("_mad")
     return scored.select(
         "file_id",
         "line_no",

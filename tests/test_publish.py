@@ -76,3 +76,20 @@ def test_restart_finishes_a_stopped_run(spark):
     for name in publish.SUMMARY_FOLDERS + ("report",):
         assert _folder_lines(stopped, name) == _folder_lines(full, name)
     assert not [n for n in os.listdir(os.path.dirname(stopped)) if "staging" in n]
+
+
+def test_restart_replaces_a_partial_folder(spark):
+    balances = feed_frame(spark, BALANCE_LINES + BAD_BALANCES)
+    flows = feed_frame(spark, FLOW_LINES + BAD_FLOWS)
+    root = os.path.join(tempfile.mkdtemp(), "out")
+    for name in ("report", "rejects"):
+        os.makedirs(os.path.join(root, name))
+        # Made-up rest of a run that stopped while writing.
+        with open(os.path.join(root, name, "part-00000"), "w", encoding="utf-8") as fh:
+            fh.write("c01\tstale\n")
+    with pytest.raises(FileExistsError):
+        publish.publish_returns(spark, balances, flows, root, quarantine=True)
+    publish.publish_returns(spark, balances, flows, root, quarantine=True, restart=True)
+    assert _names(root) == ["daily_balances", "daily_flows", "flow_totals", "periods", "rejects", "report"]
+    assert _folder_lines(root, "report") == COMPAT_REPORT
+    assert spark.read.parquet(os.path.join(root, "rejects")).count() == 4

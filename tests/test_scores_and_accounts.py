@@ -55,3 +55,15 @@ def test_anomaly_score_flags_a_planted_outlier(spark):
     assert scored[len(lines)].flagged and scored[len(lines)].score > 10
     assert not any(r.flagged for n, r in scored.items() if n != len(lines))
     assert scored[len(lines)].balance_ratio == 50.0
+
+
+def test_anomaly_scores_stay_finite_for_a_customer_with_one_usual_amount(spark):
+    # Made-up history: the same deposit every day, then one slightly and one much larger.
+    lines = [f"cx,a,2024-01-{d:02d},DEP,USD,100" for d in range(1, 20)]
+    lines += ["cx,a,2024-01-20,DEP,USD,101", "cx,a,2024-01-21,DEP,USD,5000"]
+    flows = feeds.valid_flows(feed_frame(spark, lines), extra=("file_id", "line_no"))
+    periods = spark.createDataFrame([], "customer_id string, ending_balance double")
+    scored = {r.line_no: r for r in analytics.flow_anomaly_scores(flows, periods).collect()}
+    assert len(scored) == 21 and scored[1].score == 0.0
+    assert 0 < scored[20].score < 1 and not scored[20].flagged
+    assert 10 < scored[21].score < 100 and scored[21].flagged
