@@ -120,11 +120,24 @@ def _valid(stream: DataFrame, layout) -> DataFrame:
 
 
 def start_daily_flows(
-    flow_stream: DataFrame, table: UpsertTable, checkpoint: str, *, available_now: bool = True
-) -> StreamingQuery:
-    """Net flow per (customer, day) kept current as lines arrive; zero nets keep their row."""
+    flow_stream: DataFrame,
+    table: UpsertTable,
+    quarantine: AppendTable,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Net flow per (customer, day) kept current as lines arrive; zero nets keep their row.
+
+    Invalid lines go to the quarantine table with the reason.
+    """
     daily = summaries.daily_flows(_valid(flow_stream, FLOW_LAYOUT))
-    return _start(daily, table.write_batch, checkpoint, "update", available_now)
+    checked = check_lines(flow_stream, FLOW_LAYOUT, keep_line=True)
+    bad = checked.filter(~F.col("valid")).select("file_id", "line_no", "loaded_at", "reason", "line")
+    return (
+        _start(daily, table.write_batch, f"{checkpoint}/daily", "update", available_now),
+        _start(bad, quarantine.write_batch, f"{checkpoint}/quarantine", "append", available_now),
+    )
 
 
 def start_flow_totals(

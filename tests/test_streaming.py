@@ -3,7 +3,7 @@ import os
 import tempfile
 
 from feedrows import FEED_SCHEMA
-from golden import BALANCE_LINES
+from golden import BALANCE_LINES, FLOW_LINES
 
 from perfledger.operators import summaries
 from perfledger.sources import feeds
@@ -57,3 +57,20 @@ def test_compaction_keeps_latest_rows(spark):
     table.write_batch(spark.createDataFrame([("b", 7.0), ("c", 1.0)], "k string, v double"), 2)
     assert sorted(map(tuple, table.current().collect())) == [("a", 5.0), ("b", 7.0), ("c", 1.0)]
     assert table.history().count() == 4
+
+
+def test_daily_flow_stream_quarantines_invalid_lines_across_a_restart(spark):
+    work = tempfile.mkdtemp(prefix="perfledger-stream-")
+    table = streams.UpsertTable(spark, os.path.join(work, "flows"), ["customer_id", "flow_date"])
+    quarantine = streams.AppendTable(spark, os.path.join(work, "quarantine"))
+    # Made-up malformed lines, one in each delivery.
+    for day, lines in ((1, ["c98,a,2024-01-02,x,x,n/a", *FLOW_LINES]), (2, [*FLOW_LINES[:3], None])):
+        _write(spark, os.path.join(work, "source", f"part-{day}"), lines, day)
+        source = streams.feed_stream(spark, os.path.join(work, "source", "part-*", "*.parquet"))
+        for query in streams.start_daily_flows(source, table, quarantine, os.path.join(work, "ckpt")):
+            query.awaitTermination()
+    rejected = quarantine.current().select("file_id", "line_no", "reason", "line").collect()
+    assert sorted(map(tuple, rejected)) == [(1, 1, "bad_amount", "c98,a,2024-01-02,x,x,n/a"), (2, 4, "null_line", None)]
+    everything = spark.read.parquet(os.path.join(work, "source", "part-*"))
+    expected = summaries.daily_flows(feeds.valid_flows(everything)).collect()
+    assert {tuple(r)[:2]: r.cash_flow for r in table.current().collect()} == {tuple(r)[:2]: r.cash_flow for r in expected}
