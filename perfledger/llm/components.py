@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perfledger.llm.texts import written
+from perfledger.llm.texts import WorkTables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two long columns ``a`` and ``b``; repeated edges and edges in
     either direction are fine.  Every round links each node's larger, then its
     smaller neighbours to the smallest one, until only stars are left.  Each
-    round's edges are written to the shared work folder.
+    round's edges are written to the shared work folder and replace those before.
     """
 
     def linked_to_smallest(pairs: DataFrame) -> DataFrame:
@@ -28,13 +28,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    now = written(oriented(edges), "edges")
+    work, round_ = WorkTables(edges.sparkSession), 0
+    now = work.write("edges-0", oriented(edges))
     before, after = None, state(now)
     while before != after:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = oriented(linked_to_smallest(both).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(now.groupBy("a").agg(F.min("b").alias("b"))))
         smaller = linked_to_smallest(larger)
-        now = written(oriented(smaller.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(smaller.select("a", F.col("low").alias("b")))), "edges")
+        round_ += 1
+        now = work.write(f"edges-{round_}", oriented(smaller.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(smaller.select("a", F.col("low").alias("b")))))
+        work.drop(f"edges-{round_ - 1}")
         before, after = after, state(now)
     members = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -229,8 +229,8 @@ def _node_sets(docs: DataFrame, scheme: Shingles, wanted: DataFrame) -> DataFram
     return found.groupBy("node").agg(*(F.first(c).alias(c) for c in ("size", "shingles", "counts")))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, scheme: Shingles) -> DataFrame:
-    """Those pairs ``a``, ``b`` of nodes whose sets are linked.
+def _linked(pairs: DataFrame, sets: DataFrame, scheme: Shingles, work: texts.WorkTables, name: str) -> DataFrame:
+    """A table ``name`` of those pairs ``a``, ``b`` of nodes whose sets are linked.
 
     Sets differ at least as much as their counts do, which rules out most
     pairs before the shingles themselves have to travel.
@@ -251,10 +251,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, scheme: Shingles) -> DataFrame:
     near = pairs
     for end in "ab":
         near = near.join(sets.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("counts").alias(f"counts_{end}")), end)
-    near = texts.written(near.mapInArrow(close, "a long, b long"), "close-pairs")
+    near = work.write("close-pairs", near.mapInArrow(close, "a long, b long"))
     for end in "ab":
         near = near.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
-    return near.mapInArrow(run, "a long, b long")
+    links = work.write(name, near.mapInArrow(run, "a long, b long"))
+    work.drop("close-pairs")
+    return links
 
 
 def differences(own: np.ndarray, centre: np.ndarray, centre_node: int, percent: int) -> tuple[np.ndarray, np.ndarray, bool, bool]:
@@ -288,8 +290,8 @@ def _salt(node: int) -> np.uint64:
     return texts.mix(np.array([node], np.int64).view(np.uint64))[0]
 
 
-def _pairs_beside_centres(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes in different components that may link, from nodes ``a`` with their centres ``b``.
+def _pairs_beside_centres(spokes: DataFrame, sets: DataFrame, percent: int, work: texts.WorkTables) -> DataFrame:
+    """A table of pairs ``a``, ``b`` of nodes in different components that may link, from nodes ``a`` with their centres ``b``.
 
     Two sets that are both far from their centre are looked up by the first
     shingles that it lacks, all others by their differences from it.
@@ -322,10 +324,12 @@ def _pairs_beside_centres(spokes: DataFrame, sets: DataFrame, percent: int) -> D
 
     for end in "ab":
         spokes = spokes.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
-    found = texts.written(spokes.mapInArrow(run, "key long, early boolean, node long, component long, near boolean, inner boolean"), "differences")
+    found = work.write("differences", spokes.mapInArrow(run, "key long, early boolean, node long, component long, near boolean, inner boolean"))
     x, y = found.filter("early AND near").alias("x"), found.filter("NOT inner").alias("y")
     pairs = x.join(y, F.expr("x.key = y.key AND x.component <> y.component AND (x.inner OR y.early)"))
-    return pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    rest = work.write("pairs-beside-centres", pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
+    work.drop("differences")
+    return rest
 
 
 def similar_components(docs: DataFrame, scheme: Shingles) -> DataFrame:
@@ -336,27 +340,31 @@ def similar_components(docs: DataFrame, scheme: Shingles) -> DataFrame:
     words links with nothing.  Rows with equal sets are linked, so repeated
     rows share a component; null ids never name one unless it has no other.
     """
-    nodes = texts.written(_nodes(docs, scheme), "nodes")
-    shared = texts.written(_shared_signatures(docs, scheme), "signatures")
-    sets = texts.written(_node_sets(docs, scheme, shared.select("node")), "shingles")
+    work = texts.WorkTables(docs.sparkSession)
+    nodes = work.write("nodes", _nodes(docs, scheme))
+    shared = work.write("signatures", _shared_signatures(docs, scheme))
+    sets = work.write("shingles", _node_sets(docs, scheme, shared.select("node")))
 
     # The centre of a signature's nodes is the one that agrees with most others over all signatures, as an original does with its copies.
     common = shared.groupBy("signature").agg(F.count("*").alias("times"))
     weights = shared.join(common, "signature").groupBy("node").agg(F.sum("times").alias("weight"))
     centres = shared.join(weights, "node").groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
-    tried = texts.written(shared.join(centres, "signature").filter("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
-    links = texts.written(_linked(tried, sets, scheme), "links")
+    centres = work.write("centres", centres)
+    tried = work.write("pairs", shared.join(centres, "signature").filter("node <> b").select(F.col("node").alias("a"), "b").distinct())
+    links = _linked(tried, sets, scheme, work, "links")
+    work.drop("pairs")
     near = connected_components(links)
 
     # Signatures whose nodes are in different components by now; with two nodes only, there is nothing left to compare.
     placed = shared.distinct().join(near, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("signature").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high AND nodes > 2")
     spokes = placed.join(apart.join(centres, "signature").select("signature", "b"), "signature").filter("node <> b")
-    spokes = texts.written(spokes.select(F.col("node").alias("a"), "b", "component").distinct(), "apart")
-    rest = texts.written(_pairs_beside_centres(spokes, sets, scheme.percent), "pairs")
-    more = texts.written(_linked(rest, sets, scheme), "links")
+    spokes = work.write("apart", spokes.select(F.col("node").alias("a"), "b", "component").distinct())
+    work.drop("signatures", "centres")
+    more = _linked(_pairs_beside_centres(spokes, sets, scheme.percent, work), sets, scheme, work, "more-links")
     if more.limit(1).count():
         near = connected_components(links.unionByName(more))
+    work.drop("shingles", "apart", "pairs-beside-centres", "links", "more-links")
 
     member = nodes.join(near, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
     lowest = member.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))

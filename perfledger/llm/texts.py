@@ -12,12 +12,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from perfledger.session import fresh_path
+from perfledger.session import fresh_path, remove_own_path
 
 SLICE_BYTES = 2 << 20
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -157,8 +158,35 @@ def annotate(docs: DataFrame, name: str, kind: DataType, compute: Callable[[pa.A
     return rows.mapInArrow(run, StructType([*(rows.schema[c] for c in kept), StructField(name, kind)]))
 
 
-def written(frame: DataFrame, label: str) -> DataFrame:
-    """``frame`` as a table in the shared work folder, so that later steps and lost executors never compute it again."""
-    path = fresh_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def written(frame: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """``frame`` as a table in the shared work folder, so that later steps and lost executors never compute it again.
+
+    The shuffle files that went into it are of no more use then, so Spark is asked to remove them.
+    """
+    spark = frame.sparkSession
+    path = path or fresh_path(spark, label)
+    before = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+class WorkTables:
+    """Tables between the steps of one job, each of which goes as soon as no step needs it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def write(self, name: str, frame: DataFrame) -> DataFrame:
+        """``frame`` as a table; another one of that name must have been dropped."""
+        if name in self.paths:
+            raise ValueError(f"there is a table {name} already")
+        self.paths[name] = fresh_path(self.spark, name)
+        return written(frame, name, self.paths[name])
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            remove_own_path(self.spark, self.paths.pop(name))
