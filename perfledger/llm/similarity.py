@@ -32,6 +32,8 @@ from perfledger.llm.components import connected_components
 
 PARTITIONS = 2  # of the domain in each group
 DIFFERING = 1  # of these may differ
+COMMON_SHARE = 3  # one more group for so many makes up for the most frequent signatures
+BAND_BITS = 12  # of a signature tell its band
 FILTER_BITS = 1 << 25
 COUNTED = 256
 ENTRIES_AT_ONCE = 2_000_000
@@ -49,14 +51,23 @@ def _band_starts(percent: int) -> np.ndarray:
 
 @cache
 def _groups(percent: int, band: int) -> tuple[int, int]:
-    """Groups of partitions for links whose smaller set is in a band, and how many of them may have an empty choice."""
+    """Groups of partitions for links whose smaller set is in a band, and how many of them may have an empty choice.
+
+    Linked sets have at least one signature more in common than _common_ones() counts.
+    """
     largest = int(_band_starts(percent)[band + 1]) - 1
     differing = (100 - percent) * largest // percent
     if not differing:
         return 0, 0  # only equal sets link
     groups = differing // (DIFFERING + 1) + 1
     spare = 1 + groups // 16
-    return groups + spare, spare
+    return groups + spare + _common_ones(percent, band), spare
+
+
+@cache
+def _common_ones(percent: int, band: int) -> int:
+    """How many of a set's signatures for a band, the most frequent ones, no link depends on."""
+    return (100 - percent) * (int(_band_starts(percent)[band + 1]) - 1) // percent // (DIFFERING + 1) // COMMON_SHARE
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -79,6 +90,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         empty = np.stack([sizes[:, c].sum(1) == 0 for c in choices], 1)
         place = (np.arange(groups * len(choices), dtype=np.uint64) + np.uint64(band << 40)).reshape(groups, len(choices))
         made = texts.mix(np.stack([parts[:, c].sum(1, dtype=np.uint64) for c in choices], 1) + texts.mix(place))
+        made = made >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band)
         found.append(made.ravel() if empty.any(1).sum() > spare else made[~empty])
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
@@ -163,6 +175,20 @@ def _shared_signatures(docs: DataFrame, scheme: Shingles) -> DataFrame:
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(share, "signature long, node long")
 
 
+def _without_common(shared: DataFrame, percent: int) -> DataFrame:
+    """``signature`` and ``node`` without each node's most frequent signatures, as far as no link depends on them.
+
+    Documents that merely share a well-known passage share these few.  Linked
+    ones share more; of those, the rarest is among the most frequent of neither.
+    """
+    times = shared.groupBy("signature").agg(F.count("*").alias("times"))
+    band = F.col("signature").bitwiseAND((1 << BAND_BITS) - 1)
+    order = Window.partitionBy("node", band).orderBy(F.desc("times"), "signature")
+    counts = F.array(*(F.lit(_common_ones(percent, b)) for b in range(len(_band_starts(percent)) - 1)))
+    ranked = shared.distinct().join(times, "signature").select("signature", "node", F.row_number().over(order).alias("place"))
+    return ranked.filter(F.col("place") > F.get(counts, band.cast("int"))).select("signature", "node")
+
+
 class Held:
     """The signatures of a bucket so far.
 
@@ -342,7 +368,9 @@ def similar_components(docs: DataFrame, scheme: Shingles) -> DataFrame:
     """
     work = texts.WorkTables(docs.sparkSession)
     nodes = work.write("nodes", _nodes(docs, scheme))
-    shared = work.write("signatures", _shared_signatures(docs, scheme))
+    shared = work.write("all-signatures", _shared_signatures(docs, scheme))
+    shared = work.write("signatures", _without_common(shared, scheme.percent))
+    work.drop("all-signatures")
     sets = work.write("shingles", _node_sets(docs, scheme, shared.select("node")))
 
     # The centre of a signature's nodes is the one that agrees with most others over all signatures, as an original does with its copies.
@@ -356,7 +384,7 @@ def similar_components(docs: DataFrame, scheme: Shingles) -> DataFrame:
     near = connected_components(links)
 
     # Signatures whose nodes are in different components by now; with two nodes only, there is nothing left to compare.
-    placed = shared.distinct().join(near, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(near, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("signature").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high AND nodes > 2")
     spokes = placed.join(apart.join(centres, "signature").select("signature", "b"), "signature").filter("node <> b")
     spokes = work.write("apart", spokes.select(F.col("node").alias("a"), "b", "component").distinct())

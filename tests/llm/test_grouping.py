@@ -54,6 +54,32 @@ def test_linked_sets_share_a_signature():
         assert len(less) * 100 < percent * len(whole) or differing == 0 or np.intersect1d(similarity.signatures(whole, percent), similarity.signatures(less, percent)).size
 
 
+def test_linked_sets_share_more_signatures_than_are_left_out():
+    draw = np.random.default_rng(5)
+    for _ in range(300):
+        size, percent = int(draw.integers(20, 900)), int(draw.choice([80, 85, 90]))
+        whole = np.unique(draw.integers(0, 2**63, size, np.uint64) * np.uint64(2))
+        less = np.sort(draw.permutation(whole)[int(draw.integers(1, 1 + (100 - percent) * len(whole) // 100)) :])
+        assert similarity.Shingles(5, percent).linked(whole, less)
+        common = np.intersect1d(similarity.signatures(whole, percent), similarity.signatures(less, percent))
+        bands = np.bincount((common & np.uint64((1 << similarity.BAND_BITS) - 1)).astype(int))
+        assert any(n > similarity._common_ones(percent, b) for b, n in enumerate(bands))
+
+
+def test_passage_shared_by_many_hides_no_link(spark):
+    """Made-up texts with one passage in all of them, and pairs of near copies among them."""
+    draw = random.Random(8)
+    passage = [f"p{i}" for i in range(60)]
+    rows = []
+    for i in range(60):
+        own = [str(draw.randint(0, 10**6)) for _ in range(100)]
+        rows.append((2 * i, " ".join(own[:50] + passage + own[50:])))
+        own[draw.randrange(100)] = "changed"
+        rows.append((2 * i + 1, " ".join(own[:50] + passage + own[50:])))
+    found = similarity.similar_components(spark.createDataFrame(rows, "doc_id long, text string"), similarity.Shingles())
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found.collect())
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     rows = [(3, text, 1), (2, text, 2), (2, text, 3), (5, None, 4), (6, "", 5), (None, text, 6), (7, "other words", 7)]
