@@ -27,6 +27,21 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file, or of all files in a folder, as a feed table.
+
+    Every line is a row, blank ones included.  Plain text does not say when a
+    line was loaded, nor its number, so those columns are NULL; ``file_id`` is a
+    hash of the file's path.
+    """
+    return spark.read.text(path).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def check_lines(feed: DataFrame, layout: LineLayout, *, keep_line: bool = False) -> DataFrame:
     """Every feed row with its validity, rejection reason and parsed fields.
 

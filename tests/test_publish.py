@@ -5,6 +5,7 @@ import pytest
 from feedrows import feed_frame
 from golden import BALANCE_LINES, COMPAT_REPORT, FLOW_LINES
 
+from perfledger.__main__ import main
 from perfledger.plans import publish
 
 # Made-up malformed lines mixed into the golden feeds.
@@ -93,3 +94,36 @@ def test_restart_replaces_a_partial_folder(spark):
     assert _names(root) == ["daily_balances", "daily_flows", "flow_totals", "periods", "rejects", "report"]
     assert _folder_lines(root, "report") == COMPAT_REPORT
     assert spark.read.parquet(os.path.join(root, "rejects")).count() == 4
+
+
+def _text_file(folder, name, lines):
+    path = os.path.join(folder, name)
+    with open(path, "w", encoding="utf-8") as out:
+        out.writelines(line + "\n" for line in lines)
+    return path
+
+
+def test_command_publishes_text_from_a_file_and_a_folder(spark):
+    parent = tempfile.mkdtemp()
+    balances = _text_file(parent, "balances.txt", BALANCE_LINES)
+    flows = os.path.join(parent, "flows")
+    os.mkdir(flows)
+    _text_file(flows, "late.txt", FLOW_LINES[5:])
+    _text_file(flows, "early.txt", FLOW_LINES[:5])
+    root = os.path.join(parent, "out")
+    main([balances, flows, root])
+    assert _names(root) == ["daily_balances", "daily_flows", "flow_totals", "periods", "report"]
+    assert _folder_lines(root, "report") == COMPAT_REPORT
+    with pytest.raises(FileExistsError):
+        main([balances, flows, root])
+
+
+@pytest.mark.parametrize("bad", ["", BAD_BALANCES[0]])
+def test_command_refuses_blank_and_header_lines(spark, bad):
+    parent = tempfile.mkdtemp()
+    balances = _text_file(parent, "balances.txt", [bad, *BALANCE_LINES])
+    flows = _text_file(parent, "flows.txt", FLOW_LINES)
+    root = os.path.join(parent, "out")
+    with pytest.raises(publish.MalformedFeedError):
+        main([balances, flows, root])
+    assert not os.path.exists(root)
