@@ -57,30 +57,26 @@ def feed_file_summary(feed_files: DataFrame, balance_feed: DataFrame, flow_feed:
 def duplicate_lines(balance_feed: DataFrame, flow_feed: DataFrame) -> DataFrame:
     """Exact line texts loaded more than once in a feed, with counts, files and load times.
 
-    Nearly every line is unique, so grouping by the text itself would shuffle
-    the text of every line.  Lines are first grouped by a 64-bit hash of the
-    text, which shuffles only small keys; only lines whose hash occurs more
-    than once are then grouped by their exact text, so hash collisions never
-    merge different lines.
+    Each feed is scanned once.  Rows are counted per line and file before they
+    are brought together by line, so a line repeated very often is no hot key.
     """
 
     def lines(feed: DataFrame, kind: str) -> DataFrame:
-        return feed.filter(F.col("line").rlike(r"\S")).select(
-            F.lit(kind).alias("feed"), "line", "file_id", "loaded_at", F.xxhash64("line").alias("_hash")
-        )
+        return feed.filter(F.col("line").rlike(r"\S")).select(F.lit(kind).alias("feed"), "line", "file_id", "loaded_at")
 
-    both = lines(balance_feed, "balance").unionByName(lines(flow_feed, "flow"))
-    repeated = (
-        both.groupBy("feed", "_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("feed", "_hash")
+    per_file = (
+        lines(balance_feed, "balance")
+        .unionByName(lines(flow_feed, "flow"))
+        .groupBy("feed", "line", "file_id")
+        .agg(F.count("*").alias("rows"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
     )
-    candidates = both.join(repeated, ["feed", "_hash"], "left_semi")
     return (
-        candidates.groupBy("feed", "line")
+        per_file.groupBy("feed", "line")
         .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.countDistinct("file_id").alias("files"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
+            F.sum("rows").alias("occurrences"),
+            F.count("file_id").alias("files"),
+            F.min("first").alias("first_loaded_at"),
+            F.max("last").alias("last_loaded_at"),
         )
         .filter(F.col("occurrences") > 1)
     )
