@@ -5,10 +5,14 @@ share of all words if no other document has the pair.  The table of pair
 counts is partitioned by hash; the pairs of every document meet it there, and
 the logarithms go back to be summed per document.
 
-The model knows the ``VOCABULARY`` most frequent words and takes all others as
-one.  Counts of these words, and of pairs among the ``HEAD`` most frequent
-ones, are tables of fixed size that every task gets.  So no pair that is left
-to the partitioned table makes up more than one in ``HEAD`` of all words.
+Counts of the ``VOCABULARY`` most frequent words, and of pairs among the
+``HEAD`` most frequent ones, are tables of fixed size that every task gets.  So
+no pair that is left to the partitioned table makes up more than one in
+``HEAD`` of all words.
+
+All other words are rare.  They are counted by hash where their own pairs meet,
+so their number may grow with the corpus.  A pair of two rare words goes to
+both: the previous word scores it if another document has it, else the word.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ HEAD = 1_024
 BACKOFF = 0.4
 COUNTS_AT_ONCE = 2_000_000
 
+#: A rare word in a text: how often it occurs, begins the text, or stands before or after the word ``other``.
+RARE = np.dtype([("text", np.uint32), ("times", np.uint32), ("word", np.uint64), ("other", np.uint64), ("role", np.uint8)])
+OCCURS, BEGINS, BEFORE, AFTER = range(4)
+
 
 def _added(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys with the sums of their times."""
@@ -70,15 +78,15 @@ def _joined(rows: list[dict], column: str, kind: type) -> np.ndarray:
 @dataclass(frozen=True)
 class WordModel:
     words: np.ndarray  # sorted hashes of the known words
-    ranks: np.ndarray  # their numbers, 1 for the most frequent; 0 stands for all others
-    counts: np.ndarray  # by number
+    ranks: np.ndarray  # their numbers, 1 for the most frequent; a rare word has 0
+    counts: np.ndarray  # by number; all rare words together at 0
     pairs: np.ndarray | None = None  # counts of pairs below HEAD
 
-    def numbers(self, words: texts.Words) -> np.ndarray:
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.words):
-            return np.zeros(len(words.hashes), np.uint16)
-        at = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
-        return np.where(self.words[at] == words.hashes, self.ranks[at], 0).astype(np.uint16)
+            return np.zeros(len(hashes), np.uint16)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, self.ranks[at], 0).astype(np.uint16)
 
     def logs(self, pairs: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Natural logarithm of the score of each pair, from how often it is in other documents."""
@@ -86,19 +94,56 @@ class WordModel:
         unseen = np.log(BACKOFF) + self._shares()[pairs & 0xFFFF]
         return np.where(others > 0, seen, unseen)
 
+    def rare_logs(self, rare: np.ndarray) -> np.ndarray:
+        """What each entry adds to the score of its text; all entries of its word have to be given."""
+        _, word_of = np.unique(rare["word"], return_inverse=True)
+        occurs = rare["role"] == OCCURS
+        own = np.log(np.maximum(np.bincount(word_of[occurs], rare["times"][occurs], word_of.max(initial=0) + 1), 1))[word_of]
+        _, pair_of = np.unique(_rare_keys(rare), return_inverse=True)
+        others = np.bincount(pair_of, rare["times"])[pair_of] - rare["times"]
+        share = own - np.log(max(self.counts.sum(), 1))
+        number = self.numbers(rare["other"])
+        seen, known = np.log(np.maximum(others, 1)), number > 0
+        before = np.where(others > 0, seen - own, np.where(known, np.log(BACKOFF) + self._shares()[number], 0))
+        after = np.where(others == 0, np.log(BACKOFF) + share, np.where(known, seen - np.log(np.maximum(self.counts[number], 1)), 0))
+        return rare["times"] * np.choose(rare["role"], [np.zeros(len(rare)), share, before, after])
+
     def _shares(self) -> np.ndarray:
         return np.log(np.maximum(self.counts, 1)) - np.log(max(self.counts.sum(), 1))
 
 
 def _own_pairs(words: texts.Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of each text: text, pair (previous * 65536 + word) and times."""
+    """The distinct pairs of known words of each text: text, pair (previous * 65536 + word) and times."""
     text_of = np.repeat(np.arange(len(words.first) - 1), words.counts())
     pairs = numbers[:-1].astype(np.int64) << 16 | numbers[1:]
-    inside = text_of[1:] == text_of[:-1]
+    inside = (text_of[1:] == text_of[:-1]) & (numbers[:-1] > 0) & (numbers[1:] > 0)
     keys, times = np.unique(text_of[1:][inside] << 32 | pairs[inside], return_counts=True)
     return keys >> 32, keys & 0xFFFFFFFF, times
 
 
+def _rare_keys(rare: np.ndarray) -> np.ndarray:
+    """A hash of the word, the other word and the role."""
+    return texts.mix(texts.mix(rare["word"] + rare["role"]) + rare["other"])
+
+
+def _own_rare(words: texts.Words, numbers: np.ndarray) -> np.ndarray:
+    """The distinct entries of the rare words of each text."""
+    text_of = np.repeat(np.arange(len(words.first) - 1), words.counts())
+    rare, same = numbers == 0, text_of[1:] == text_of[:-1]
+    begins = words.first[:-1][words.counts() > 0]
+    places = [np.flatnonzero(rare), begins[rare[begins]], np.flatnonzero(rare[:-1] & same), np.flatnonzero(rare[1:] & same) + 1]
+    found = np.zeros(sum(map(len, places)), RARE)
+    at = np.concatenate(places)
+    found["role"] = np.repeat(np.arange(4), [len(p) for p in places])
+    found["text"], found["word"] = text_of[at], words.hashes[at]
+    found["other"][found["role"] == BEFORE] = words.hashes[places[BEFORE] + 1]
+    found["other"][found["role"] == AFTER] = words.hashes[places[AFTER] - 1]
+    _, first, times = np.unique(texts.mix(_rare_keys(found) + found["text"]), return_index=True, return_counts=True)
+    found = found[first]
+    found["times"] = times
+    return found
+
+
 def count_words(docs: DataFrame, buckets: int) -> WordModel:
     """The most frequent words of all texts with their exact counts."""
 
@@ -143,7 +188,7 @@ def count_head_pairs(docs: DataFrame, model: WordModel) -> WordModel:
         table = np.zeros(HEAD * HEAD, np.int64)
         for batch in texts.slices(batches):
             words = texts.plain_words(batch["text"])
-            _, pairs, times = _own_pairs(words, model.numbers(words))
+            _, pairs, times = _own_pairs(words, model.numbers(words.hashes))
             head = (pairs >> 16 < HEAD) & (pairs & 0xFFFF < HEAD)
             np.add.at(table, (pairs[head] >> 16) * HEAD + (pairs[head] & 0xFFFF), times[head])
         full = np.flatnonzero(table)
@@ -165,9 +210,9 @@ def score_fluency(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     buckets = 1 + math.isqrt(docs.count())
     shared = spark.sparkContext.broadcast(count_head_pairs(docs, count_words(docs, buckets)))
-    packs = "bucket long, block long, texts binary, pairs binary, times binary, ids array<long>, words binary, logs binary"
-    names = ["bucket", "block", "texts", "pairs", "times", "ids", "words", "logs"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+    packs = "bucket long, block long, texts binary, pairs binary, times binary, ids array<long>, words binary, logs binary, rare binary"
+    names = ["bucket", "block", "texts", "pairs", "times", "ids", "words", "logs", "rare"]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
 
     def batch_of(rows: list[tuple], picked: slice = slice(None)) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds[picked])], names[picked])
@@ -177,23 +222,34 @@ def score_fluency(docs: DataFrame) -> DataFrame:
         for n, batch in enumerate(texts.slices(batches)):
             block = (task << 32) + n
             words = texts.plain_words(batch["text"])
-            numbers, counts = model.numbers(words), words.counts()
+            numbers, counts = model.numbers(words.hashes), words.counts()
             text_of, pairs, times = _own_pairs(words, numbers)
             head = (pairs >> 16 < HEAD) & (pairs & 0xFFFF < HEAD)
             known = model.pairs[(pairs[head] >> 16) * HEAD + (pairs[head] & 0xFFFF)] - times[head]
-            logs = np.bincount(text_of[head], times[head] * model.logs(pairs[head], known), len(counts))
-            worded = counts > 0
-            logs[worded] += model._shares()[numbers[words.first[:-1][worded]]]
+            logs = np.bincount(text_of[head], times[head] * model.logs(pairs[head], known), len(counts)).astype(float)
+            worded = np.flatnonzero(counts)
+            begins = numbers[words.first[worded]]
+            logs[worded[begins > 0]] += model._shares()[begins[begins > 0]]
             text_of, pairs, times = text_of[~head].astype(np.uint32), pairs[~head].astype(np.uint32), times[~head].astype(np.uint32)
             bucket = (texts.mix(pairs.astype(np.uint64)) >> np.uint64(32)).astype(np.int64) % buckets
-            rows = [(b, block, *packed, None, None, None) for b, packed in _by_bucket(bucket, text_of, pairs, times)]
-            yield batch_of([*rows, (block % buckets, block, None, None, None, batch["doc_id"].to_pylist(), counts.astype(np.int64).tobytes(), logs.tobytes())])
+            rows = [(b, block, *packed, None, None, None, None) for b, packed in _by_bucket(bucket, text_of, pairs, times)]
+            rare = _own_rare(words, numbers)
+            rows += [(b, block, *[None] * 6, *packed) for b, packed in _by_bucket((rare["word"] >> np.uint64(40)).astype(np.int64) % buckets, rare)]
+            yield batch_of([*rows, (block % buckets, block, None, None, None, batch["doc_id"].to_pylist(), counts.astype(np.int64).tobytes(), logs.tobytes(), None)])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for _, rows in _groups(batches, "bucket"):
             out = [(r["block"], None, r["ids"], r["words"], r["logs"]) for r in rows if r["ids"] is not None]
-            rows = [r for r in rows if r["ids"] is None]
+            entries = [r for r in rows if r["rare"] is not None]
+            rare = _joined(entries, "rare", RARE)
+            rare_logs, at = model.rare_logs(rare).astype(np.float32), 0
+            for r in entries:
+                part = slice(at, at + len(r["rare"]) // RARE.itemsize)
+                scored = part.start + np.flatnonzero(rare_logs[part])
+                out.append((r["block"], rare["text"][scored].tobytes(), None, None, rare_logs[scored].tobytes()))
+                at = part.stop
+            rows = [r for r in rows if r["pairs"] is not None]
             pairs, times = _joined(rows, "pairs", np.uint32).astype(np.int64), _joined(rows, "times", np.uint32).astype(np.int64)
             known, totals = _added(pairs, times)
             logs = (times * model.logs(pairs, totals[np.searchsorted(known, pairs)] - times)).astype(np.float32)

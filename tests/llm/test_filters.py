@@ -84,19 +84,31 @@ def test_licences_by_line_and_paragraph(spark):
 
 
 def test_fluency_equals_the_definition(spark):
-    rows = [(i, prose(i % 25, 40, "ka lo")) for i in range(40)] + [(90, None), (91, " "), (92, "Ka")]
+    check_fluency(spark, [(i, prose(i % 25, 40, "ka lo")) for i in range(40)] + [(90, None), (91, " "), (92, "Ka")])
+
+
+def test_fluency_counts_every_word_of_a_large_vocabulary(spark):
+    draw = random.Random(6)
+    rare = [(i, " ".join(f"x{j}" for j in range(i * 700, i * 700 + 1000))) for i in range(150)]
+    mixed = [(200 + i, " ".join(draw.choice([f"x{draw.randrange(105_000)}", "ka", "lo", f"x{draw.randrange(300)}"]) for _ in range(300))) for i in range(50)]
+    check_fluency(spark, [*rare, *mixed, (300, "never seen words never seen words"), (301, rare[7][1])])
+
+
+def check_fluency(spark, rows):
     words = {i: (t or "").lower().split() for i, t in rows}
     single = Counter(w for t in words.values() for w in t)
     own = {i: Counter(zip(t, t[1:])) for i, t in words.items()}
-    pairs = sum(own.values(), Counter())
+    pairs, everything = Counter(), single.total()
+    for counted in own.values():
+        pairs.update(counted)
     found = {r["doc_id"]: r for r in fluency.score_fluency(documents(spark, rows)).collect()}
     assert len(found) == len(rows)
     for i, t in words.items():
         if not t:
             assert found[i]["score"] is None
             continue
-        total = math.log(single[t[0]] / single.total())
+        total = math.log(single[t[0]] / everything)
         for (v, w), n in own[i].items():
             others = pairs[v, w] - n
-            total += n * math.log(others / single[v] if others else fluency.BACKOFF * single[w] / single.total())
+            total += n * math.log(others / single[v] if others else fluency.BACKOFF * single[w] / everything)
         assert found[i]["score"] == pytest.approx(total / len(t), abs=1e-5)
