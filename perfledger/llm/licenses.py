@@ -1,14 +1,15 @@
 """Licence notices in documents, by the Dice coefficient with known wordings.
 
-Lines, paragraphs and whole texts are normalised to words of letters and
-digits and compared with every template as multisets of neighbouring words:
-twice the common pairs over all pairs of both.  A coefficient of at least t
-needs sizes within a factor of (2 - t) / t, so a template only meets passages
-of a fitting size.
+Texts are normalised to words of letters and digits.  Passages at any place are
+compared with every template as multisets of neighbouring words: twice the
+common pairs over all pairs of both.  A coefficient of at least t needs sizes
+within a factor of (2 - t) / t, so a template only meets passages of a fitting
+size, and only where its own pairs are dense enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from functools import cache
 
@@ -53,42 +54,69 @@ def dice(a: Counter, b: Counter) -> float:
 
 
 @cache
-def _templates() -> tuple[list[tuple[str, Counter]], np.ndarray]:
+def _templates() -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of words in templates, sorted, and how often each template (a row) has them."""
     words = texts.plain_words(pa.array([text for _, text in TEMPLATES]))
-    pairs = [Counter(texts.windows(words.hashes[a:b], 2).tolist()) for a, b in zip(words.first[:-1], words.first[1:])]
-    every = np.unique(np.concatenate([np.fromiter(p, np.uint64) for p in pairs]))
-    return [(name, p) for (name, _), p in zip(TEMPLATES, pairs)], every
+    pairs = [texts.windows(words.hashes[a:b], 2) for a, b in zip(words.first[:-1], words.first[1:])]
+    known = np.unique(np.concatenate(pairs))
+    return known, np.stack([np.bincount(np.searchsorted(known, p), minlength=len(known)) for p in pairs])
 
 
-def _passages(words: texts.Words) -> np.ndarray:
-    """First and last word place of all distinct lines, paragraphs and whole texts with words."""
-    breaks = np.flatnonzero(words.data == 10)
-    line_ends = np.searchsorted(words.starts, breaks)
-    blank = line_ends[1:][line_ends[1:] == line_ends[:-1]]  # a line without a word ends a paragraph
-    spans = []
-    for cuts in (line_ends, blank, line_ends[:0]):
-        edges = np.unique(np.concatenate([cuts, words.first]))
-        spans.append(np.stack([edges[:-1], edges[1:]], 1))
-    return np.unique(np.concatenate(spans), axis=0)
+def _alike(at: np.ndarray, pair: np.ndarray, text_of: np.ndarray, times: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """The passage from each place ``at`` that is most like a template, if it is enough so.
+
+    ``at`` has the places of the template's pairs; the best passage begins and
+    ends with one.  Returns the common pairs, the coefficient, the first and
+    the last place.
+    """
+    size = int(times.sum())
+    least = max(1, math.ceil(threshold * size / (2 - threshold) - 1e-9))
+    widest = math.floor((2 - threshold) * size / threshold + 1e-9)
+    start = np.arange(max(0, len(at) - least + 1))
+    last = start + least - 1
+    start = start[(at[last] - at[start] < widest) & (text_of[last] == text_of[start])]
+    if not len(start):
+        return [start] * 4
+    # A pair counts as common unless the passage has it as often as the template before.
+    order = np.argsort(pair, kind="stable")
+    group = np.searchsorted(pair[order], pair[order])
+    place, allowed = np.arange(len(order)), times[pair[order]]
+    full = np.full(len(order), -1)
+    full[order] = np.where(place - group >= allowed, order[np.maximum(place - allowed, 0)], -1)
+    common, shared, best, end = np.zeros((4, len(start)))
+    for k in range(widest):
+        to = np.minimum(start + k, len(at) - 1)
+        length = at[to] - at[start] + 1
+        inside = (start + k < len(at)) & (text_of[to] == text_of[start]) & (length <= widest)
+        if not inside.any():
+            break
+        common += inside & (full[to] < start)
+        alike = np.where(inside, 2 * common / (length + size), 0)
+        better = alike > best
+        best, shared, end = np.where(better, alike, best), np.where(better, common, shared), np.where(better, at[to], end)
+    enough = best >= threshold
+    return [shared[enough].astype(int), best[enough], at[start[enough]], end[enough].astype(int)]
 
 
 def _found(column: pa.Array, threshold: float) -> list[list[dict]]:
     words = texts.plain_words(column)
-    templates, known = _templates()
+    known, templates = _templates()
     pairs = texts.windows(words.hashes, 2)
-    common = np.append(0, np.cumsum(np.isin(pairs, known)))
-    spans = _passages(words)
-    size = spans[:, 1] - spans[:, 0] - 1
-    shared = common[np.maximum(spans[:, 1] - 1, spans[:, 0])] - common[spans[:, 0]] if len(common) > 1 else np.zeros(len(spans))
-    fits = np.zeros(len(spans), bool)
-    for _, pattern in templates:
-        n = pattern.total()
-        fits |= (size * threshold <= (2 - threshold) * n) & (n * threshold <= (2 - threshold) * size) & (2 * shared >= threshold * (size + n))
+    pair = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+    at = np.flatnonzero(known[pair] == pairs)
+    text_of = np.searchsorted(words.first, at, "right") - 1
+    inside = at + 1 < words.first[text_of + 1]
+    at, text_of = at[inside], text_of[inside]
+    pair = pair[at]
+    passages = []
+    for (name, _), times in zip(TEMPLATES, templates):
+        own = times[pair] > 0
+        passages += [(*x, name) for x in zip(*(x.tolist() for x in _alike(at[own], pair[own], text_of[own], times, threshold)))]
     out: list[dict[str, dict]] = [{} for _ in range(len(column))]
-    for a, b in spans[fits].tolist():
-        own = Counter(pairs[a : b - 1].tolist())
-        similarity, name = max((dice(own, pattern), name) for name, pattern in templates)
-        if similarity >= threshold:
+    taken = np.zeros(len(pairs), bool)
+    for _, similarity, a, b, name in sorted(passages, reverse=True):
+        if not taken[a : b + 1].any():
+            taken[a : b + 1] = True
             text = int(np.searchsorted(words.first, a, "right")) - 1
             old = out[text].get(name, {"similarity": 0.0, "passages": 0})
             out[text][name] = {"license": name, "similarity": max(similarity, old["similarity"]), "passages": old["passages"] + 1}
@@ -96,11 +124,11 @@ def _found(column: pa.Array, threshold: float) -> list[list[dict]]:
 
 
 def scan_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """A row for every document and licence that a line, a paragraph or the whole text is worded like.
+    """A row for every document and licence that a passage of the text is worded like.
 
     Returns ``doc_id``, ``license``, the highest ``similarity`` and the number
-    of ``passages``.  A passage counts for the template it is most like; of
-    equal ones the last name.  Null and empty texts give no rows, repeated
+    of ``passages``.  Passages do not overlap; where several
+    templates fit, the one with most pairs in common counts, then the most similar one.  Null and empty texts give no rows, repeated
     rows give theirs each.
     """
     kind = pa.list_(pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("passages", pa.int64())]))

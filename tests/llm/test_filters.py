@@ -83,6 +83,17 @@ def test_licences_by_line_and_paragraph(spark):
     assert licenses.dice(Counter("aab"), Counter("ab")) == pytest.approx(0.8)
 
 
+def test_licences_amid_other_words(spark):
+    notices = {
+        1: ("Copyright (c) 2019 Acme Inc. All rights reserved.", "proprietary"),
+        2: ("Copyright 2020 The Authors. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        3: (f"{prose(1, 50)} Released under the MIT License. {prose(2, 50)}", "MIT"),
+    }
+    rows = [(i, text) for i, (text, _) in notices.items()] + [(4, "All rights"), (5, "reserved. All"), (6, f"{notices[3][0]} {notices[3][0]}")]
+    found = {(r["doc_id"], r["license"], r["similarity"], r["passages"]) for r in licenses.scan_licenses(documents(spark, rows)).collect()}
+    assert found == {(i, name, 1.0, 1) for i, (_, name) in notices.items()} | {(6, "MIT", 1.0, 2)}
+
+
 def test_fluency_equals_the_definition(spark):
     check_fluency(spark, [(i, prose(i % 25, 40, "ka lo")) for i in range(40)] + [(90, None), (91, " "), (92, "Ka")])
 
