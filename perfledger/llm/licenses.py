@@ -10,11 +10,13 @@ size, and only where its own pairs are dense enough.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
@@ -23,6 +25,13 @@ from perfledger.llm import texts
 
 THRESHOLD = 0.8
 
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_CREATIVE_COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+_GNU = {"LGPL": "Lesser", "AGPL": "Affero"}
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+_BSD_2 = f"{_BSD} 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+_BSD_3 = f"{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+
 #: Usual wordings of licence notices, by SPDX-like name.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -34,16 +43,33 @@ TEMPLATES = (
     ("GPL", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", _BSD_3),
+    *((f"BSD-{n}-Clause", f"Licensed under the BSD {n}-Clause License.") for n in (2, 3)),
+    ("BSD", "Released under the BSD License."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((f"CC-{short}-{version}", f"Licensed under CC {short} {version}.") for short in _CREATIVE_COMMONS for version in _CREATIVE_COMMONS_VERSIONS),
+    *((f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {kind} {version} {area} License.") for short, kind in _CREATIVE_COMMONS.items() for version, area in _CREATIVE_COMMONS_VERSIONS.items()),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((name, f"This work is licensed under the GNU {kind} General Public License, version {version}.") for name, kind in _GNU.items() for version in ("2.1", "3")),
+    *((name, f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} General Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for name, kind in _GNU.items() for thing, version in (("library", "2.1"), ("program", "3"))),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
     ("proprietary", "All rights reserved."),
 )
 
+#: A line that names its licences, and the names in it; what follows WITH is an exception, not a licence.
+IDENTIFIER = "SPDX-License-Identifier:"
+_NAMED = re.compile(IDENTIFIER + r"[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
+_EXCEPTION = re.compile(r"[ \t]WITH[ \t]+[\w.+-]+")
+_NAME = re.compile(r"\b(?!(?:AND|OR)\b)\w[\w.+-]*(?<!\.)")
+
 FOUND = ArrayType(StructType([StructField("license", StringType()), StructField("similarity", DoubleType()), StructField("passages", LongType())]))
 
 
@@ -114,12 +140,19 @@ def _found(column: pa.Array, threshold: float) -> list[list[dict]]:
         passages += [(*x, name) for x in zip(*(x.tolist() for x in _alike(at[own], pair[own], text_of[own], times, threshold)))]
     out: list[dict[str, dict]] = [{} for _ in range(len(column))]
     taken = np.zeros(len(pairs), bool)
+
+    def add(text: int, name: str, similarity: float) -> None:
+        old = out[text].get(name, {"similarity": 0.0, "passages": 0})
+        out[text][name] = {"license": name, "similarity": max(similarity, old["similarity"]), "passages": old["passages"] + 1}
+
     for _, similarity, a, b, name in sorted(passages, reverse=True):
         if not taken[a : b + 1].any():
             taken[a : b + 1] = True
-            text = int(np.searchsorted(words.first, a, "right")) - 1
-            old = out[text].get(name, {"similarity": 0.0, "passages": 0})
-            out[text][name] = {"license": name, "similarity": max(similarity, old["similarity"]), "passages": old["passages"] + 1}
+            add(int(np.searchsorted(words.first, a, "right")) - 1, name, similarity)
+    for text in np.flatnonzero(pc.fill_null(pc.match_substring(column, IDENTIFIER), False).to_numpy(zero_copy_only=False)).tolist():
+        for named in _NAMED.findall(column[text].as_py()):
+            for name in _NAME.findall(_EXCEPTION.sub("", named)):
+                add(text, name, 1.0)
     return [list(x.values()) for x in out]
 
 
@@ -128,7 +161,8 @@ def scan_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     Returns ``doc_id``, ``license``, the highest ``similarity`` and the number
     of ``passages``.  Passages do not overlap; where several
-    templates fit, the one with most pairs in common counts, then the most similar one.  Null and empty texts give no rows, repeated
+    templates fit, the one with most pairs in common counts, then the most similar one.
+    Licences named by an SPDX line are reported as written there.  Null and empty texts give no rows, repeated
     rows give theirs each.
     """
     kind = pa.list_(pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("passages", pa.int64())]))

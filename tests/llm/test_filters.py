@@ -94,6 +94,26 @@ def test_licences_amid_other_words(spark):
     assert found == {(i, name, 1.0, 1) for i, (_, name) in notices.items()} | {(6, "MIT", 1.0, 2)}
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    notices = [
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", {"CC-BY-NC-4.0"}),
+        ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", {"CC-BY-3.0"}),
+        ("Licensed under CC BY-NC-SA 4.0.", {"CC-BY-NC-SA-4.0"}),
+        (gnu.format(""), {"GPL"}),
+        (gnu.format("Lesser "), {"LGPL"}),
+        (gnu.format("Affero "), {"AGPL"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+        ("# SPDX-License-Identifier: MIT", {"MIT"}),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */", {"GPL-2.0-only", "BSD-3-Clause"}),
+        *((text, {name}) for name, text in licenses.TEMPLATES),
+    ]
+    found = [set() for _ in notices]
+    for r in licenses.scan_licenses(documents(spark, [(i, text) for i, (text, _) in enumerate(notices)])).collect():
+        found[r["doc_id"]].add(r["license"])
+    assert found == [names for _, names in notices]
+
+
 def test_fluency_equals_the_definition(spark):
     check_fluency(spark, [(i, prose(i % 25, 40, "ka lo")) for i in range(40)] + [(90, None), (91, " "), (92, "Ka")])
 
