@@ -7,12 +7,9 @@ hands on the columns of ``documents``; the last one returns the token ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from perfledger.llm import bpe, decontaminate, language, queries, rules, similarity, texts
 
-LEAST_SHARE = 0.3  # of a text's trigrams that its language has to contain
-
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that are too short, repeat themselves or break a learned quality rule."""
@@ -25,10 +22,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents in none of the corpus's languages."""
+    filters = language.learn_languages(docs.filter(~language.held_out()))
+    least = language.least_scores(docs.filter(language.held_out()), filters)
     name = texts.free_name(docs.columns, "language")
-    found = language.identify_languages(docs, language.learn_languages(docs), name)
-    known = (F.col(name)["lang_pred"] != language.UNKNOWN) & (F.col(name)["score"] >= LEAST_SHARE)
-    return found.filter(known).select(*docs.columns)
+    found = language.identify_languages(docs, filters, name)
+    return found.filter(language.is_typical(name, least)).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ RAREST = 2e-5  # least share of a language's trigrams, so at most 50,000 trigram
 SLOTS = 1 << 19
 PROBES = 3
 UNKNOWN = "und"
+LEAST_TYPICAL = 0.01  # share of a language's own documents that may score below its least score
 
 _letters: list[np.ndarray] = []
 
@@ -130,3 +131,24 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, name: str = "l
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from learning; a null id is not."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
+
+
+def least_scores(labelled: DataFrame, filters: LanguageFilters) -> dict[str, float]:
+    """The score that all but ``LEAST_TYPICAL`` of each language's documents reach.
+
+    ``labelled`` must not have been learned from.  A language without documents
+    there gets the lowest score of the others, or 0 if there are none.
+    """
+    found = identify_languages(labelled, filters, "language", ["lang"]).filter(F.col("language")["lang_pred"] == F.col("lang"))
+    rows = found.groupBy("lang").agg(F.percentile_approx(F.col("language")["score"], LEAST_TYPICAL, 10_000).alias("least")).collect()
+    least = {r["lang"]: r["least"] for r in rows}
+    lowest = min(least.values(), default=0.0)
+    return {lang: least.get(lang, lowest) for lang in filters.languages}
+
+
+def is_typical(name: str, least: dict[str, float]) -> Column:
+    """Whether the language in the struct ``name`` is known and its score is at least that of ``least``."""
+    if not least:
+        return F.lit(False)
+    scores = F.create_map(*(F.lit(x) for item in least.items() for x in item))
+    return F.coalesce(F.col(name)["score"] >= scores[F.col(name)["lang_pred"]], F.lit(False))

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from perfledger.llm import decontaminate, fluency, language, licenses, rules
@@ -59,6 +60,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r["language"]["lang_pred"] for r in language.identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_documents_in_an_unlearned_language_go(spark):
+    kinds = {"en": "the and ing her was", "fr": "que les ait eux oui", "de": "the und ing ver war"}
+    rows = [(i, prose(i, 80, kinds[lang]), None if lang == "de" else lang) for i, lang in enumerate(sorted(kinds) * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = [r["lang"] for r in corpus_pipeline.known_language(spark, docs, "").collect()]
+    assert kept.count(None) == 0
+    assert len(kept) >= 0.97 * 400
+
+
 def test_passages_are_found_with_a_changed_word_and_by_blocks(spark):
     passage, short = prose(900, 30), "kalo mitu resa nopi lolo"
     changed = passage.split()
