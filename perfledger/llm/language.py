@@ -65,17 +65,20 @@ def _slots(trigrams: np.ndarray) -> list[np.ndarray]:
 @dataclass(frozen=True)
 class LanguageFilters:
     languages: list[str]
-    table: np.ndarray  # a bit for each language in every slot
+    table: np.ndarray  # a bit for each language in every slot; a row of slots for 64 languages
     chance: np.ndarray  # share of foreign trigrams that each language's filter contains
 
     def predict(self, column: pa.Array) -> pa.Array:
         """A struct of the language and a score from 0 to 1 for each text."""
         trigrams, text_of, letters = _trigrams(column)
         slots = _slots(trigrams)
-        found = self.table[slots[0]]
-        for more in slots[1:]:
-            found &= self.table[more]
-        hits = np.stack([np.bincount(text_of[(found >> np.uint64(i)) & np.uint64(1) == 1], minlength=len(letters)) for i in range(len(self.languages))]) if self.languages else np.zeros((1, len(letters)))
+        hits = np.zeros((max(1, len(self.languages)), len(letters)))
+        for row, table in enumerate(self.table):
+            found = table[slots[0]]
+            for more in slots[1:]:
+                found &= table[more]
+            for i in range(64 * row, min(64 * row + 64, len(self.languages))):
+                hits[i] = np.bincount(text_of[found & np.uint64(1 << i % 64) > 0], minlength=len(letters))
         share = hits / np.maximum(letters, 1)
         share = np.clip((share - self.chance[:, None]) / (1 - self.chance[:, None]), 0, 1) if self.languages else share
         best = share.argmax(0)
@@ -87,13 +90,11 @@ class LanguageFilters:
 def learn_languages(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageFilters:
     """Learns from about ``documents_per_language`` rows of each ``lang``, chosen by a hash of the text.
 
-    Rows without text or language are left out; at most 64 languages can be told apart.
+    Rows without text or language are left out.
     """
     known = docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = known.groupBy("lang").count()
-    languages = sorted(r["lang"] for r in counts.limit(65).collect())
-    if len(languages) > 64:
-        raise ValueError("more than 64 languages")
+    languages = sorted(r["lang"] for r in counts.collect())
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.col("count") < F.lit(documents_per_language << 30)
     sample = known.join(F.broadcast(counts), "lang").filter(drawn).select("lang", "text")
 
@@ -110,11 +111,13 @@ def learn_languages(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER
     totals = counted.groupBy("lang").agg(F.sum("times").alias("all"))
     frequent = counted.join(F.broadcast(totals), "lang").filter(F.col("times") >= RAREST * F.col("all")).select("lang", "trigram").toPandas()
 
-    table = np.zeros(SLOTS, np.uint64)
-    for i, lang in enumerate(languages):
-        for slots in _slots(frequent["trigram"][frequent["lang"] == lang].to_numpy(np.int64).view(np.uint64)):
-            table[slots] |= np.uint64(1 << i)
-    density = np.array([np.count_nonzero(table & np.uint64(1 << i)) / SLOTS for i in range(len(languages))])
+    table = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+    number = {lang: i for i, lang in enumerate(languages)}
+    for lang, trigrams in frequent.groupby("lang")["trigram"]:
+        row, bit = divmod(number[lang], 64)
+        for slots in _slots(trigrams.to_numpy(np.int64).view(np.uint64)):
+            table[row, slots] |= np.uint64(1 << bit)
+    density = np.array([np.count_nonzero(table[i // 64] & np.uint64(1 << i % 64)) / SLOTS for i in range(len(languages))])
     return LanguageFilters(languages, table, density**PROBES)
 
 

@@ -60,6 +60,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r["language"]["lang_pred"] for r in language.identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_more_than_64_languages(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    kinds = {f"x{i}": " ".join("".join(random.Random(i).choices(letters, k=3)) + "".join(random.Random(i + 500 + j).choices(letters, k=2)) for j in range(4)) for i in range(0, 1300, 10)}
+    rows = [(i, prose(i, 60, kinds[lang]), lang) for i, lang in enumerate(sorted(kinds) * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_languages(docs, language.learn_languages(docs)).collect()
+    assert len(kinds) == 130 and all(r["language"]["lang_pred"] == r["lang"] for r in found)
+
+
 def test_documents_in_an_unlearned_language_go(spark):
     kinds = {"en": "the and ing her was", "fr": "que les ait eux oui", "de": "the und ing ver war"}
     rows = [(i, prose(i, 80, kinds[lang]), None if lang == "de" else lang) for i, lang in enumerate(sorted(kinds) * 200)]
