@@ -11,25 +11,52 @@ most ``BLOCK_WORDS`` words, each of which meets all documents.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from perfledger.llm import texts
 
-#: Positions of a stretch that count; a single changed word leaves one of them whole wherever it falls in 11 words.
-SEEDS = ("11101101", "10110111", "11011011")
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 SHORTEST = 5  # passages of fewer words are found in ordinary text, so they are no evidence
 STRETCH = 13  # words that have to agree, or the whole passage if it is shorter
 AGREEING = 0.8
+SEEDED = 10  # words under a mask; it may miss as many as a longer stretch
+
+#: Scripts without spaces, each character of which is a word, and their punctuation.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+UNSPACED_MARKS = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF61}-\x{FF65}]"
 
 _ODD = np.random.default_rng(8).integers(1, 1 << 62, 64, np.uint64) * np.uint64(2) + np.uint64(1)
-_FILTER_BITS = 22
+_FILTER_BITS = 20
+
+
+@cache
+def masks(length: int) -> list[str]:
+    """Positions of a stretch that count, so that one mask is whole wherever words differ that ``AGREEING`` allows.
+
+    The stretch is cut into parts, and each mask leaves out as many of them as
+    words may differ.  There are as few parts as leave 60 % of the words, and four.
+    """
+    differing = length - math.ceil(AGREEING * length - 1e-9)
+    least = max(4, math.ceil(0.6 * length - 1e-9))
+    parts = next((n for n in range(differing + 1, length + 1) if length - differing * -(-length // n) >= least), length)
+    part_of = [i * parts // length for i in range(length)]
+    return ["".join("01"[part not in left_out] for part in part_of) for left_out in combinations(range(parts), differing)]
+
+
+def split_words(column: pa.Array) -> texts.Words:
+    """Plain words; in scripts without spaces every character is one."""
+    spaced = pc.replace_substring_regex(pc.fill_null(column, ""), UNSPACED_MARKS, " ")
+    return texts.plain_words(pc.replace_substring_regex(spaced, UNSPACED, r" \1 "))
 
 
 def _seeded(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -53,15 +80,15 @@ class Passages:
 
     @classmethod
     def of(cls, ids: list[int], passages: list[str]) -> Passages:
-        words = texts.plain_words(pa.array(passages, pa.string()))
+        words = split_words(pa.array(passages, pa.string()))
         counts = words.counts()
         item = np.repeat(np.arange(len(ids)), counts)
-        short = sorted({int(n) for n in counts if SHORTEST <= n < len(SEEDS[0])})
+        lengths = sorted({min(int(n), SEEDED) for n in counts if n >= SHORTEST})
         index = {}
-        for mask in [*SEEDS, *("1" * n for n in short)]:
+        for mask in [mask for n in lengths for mask in masks(n)]:
             hashes = _seeded(words.hashes, mask)
             whole = np.flatnonzero(item[: len(hashes)] == item[len(mask) - 1 :]) if len(hashes) else np.zeros(0, np.int64)
-            if mask not in SEEDS:
+            if len(mask) < SEEDED:
                 whole = whole[counts[item[whole]] == len(mask)]
             order = whole[np.argsort(hashes[whole], kind="stable")]
             bits = np.zeros(1 << _FILTER_BITS, bool)
@@ -83,7 +110,7 @@ class Passages:
 
     def find(self, column: pa.Array) -> list[list[dict]]:
         """For each text the passages that it holds: item, first word, words compared, share that agrees."""
-        words = texts.plain_words(column)
+        words = split_words(column)
         out: list[dict[int, dict]] = [{} for _ in range(len(column))]
         pairs = self._alignments(words.hashes)
         text_of = np.searchsorted(words.first, pairs[:, 0], "right") - 1
@@ -104,7 +131,8 @@ class Passages:
 def passage_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> list[DataFrame]:
     """The benchmark in parts of about ``block_words`` words; null texts are left out."""
     known = benchmark.filter("text IS NOT NULL").select("item_id", "text")
-    total = known.agg(F.sum(F.size(F.split("text", r"[ \t-\r]+")))).first()[0] or 0
+    # Not more words than this, as each ends at an ASCII character other than a letter or digit, or is one character of a script without spaces.
+    total = known.agg(F.sum(F.length(F.regexp_replace("text", r"[A-Za-z0-9\x{80}-\x{DFF}]", "")) + 1)).first()[0] or 0
     blocks = 1 + total // block_words
     return [known.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i) for i in range(blocks)]
 
@@ -124,7 +152,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for every document and benchmark item whose passage it holds.
 
     Returns ``doc_id``, ``item_id``, ``first_word`` (place of the passage in
-    the text), ``n_words`` compared and ``share`` that agrees in the best
+    the text; in scripts without spaces each character is a word), ``n_words`` compared and ``share`` that agrees in the best
     stretch.  Case and punctuation do not count.  Null and empty texts hold nothing;
     repeated rows give a row each.
     """

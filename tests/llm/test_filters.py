@@ -3,9 +3,11 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from perfledger.llm import decontaminate, fluency, language, licenses, rules
 
@@ -93,6 +95,22 @@ def test_passages_are_found_with_a_changed_word_and_by_blocks(spark):
     assert sorted(r["found"] for r in decontaminate.drop_contaminated(clashing, benchmark).collect()) == [3, 4, 5, 7]
 
 
+def test_every_overlap_that_agrees_enough_is_found():
+    for length in range(5, 17):
+        passage = [f"w{i}" for i in range(length)]
+        stretch = min(length, decontaminate.STRETCH)
+        differing = next(k for k in range(length, -1, -1) if (stretch - k) / stretch >= decontaminate.AGREEING)
+        changed = [" ".join("other" if i in places else word for i, word in enumerate(passage)) for places in combinations(range(length), differing)]
+        found = decontaminate.Passages.of([1], [" ".join(passage)]).find(pa.array([f"before {text} after" for text in changed]))
+        assert all(found), length
+
+
+def test_passages_in_scripts_without_spaces():
+    passages = decontaminate.Passages.of([1, 2], ["水在零度时会结成冰", "น้ำแข็งละลายเมื่อร้อน"])
+    found = passages.find(pa.array(["我们知道，水在零度时会结成冰。", "เรารู้ว่าน้ำแข็งละลายเมื่อร้อนมาก", "今天天气很好", "水在零度时不会结冰"]))
+    assert [[x["item_id"] for x in text] for text in found] == [[1], [2], [], []]
+
+
 def test_licences_by_line_and_paragraph(spark):
     apache = next(t for n, t in licenses.TEMPLATES if n == "Apache-2.0" and len(t) > 100)
     wrapped = apache.replace(". ", ".\n").replace("; ", ";\n")
