@@ -400,13 +400,17 @@ def similar_components(docs: DataFrame, scheme: Shingles) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame, scheme: Shingles) -> DataFrame:
-    """``docs`` with one document of each component: that with the smallest ``doc_id``.
+    """``docs`` with one document of each component: that with the smallest ``doc_id``, null being the last.
 
-    Documents without words all stay.  Of rows that share an id one stays,
-    that with the smallest hash of its text; rows with a null id stay.
+    Of documents that share an id and a component, that with the smallest
+    hash of its text stays, and one of rows that share the text too.
+    Documents without words all stay.
     """
-    found = similar_components(docs, scheme)
-    removed = found.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays")).filter("NOT stays").select("doc_id")
-    name = texts.free_name(docs.columns, "place")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return docs.join(removed, "doc_id", "left_anti").withColumn(name, place).filter((F.col(name) == 1) | F.col("doc_id").isNull()).select(*docs.columns)
+    name, place = texts.free_name(docs.columns, "document"), texts.free_name(docs.columns, "place")
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    found = similar_components(docs.select(document.alias("doc_id"), "text"), scheme)
+    first = found.groupBy(F.col("doc_id").alias(name)).agg(F.max("n_shingles").alias("n_shingles"), F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first"))
+    staying = first.filter("first").select(name, F.when(F.col("n_shingles") > 0, 1).alias(place))
+    rows = docs.withColumn(name, document).join(staying, name)
+    number = F.row_number().over(Window.partitionBy(name).orderBy(name))
+    return rows.withColumn(place, F.col(place).isNull() | (number == 1)).filter(place).select(*docs.columns)

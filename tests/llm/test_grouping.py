@@ -86,10 +86,17 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, place int")
     kept = similarity.drop_similar(docs, similarity.Shingles())
     assert kept.columns == docs.columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["2", "5", "6", "7", "None"]
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["2", "5", "6", "7"]
     assert similarity.drop_similar(docs.limit(0), similarity.Shingles()).count() == 0
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c = (" ".join(f"{kind}{i}" for i in range(50)) for kind in "abc")
+    rows = [(5, a), (5, b), (9, a), (None, c), (None, c), (None, ""), (None, ""), (None, None)]
+    kept = similarity.drop_similar(spark.createDataFrame(rows, "doc_id long, text string"), similarity.Shingles())
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(5, a), (5, b), (None, c), (None, ""), (None, ""), (None, None)]))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (201, 200), (200, 201)]
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
