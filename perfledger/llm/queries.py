@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfledger.llm import bpe, decontaminate, fluency, language, lengths, licenses, rules, sharding, similarity, token_files
+from perfledger.llm import bpe, decontaminate, fluency, infilling, language, lengths, licenses, recipes, rules, sharding, similarity, token_files
 from perfledger.session import fresh_path
 
 SHARDS = 16
@@ -82,3 +82,14 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How usual the wording of every document is in the corpus."""
     return fluency.score_fluency(_table(spark, tables_dir, "documents"))
+
+
+def text_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat the text of another one, white space aside."""
+    return recipes.exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def infilling_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle example and of the text restored from it."""
+    made = infilling.fill_in_middle(_table(spark, tables_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored_text(), 256).alias("restored_sha256"))
