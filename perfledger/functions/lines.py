@@ -28,6 +28,10 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # An amount token, once surrounding white space is trimmed, is a plain decimal
 # number: optional sign, digits, optional point and fraction, optional exponent.
 AMOUNT_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+# A number sent with thousands separators, which splitting on commas has cut into
+# tokens: one to three digits, then tokens of three digits, the last one perhaps
+# with a fraction.
+SEPARATED_AMOUNT = r"^\s*([+-]?[0-9]{1,3}\s*(?:,[0-9]{3})*(?:,[0-9]{3}\.[0-9]+)?)(?:,|$)"
 
 
 @dataclass(frozen=True)
@@ -68,11 +72,19 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(AMOUNT_TEXT), F.regexp_extract(text, r"^\s*(\S+)\s*$", 1).try_cast("double"))
 
 
-def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str]) -> DataFrame:
+def separated_amount(toks: Column, position: int) -> Column:
+    """The number that begins at a token and goes on after thousands separators, or NULL when none does."""
+    rest = F.array_join(F.slice(toks, position, F.size(toks)), ",")
+    digits = F.regexp_replace(F.regexp_extract(rest, SEPARATED_AMOUNT, 1), r"[,\s]", "")
+    return F.when(F.size(toks) > position, digits.try_cast("double"))
+
+
+def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str], *, separated: bool = False) -> DataFrame:
     """``keep`` columns plus reason, valid and the typed fields of the ``line`` column.
 
     Columns added: reason, valid, customer_id, account, <date column>, amount;
-    the typed fields are NULL unless the line is valid.
+    the typed fields are NULL unless the line is valid.  With ``separated`` there
+    is also ``whole_amount``, which reads on after thousands separators.
 
     The work is staged in successive projections (tokens, then token texts,
     then parsed values, then the validity decision).  Catalyst does not merge a
@@ -84,18 +96,22 @@ def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str]) -> Dat
     line = F.col("line")
     staged = rows.select(*keep, line, tokens(line).alias("_tokens"))
     toks = F.col("_tokens")
+    whole = [separated_amount(toks, layout.amount_token).alias("_whole")] if separated else []
     staged = staged.select(
         *keep,
         "line",
+        *whole,
         F.size(toks).alias("_n"),
         token(toks, layout.customer_token).alias("_customer"),
         token(toks, layout.account_token).alias("_account"),
         token(toks, layout.date_token).alias("_date_text"),
         token(toks, layout.amount_token).alias("_amount_text"),
     )
+    whole = [F.col("_whole")] if separated else []
     staged = staged.select(
         *keep,
         "line",
+        *whole,
         "_n",
         "_customer",
         "_account",
@@ -108,7 +124,7 @@ def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str]) -> Dat
         .when(F.col("_date").isNull(), F.lit(BAD_DATE))
         .when(F.col("_amount").isNull(), F.lit(BAD_AMOUNT))
     )
-    staged = staged.select(*keep, "line", "_customer", "_account", "_date", "_amount", reason.alias("reason"))
+    staged = staged.select(*keep, "line", *whole, "_customer", "_account", "_date", "_amount", reason.alias("reason"))
     valid = F.col("reason").isNull()
     return staged.select(
         *keep,
@@ -119,4 +135,5 @@ def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str]) -> Dat
         F.when(valid, F.col("_account")).alias("account"),
         F.when(valid, F.col("_date")).alias(layout.date_column),
         F.when(valid, F.col("_amount")).alias("amount"),
+        *[F.when(valid, F.coalesce(w, "_amount")).alias("whole_amount") for w in whole],
     )

@@ -17,7 +17,7 @@ from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
 from perfledger.operators import analytics, history, quality, returns, summaries
 from perfledger.operators.ordering import with_position
 from perfledger.operators.summaries import CUSTOMER
-from perfledger.plans import incremental, publish
+from perfledger.plans import incremental, publish, repair
 from perfledger.session import fresh_path
 from perfledger.sources import feeds, text
 
@@ -379,6 +379,17 @@ def publish_returns_quarantined(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def repaired_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The return report without double loads, files sent again, customer id variants and cut amounts."""
+    return repair.repaired_returns(
+        spark,
+        _balance_feed(spark, tables_dir),
+        _flow_feed(spark, tables_dir),
+        feeds.load_table(spark, tables_dir, "feed_files"),
+        fresh_path(spark, "repaired"),
+    )
+
+
 def write_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the four summaries as tab-separated folders; returns the written lines."""
     root = fresh_path(spark, "summaries")

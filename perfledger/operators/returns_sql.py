@@ -4,7 +4,7 @@ from perfledger.operators.summaries_sql import SUMMARIES_CTE
 from perfledger.sources.feeds_sql import VALID_LINES_CTE
 
 # Daily flows with their customer's period and IEEE time weights (days = 0 gives (t1 - d) * inf).
-WEIGHTED_CTE = SUMMARIES_CTE + r""",
+RETURN_TABLES = r""",
 period_flows AS (
   SELECT f.customer_id, f.flow_date, f.cash_flow,
          p.beginning_date, p.beginning_balance, p.ending_date, p.ending_balance, p.days
@@ -59,12 +59,16 @@ standard_report AS (
 )
 """
 
-PORTFOLIO_RETURNS_SQL = WEIGHTED_CTE + r"""
+WEIGHTED_CTE = SUMMARIES_CTE + RETURN_TABLES
+
+COMPAT_ROWS = r"""
 SELECT customer_id, beginning_date, beginning_balance, ending_date, ending_balance,
        flow_sum, gain_or_loss, average_capital, portfolio_return
 FROM compat_report
 """
 
+PORTFOLIO_RETURNS_SQL = WEIGHTED_CTE + COMPAT_ROWS
+
 PORTFOLIO_RETURNS_STANDARD_SQL = WEIGHTED_CTE + r"""
 SELECT *, CASE WHEN average_capital <> 0 THEN gain_or_loss / average_capital END AS portfolio_return
 FROM standard_report

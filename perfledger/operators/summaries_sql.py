@@ -2,8 +2,8 @@
 
 from perfledger.sources.feeds_sql import VALID_LINES_CTE
 
-# Extra CTEs on top of the valid lines: daily tables and balance periods.
-SUMMARIES_CTE = VALID_LINES_CTE + r""",
+# Extra CTEs on top of valid_balances and valid_flows: daily tables and balance periods.
+SUMMARY_TABLES = r""",
 daily_balances AS (
   SELECT customer_id, balance_date, sum(amount) AS balance FROM valid_balances GROUP BY ALL
 ),
@@ -22,6 +22,8 @@ flow_totals AS (
 )
 """
 
+SUMMARIES_CTE = VALID_LINES_CTE + SUMMARY_TABLES
+
 DAILY_BALANCES_SQL = SUMMARIES_CTE + "SELECT * FROM daily_balances"
 BALANCE_PERIODS_SQL = SUMMARIES_CTE + "SELECT * FROM periods"
 DAILY_FLOWS_SQL = SUMMARIES_CTE + "SELECT * FROM daily_flows"

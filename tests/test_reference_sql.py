@@ -4,7 +4,17 @@ import pytest
 from frames import assert_same_rows, duckdb_rows
 
 from perfledger import jobs
-from perfledger.reference_sql import STATEMENTS
+from perfledger.operators import analytics_sql, history_sql, quality_sql, returns_sql, summaries_sql
+from perfledger.plans import repair_sql
+from perfledger.sources import feeds_sql
+
+# The statement NAME_SQL restates what the job name() returns.
+STATEMENTS = {
+    name.removesuffix("_SQL").lower(): statement
+    for module in (analytics_sql, feeds_sql, history_sql, quality_sql, repair_sql, returns_sql, summaries_sql)
+    for name, statement in vars(module).items()
+    if name.endswith("_SQL")
+}
 
 # Row keys used to line rows up before comparing; None compares whole rows.
 KEYS = {
