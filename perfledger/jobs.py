@@ -9,6 +9,7 @@ under a new folder in the session's shared work folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
 from perfledger.operators import analytics, history, quality, returns, summaries
 from perfledger.operators.ordering import with_position
 from perfledger.operators.summaries import CUSTOMER
-from perfledger.plans import incremental, publish, repair
+from perfledger.plans import incremental, publish, repair, store
 from perfledger.session import fresh_path
 from perfledger.sources import feeds, text
 
@@ -437,22 +438,32 @@ def report_changes(
     )
 
 
-def _store_in_two_batches(spark: SparkSession, tables_dir: str) -> incremental.SummaryStore:
-    """A summary store fed with files delivered before the median delivery, then with the rest."""
-    feed_files = feeds.load_table(spark, tables_dir, "feed_files")
-    cutoff = incremental.median_delivery(feed_files)
-    store = incremental.SummaryStore(spark, fresh_path(spark, "summary-store"))
-    balance_feed, flow_feed = _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir)
-    store.apply(balance_feed, flow_feed, incremental.files_delivered(feed_files, None, cutoff))
-    store.apply(balance_feed, flow_feed, incremental.files_delivered(feed_files, cutoff, None))
-    return store
+def _store_by_delivery(spark: SparkSession, tables_dir: str, shares: Sequence[float]) -> store.SummaryStore:
+    """A summary store fed in batches in delivery order, which end when the given shares of all files are there."""
+    cuts = incremental.delivery_cuts(feeds.load_table(spark, tables_dir, "feed_files"), shares)
+    summary_store = store.SummaryStore(spark, fresh_path(spark, "summary-store"))
+    tables = _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir)
+    for start, end in zip([None, *cuts], [*cuts, None]):
+        summary_store.apply(*(store.loaded_between(feed, start, end) for feed in tables))
+    return summary_store
 
 
 def daily_summaries_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily tables built from early files, then merged with later ones; returns the daily flows."""
-    return _store_in_two_batches(spark, tables_dir).table("daily_flows")
+    return _store_by_delivery(spark, tables_dir, [0.5]).table("daily_flows")
 
 
 def incremental_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report kept current by recomputing only customers touched by later files."""
-    return _store_in_two_batches(spark, tables_dir).table("report")
+    """The report kept current by recomputing only customers touched by later files, which come in three batches."""
+    return _store_by_delivery(spark, tables_dir, [0.5, 0.67, 0.83]).table("report")
+
+
+def withdraw_deliveries(spark: SparkSession, tables_dir: str, file_ids: Sequence[int] | None = None) -> DataFrame:
+    """The report after taking wrongly delivered files back out (default: the largest file of each feed)."""
+    tables = _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir)
+    summary_store = store.SummaryStore(spark, fresh_path(spark, "summary-store"))
+    summary_store.apply(*tables)
+    if file_ids is None:
+        file_ids = [i for i in map(store.largest_file, tables) if i is not None]
+    summary_store.withdraw(list(file_ids))
+    return summary_store.table("report")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perfledger.functions.ieee import null_divide
@@ -61,54 +61,48 @@ def _timeline(daily_balances: DataFrame, daily_flows: DataFrame) -> DataFrame:
     return b.unionByName(f)
 
 
+def _since_balance(line: DataFrame) -> DataFrame:
+    """``line`` with ``opening``, the latest earlier balance date ``d`` and balance ``b`` of the customer.
+
+    Spark moves this window forward row by row, so its cost follows the number
+    of a customer's days.
+    """
+    before = Window.partitionBy("customer_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    balance = F.when(F.col("kind") == 1, F.struct(F.col("day").alias("d"), F.col("balance").alias("b")))
+    return line.withColumn("opening", F.last(balance, ignorenulls=True).over(before))
+
+
 def interval_flows(daily_balances: DataFrame, daily_flows: DataFrame) -> DataFrame:
     """Flows and gain of each interval (a, b] between consecutive balance dates.
 
-    One window pass over each customer's combined timeline gives every
-    balance row its previous balance date and balance, and every flow row the
-    balance dates around it; the intervals and their flows then meet in one
-    join on (customer, end date).
+    All rows after one balance up to the next share the former as their opening,
+    so one aggregate on it closes every interval.  It needs no further shuffle,
+    and gathers at most one flow for each day of the interval.
     """
-    line = _timeline(daily_balances, daily_flows)
-    order = Window.partitionBy("customer_id").orderBy("day", "kind")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = _since_balance(_timeline(daily_balances, daily_flows)).filter(F.col("opening").isNotNull())
     is_balance = F.col("kind") == 1
-    previous = F.last(
-        F.when(is_balance, F.struct(F.col("day").alias("d"), F.col("balance").alias("b"))), ignorenulls=True
-    ).over(before)
-    following_day = F.first(F.when(is_balance, F.col("day")), ignorenulls=True).over(
-        order.rowsBetween(0, Window.unboundedFollowing)
-    )
-    placed = line.select(
-        "customer_id", "kind", "day", "balance", "cash_flow", previous.alias("prev"), following_day.alias("next_day")
+    closed = rows.groupBy("customer_id", "opening").agg(
+        F.max(F.when(is_balance, F.col("day"))).alias("end_date"),
+        F.max(F.when(is_balance, F.col("balance"))).alias("end_balance"),
+        F.collect_list(F.when(~is_balance, F.struct("day", "cash_flow"))).alias("flows"),
     )
-    intervals = placed.filter(is_balance & F.col("prev").isNotNull()).select(
-        "customer_id",
-        F.col("prev.d").alias("start_date"),
-        F.col("day").alias("end_date"),
-        F.col("prev.b").alias("start_balance"),
-        F.col("balance").alias("end_balance"),
-    )
-    flows = placed.filter(~is_balance & F.col("prev").isNotNull() & F.col("next_day").isNotNull())
-    weight = F.datediff("next_day", "day").cast("double") / F.datediff("next_day", F.col("prev.d"))
-    per_interval = flows.groupBy("customer_id", F.col("next_day").alias("end_date")).agg(
-        F.count(F.lit(1)).alias("flow_lines"),
-        F.sum("cash_flow").alias("net_flow"),
-        F.sum(weight * F.col("cash_flow")).alias("weighted_flow"),
-    )
-    joined = intervals.join(per_interval, ["customer_id", "end_date"], "left")
-    net_flow = F.coalesce(F.col("net_flow"), F.lit(0.0))
-    return joined.select(
+    start, end = F.col("opening.d"), F.col("end_date")
+
+    def total(term) -> Column:
+        return F.aggregate("flows", F.lit(0.0), lambda acc, flow: acc + term(flow))
+
+    measured = closed.filter(end.isNotNull()).select(
         "customer_id",
-        "start_date",
+        start.alias("start_date"),
         "end_date",
-        "start_balance",
+        F.col("opening.b").alias("start_balance"),
         "end_balance",
-        F.coalesce(F.col("flow_lines"), F.lit(0)).cast("long").alias("flow_lines"),
-        net_flow.alias("net_flow"),
-        (F.col("end_balance") - F.col("start_balance") - net_flow).alias("gain"),
-        F.coalesce(F.col("weighted_flow"), F.lit(0.0)).alias("weighted_flow"),
+        F.size("flows").cast("long").alias("flow_lines"),
+        total(lambda flow: flow["cash_flow"]).alias("net_flow"),
+        total(lambda flow: F.datediff(end, flow["day"]) / F.datediff(end, start) * flow["cash_flow"]).alias("weighted_flow"),
     )
+    gain = F.col("end_balance") - F.col("start_balance") - F.col("net_flow")
+    return measured.select(*measured.columns[:-1], gain.alias("gain"), "weighted_flow")
 
 
 def time_weighted_returns(intervals: DataFrame) -> DataFrame:
@@ -192,18 +186,13 @@ def monthly_flow_summary(flows: DataFrame) -> DataFrame:
 
 def large_flow_days(daily_balances: DataFrame, daily_flows: DataFrame, threshold: float = 0.10) -> DataFrame:
     """Daily net flows larger than ``threshold`` times the latest balance strictly before them."""
-    line = _timeline(daily_balances, daily_flows)
-    before = Window.partitionBy("customer_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    reference = F.last(
-        F.when(F.col("kind") == 1, F.struct(F.col("day").alias("d"), F.col("balance").alias("b"))), ignorenulls=True
-    ).over(before)
-    flows = line.select("customer_id", "kind", "day", "cash_flow", reference.alias("ref")).filter(F.col("kind") == 0)
+    flows = _since_balance(_timeline(daily_balances, daily_flows)).filter(F.col("kind") == 0)
     out = flows.select(
         "customer_id",
         F.col("day").alias("flow_date"),
         "cash_flow",
-        F.col("ref.d").alias("reference_date"),
-        F.col("ref.b").alias("reference_balance"),
+        F.col("opening.d").alias("reference_date"),
+        F.col("opening.b").alias("reference_balance"),
     )
     return out.filter(
         (F.col("reference_balance") > 0) & (F.abs("cash_flow") > F.lit(threshold) * F.col("reference_balance"))

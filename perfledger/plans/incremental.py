@@ -1,4 +1,4 @@
-"""Reports as files arrive: as-of views, restatements and incremental upkeep.
+"""The report as it stood at a moment, and what changed between two of them.
 
 ``returns_as_of`` recomputes the report from the lines loaded by a moment; the
 ``loaded_at`` filter is pushed down to the Parquet scan.
@@ -6,17 +6,6 @@
 ``report_changes`` compares two such moments.  Both reports come from one
 scan and one aggregation: each (customer, day) gets a sum per moment, so the
 feeds are not read twice.
-
-``SummaryStore`` keeps the daily tables and the report as versioned Parquet
-folders in a shared location and folds in delivered files batch by batch.
-Amounts of new lines are added into existing (customer, day) keys and new
-keys are inserted (stored as per-batch deltas merged on read, with periodic
-compaction); only customers touched by the batch get their report row
-recomputed from the merged daily tables, the other rows are carried over.
-The ids of applied files are stored with each version, and a batch skips files
-already applied, so replaying a batch never counts a line twice.  A version
-is visible only once all its folders are complete, so a stop mid-batch leaves
-the previous version current.
 """
 
 from __future__ import annotations
@@ -24,16 +13,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perfledger.operators import returns, summaries
-from perfledger.session import list_names, path_exists
 from perfledger.sources import feeds
 
-REPORT_COLUMNS = ("customer_id",) + returns.REPORT_MEASURES
-
-
 def _moment(value: dt.datetime) -> Column:
     """A moment without a zone; built from text, because a datetime literal passes through the session's zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -108,130 +93,8 @@ def report_changes(
     ).filter(F.col("change").isNotNull())
 
 
-def median_delivery(feed_files: DataFrame) -> dt.datetime:
-    """The median delivery time of the delivered files (a single value)."""
+def delivery_cuts(feed_files: DataFrame, shares: Sequence[float] = (0.5,)) -> list[dt.datetime]:
+    """The moments by which the given shares of all files were delivered; 0.5 is the median (the lower one of two)."""
     micros = F.unix_micros(F.col("delivered_at").cast("timestamp"))
-    value = feed_files.agg(F.percentile_approx(micros, 0.5, 100000)).first()[0]
-    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(value))
-
-
-def files_delivered(feed_files: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
-    """file_id of files delivered in [start, end)."""
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col("delivered_at") >= _moment(start))
-    if end is not None:
-        cond = cond & (F.col("delivered_at") < _moment(end))
-    return feed_files.filter(cond).select("file_id")
-
-
-class SummaryStore:
-    """Versioned daily tables and report kept current batch by batch.
-
-    Daily sums only ever grow by addition, so each version stores just its
-    batch's daily sums (``v=<n>/daily_balances_delta``, ``daily_flows_delta``)
-    and the merged table is read as a sum over the newest base and the deltas
-    after it; every ``compact_every`` versions the merged table is written as
-    a new base.  A batch therefore writes data proportional to its own lines.
-    Each version also holds the full report (``v=<n>/report``) and the ids of
-    all applied files (``v=<n>/applied_files``).
-    """
-
-    DAILY = {"daily_balances": (("customer_id", "balance_date"), "balance"),
-             "daily_flows": (("customer_id", "flow_date"), "cash_flow")}
-    REQUIRED = ("daily_balances_delta", "daily_flows_delta", "report", "applied_files")
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-
-    def _done(self, version: int, name: str) -> bool:
-        return path_exists(self.spark, f"{self.root}/v={version}/{name}/_SUCCESS")
-
-    def _versions(self) -> list[int]:
-        return sorted(int(n[2:]) for n in list_names(self.spark, self.root) if n.startswith("v="))
-
-    def _complete_versions(self) -> list[int]:
-        """Versions with every folder written; a batch stopped midway leaves an incomplete one, never read."""
-        return [v for v in self._versions() if all(self._done(v, t) for t in self.REQUIRED)]
-
-    def current_version(self) -> int:
-        complete = self._complete_versions()
-        return complete[-1] if complete else 0
-
-    def _merged(self, name: str, version: int) -> DataFrame:
-        keys, value = self.DAILY[name]
-        complete = [v for v in self._complete_versions() if v <= version]
-        bases = [v for v in complete if self._done(v, f"{name}_base")]
-        start = bases[-1] if bases else 0
-        parts = [f"{self.root}/v={start}/{name}_base"] if bases else []
-        parts += [f"{self.root}/v={v}/{name}_delta" for v in complete if v > start]
-        if not parts:
-            return self._empty()[name]
-        rows = self.spark.read.parquet(*parts)
-        return rows.groupBy(*keys).agg(F.sum(value).alias(value))
-
-    def table(self, name: str, version: int | None = None) -> DataFrame:
-        version = self.current_version() if version is None else version
-        if name in self.DAILY:
-            return self._merged(name, version)
-        return self.spark.read.parquet(f"{self.root}/v={version}/{name}")
-
-    def _empty(self):
-        s = self.spark
-        return {
-            "daily_balances": s.createDataFrame([], "customer_id string, balance_date date, balance double"),
-            "daily_flows": s.createDataFrame([], "customer_id string, flow_date date, cash_flow double"),
-            "applied_files": s.createDataFrame([], "file_id bigint"),
-        }
-
-    def apply(self, balance_feed: DataFrame, flow_feed: DataFrame, file_ids: DataFrame) -> int:
-        """Folds the lines of the given files into a new version; files already applied are skipped."""
-        version = self.current_version()
-        applied = self.table("applied_files", version) if version else self._empty()["applied_files"]
-        report = self.table("report", version) if version else None
-        new_files = file_ids.select("file_id").distinct().join(applied, "file_id", "left_anti")
-        b_rows = balance_feed.join(new_files, "file_id", "left_semi")
-        f_rows = flow_feed.join(new_files, "file_id", "left_semi")
-        number = max(self._versions(), default=0) + 1
-        target = f"{self.root}/v={number}"
-        summaries.daily_balances(feeds.valid_balances(b_rows)).write.mode("errorifexists").parquet(
-            f"{target}/daily_balances_delta"
-        )
-        summaries.daily_flows(feeds.valid_flows(f_rows)).write.mode("errorifexists").parquet(
-            f"{target}/daily_flows_delta"
-        )
-        batch_bal = self.spark.read.parquet(f"{target}/daily_balances_delta")
-        batch_flow = self.spark.read.parquet(f"{target}/daily_flows_delta")
-        merged = {}
-        for name, batch in (("daily_balances", batch_bal), ("daily_flows", batch_flow)):
-            keys, value = self.DAILY[name]
-            previous = self._merged(name, version) if version else self._empty()[name]
-            merged[name] = _add_into(previous, batch, list(keys), value)
-            if number % self.compact_every == 0:
-                merged[name].write.mode("errorifexists").parquet(f"{target}/{name}_base")
-                merged[name] = self.spark.read.parquet(f"{target}/{name}_base")
-
-        touched = batch_bal.select("customer_id").unionByName(batch_flow.select("customer_id")).distinct()
-        recomputed = returns.portfolio_returns(
-            summaries.balance_periods(merged["daily_balances"].join(touched, "customer_id", "left_semi")),
-            merged["daily_flows"].join(touched, "customer_id", "left_semi"),
-            method=returns.COMPAT,
-        ).select(*REPORT_COLUMNS)
-        if report is not None:
-            recomputed = report.join(touched, "customer_id", "left_anti").select(*REPORT_COLUMNS).unionByName(
-                recomputed
-            )
-        recomputed.write.mode("errorifexists").parquet(f"{target}/report")
-        applied.unionByName(new_files).write.mode("errorifexists").parquet(f"{target}/applied_files")
-        return number
-
-
-def _add_into(existing: DataFrame, batch: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Upsert by addition: amounts of ``batch`` are added into matching keys, new keys inserted."""
-    joined = existing.withColumnRenamed(value, "_old").join(batch.withColumnRenamed(value, "_new"), keys, "full")
-    total = F.when(F.col("_old").isNull(), F.col("_new")).when(F.col("_new").isNull(), F.col("_old")).otherwise(
-        F.col("_old") + F.col("_new")
-    )
-    return joined.select(*keys, total.alias(value))
+    values = feed_files.agg(F.percentile_approx(micros, list(shares), 100000)).first()[0] or []
+    return [dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(value)) for value in values]

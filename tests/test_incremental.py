@@ -1,13 +1,11 @@
 import datetime as dt
 import os
-import tempfile
 
 import pytest
 from frames import assert_same_rows, same_value
 
 from perfledger import jobs
 from perfledger.plans import incremental
-from perfledger.sources.feeds import load_table
 
 REPORT = jobs.returns.REPORT_MEASURES
 
@@ -21,39 +19,6 @@ def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-def test_store_batches_equal_one_full_build(spark, tables):
-    feed_files = load_table(spark, tables, "feed_files")
-    b, f = load_table(spark, tables, "balance_feed"), load_table(spark, tables, "flow_feed")
-    store = incremental.SummaryStore(spark, os.path.join(tempfile.mkdtemp(), "store"), compact_every=2)
-    cutoff = incremental.median_delivery(feed_files)
-    first = incremental.files_delivered(feed_files, None, cutoff)
-    rest = incremental.files_delivered(feed_files, cutoff, None)
-    assert store.apply(b, f, first) == 1
-    assert store.apply(b, f, rest) == 2
-    assert store.apply(b, f, rest) == 3  # replaying a batch adds nothing
-    full_flows = jobs.daily_flows(spark, tables)
-    assert_same_rows(full_flows.columns, _rows(store.table("daily_flows")), _rows(full_flows), ["customer_id", "flow_date"])
-    full_bal = jobs.daily_balances(spark, tables)
-    assert_same_rows(full_bal.columns, _rows(store.table("daily_balances")), _rows(full_bal), ["customer_id", "balance_date"])
-    full_report = jobs.portfolio_returns(spark, tables)
-    assert_same_rows(full_report.columns, _rows(store.table("report")), _rows(full_report), ["customer_id"])
-
-
-def test_stopped_batch_is_ignored_and_redone(spark, tables):
-    feed_files = load_table(spark, tables, "feed_files")
-    b, f = load_table(spark, tables, "balance_feed"), load_table(spark, tables, "flow_feed")
-    root = os.path.join(tempfile.mkdtemp(), "store")
-    store = incremental.SummaryStore(spark, root)
-    cutoff = incremental.median_delivery(feed_files)
-    store.apply(b, f, incremental.files_delivered(feed_files, None, cutoff))
-    # A batch that stopped after writing one of its folders.
-    jobs.daily_balances(spark, tables).write.parquet(os.path.join(root, "v=2", "daily_balances_delta"))
-    assert store.current_version() == 1
-    assert store.apply(b, f, incremental.files_delivered(feed_files, cutoff, None)) == 3
-    full = jobs.daily_balances(spark, tables)
-    assert_same_rows(full.columns, _rows(store.table("daily_balances")), _rows(full), ["customer_id", "balance_date"])
-
-
 def test_as_of_after_last_load_equals_report(spark, tables):
     late = jobs.returns_as_of_delivery(spark, tables, dt.datetime(2100, 1, 1))
     full = jobs.portfolio_returns(spark, tables)
