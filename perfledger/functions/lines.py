@@ -9,7 +9,7 @@ parsing runs inside whole-stage code generation on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,12 +79,14 @@ def separated_amount(toks: Column, position: int) -> Column:
     return F.when(F.size(toks) > position, digits.try_cast("double"))
 
 
-def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str], *, separated: bool = False) -> DataFrame:
+def parse_lines(
+    rows: DataFrame, layout: LineLayout, keep: Sequence[str], extra: Mapping[str, Callable[[Column], Column]] | None = None
+) -> DataFrame:
     """``keep`` columns plus reason, valid and the typed fields of the ``line`` column.
 
     Columns added: reason, valid, customer_id, account, <date column>, amount;
-    the typed fields are NULL unless the line is valid.  With ``separated`` there
-    is also ``whole_amount``, which reads on after thousands separators.
+    the typed fields are NULL unless the line is valid.  ``extra`` names more
+    columns, each made from the line's tokens and NULL on invalid lines too.
 
     The work is staged in successive projections (tokens, then token texts,
     then parsed values, then the validity decision).  Catalyst does not merge a
@@ -92,26 +94,25 @@ def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str], *, sep
     so each line is split, matched and parsed once rather than once per
     output column.
     """
-    keep = list(keep)
+    keep, extra = list(keep), extra or {}
     line = F.col("line")
     staged = rows.select(*keep, line, tokens(line).alias("_tokens"))
     toks = F.col("_tokens")
-    whole = [separated_amount(toks, layout.amount_token).alias("_whole")] if separated else []
     staged = staged.select(
         *keep,
         "line",
-        *whole,
+        *[made(toks).alias(f"_{name}_") for name, made in extra.items()],
         F.size(toks).alias("_n"),
         token(toks, layout.customer_token).alias("_customer"),
         token(toks, layout.account_token).alias("_account"),
         token(toks, layout.date_token).alias("_date_text"),
         token(toks, layout.amount_token).alias("_amount_text"),
     )
-    whole = [F.col("_whole")] if separated else []
+    more = [f"_{name}_" for name in extra]
     staged = staged.select(
         *keep,
         "line",
-        *whole,
+        *more,
         "_n",
         "_customer",
         "_account",
@@ -124,7 +125,7 @@ def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str], *, sep
         .when(F.col("_date").isNull(), F.lit(BAD_DATE))
         .when(F.col("_amount").isNull(), F.lit(BAD_AMOUNT))
     )
-    staged = staged.select(*keep, "line", *whole, "_customer", "_account", "_date", "_amount", reason.alias("reason"))
+    staged = staged.select(*keep, "line", *more, "_customer", "_account", "_date", "_amount", reason.alias("reason"))
     valid = F.col("reason").isNull()
     return staged.select(
         *keep,
@@ -135,5 +136,5 @@ def parse_lines(rows: DataFrame, layout: LineLayout, keep: Sequence[str], *, sep
         F.when(valid, F.col("_account")).alias("account"),
         F.when(valid, F.col("_date")).alias(layout.date_column),
         F.when(valid, F.col("_amount")).alias("amount"),
-        *[F.when(valid, F.coalesce(w, "_amount")).alias("whole_amount") for w in whole],
+        *[F.when(valid, F.col(f"_{name}_")).alias(name) for name in extra],
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
-from perfledger.operators import analytics, history, quality, returns, summaries
+from perfledger.operators import analytics, history, quality, returns, statements, summaries
 from perfledger.operators.ordering import with_position
 from perfledger.operators.summaries import CUSTOMER
 from perfledger.plans import incremental, publish, repair, store
@@ -232,6 +232,25 @@ def flows_outside_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def account_period_coverage(
+    spark: SparkSession, tables_dir: str, first_month: dt.date | None = None, last_month: dt.date | None = None
+) -> DataFrame:
+    """Accounts without a balance line in a month they were open (default 2023-01 to 2025-12)."""
+    return quality.account_period_coverage(
+        feeds.load_table(spark, tables_dir, "accounts"),
+        feeds.valid_balances(_balance_feed(spark, tables_dir), extra=("account",)),
+        first_month or dt.date(2023, 1, 1),
+        last_month or dt.date(2025, 12, 1),
+    )
+
+
+def currency_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines whose currency differs from that of their account."""
+    return quality.currency_mismatch_lines(
+        _balance_feed(spark, tables_dir), _flow_feed(spark, tables_dir), feeds.load_table(spark, tables_dir, "accounts")
+    )
+
+
 # --- timelines ---------------------------------------------------------------
 
 
@@ -250,6 +269,26 @@ def time_weighted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.time_weighted_returns(interval_flows(spark, tables_dir))
 
 
+def segment_time_weighted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled time-weighted return per segment and month, and linked over the months."""
+    return history.segment_time_weighted_returns(interval_flows(spark, tables_dir), _investors(spark, tables_dir))
+
+
+def monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every customer's monthly statements to one folder per month and returns them."""
+    return statements.write_statements(spark, _statements(spark, tables_dir), fresh_path(spark, "statements"))
+
+
+def return_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility, worst month and deepest fall of each customer's monthly returns."""
+    return statements.return_risk(_statements(spark, tables_dir))
+
+
+def _statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flows = feeds.valid_flows(_flow_feed(spark, tables_dir))
+    return statements.monthly_statements(daily_balances(spark, tables_dir), flows)
+
+
 def as_of_balances(spark: SparkSession, tables_dir: str, as_of_date=None) -> DataFrame:
     """Each customer's balance as of a date (default 2024-12-31)."""
     return history.as_of_balances(daily_balances(spark, tables_dir), as_of_date or dt.date(2024, 12, 31))

@@ -13,8 +13,9 @@ that ignores NULLs: one sort per customer instead of an inequality join.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from perfledger.functions.ieee import null_divide
@@ -42,23 +43,11 @@ def _timeline(daily_balances: DataFrame, daily_flows: DataFrame) -> DataFrame:
     """Balances and flows of each customer on one date line.
 
     Columns: customer_id, day, kind (0 flow, 1 balance; flows sort first on a
-    shared day), balance, cash_flow.
+    shared day), balance, and the measures of the flows.
     """
-    b = daily_balances.select(
-        "customer_id",
-        F.col("balance_date").alias("day"),
-        F.lit(1).alias("kind"),
-        "balance",
-        F.lit(None).cast("double").alias("cash_flow"),
-    )
-    f = daily_flows.select(
-        "customer_id",
-        F.col("flow_date").alias("day"),
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("double").alias("balance"),
-        "cash_flow",
-    )
-    return b.unionByName(f)
+    b = daily_balances.select("customer_id", F.col("balance_date").alias("day"), F.lit(1).alias("kind"), "balance")
+    f = daily_flows.withColumnRenamed("flow_date", "day").withColumn("kind", F.lit(0))
+    return b.unionByName(f, allowMissingColumns=True)
 
 
 def _since_balance(line: DataFrame) -> DataFrame:
@@ -72,34 +61,54 @@ def _since_balance(line: DataFrame) -> DataFrame:
     return line.withColumn("opening", F.last(balance, ignorenulls=True).over(before))
 
 
-def interval_flows(daily_balances: DataFrame, daily_flows: DataFrame) -> DataFrame:
-    """Flows and gain of each interval (a, b] between consecutive balance dates.
+def closed_intervals(balances: DataFrame, flow_days: DataFrame) -> DataFrame:
+    """Each interval (a, b] between consecutive balance dates with the ``flows`` of its days.
 
+    ``flow_days`` has one row per customer and ``flow_date`` with any measures.
     All rows after one balance up to the next share the former as their opening,
     so one aggregate on it closes every interval.  It needs no further shuffle,
-    and gathers at most one flow for each day of the interval.
+    and gathers at most one row for each day of the interval.
     """
-    rows = _since_balance(_timeline(daily_balances, daily_flows)).filter(F.col("opening").isNotNull())
+    measures = [c for c in flow_days.columns if c not in ("customer_id", "flow_date")]
+    rows = _since_balance(_timeline(balances, flow_days)).filter(F.col("opening").isNotNull())
     is_balance = F.col("kind") == 1
     closed = rows.groupBy("customer_id", "opening").agg(
         F.max(F.when(is_balance, F.col("day"))).alias("end_date"),
         F.max(F.when(is_balance, F.col("balance"))).alias("end_balance"),
-        F.collect_list(F.when(~is_balance, F.struct("day", "cash_flow"))).alias("flows"),
+        F.collect_list(F.when(~is_balance, F.struct("day", *measures))).alias("flows"),
     )
-    start, end = F.col("opening.d"), F.col("end_date")
+    return closed.filter(F.col("end_date").isNotNull()).select(
+        "customer_id",
+        F.col("opening.d").alias("start_date"),
+        "end_date",
+        F.col("opening.b").alias("start_balance"),
+        "end_balance",
+        "flows",
+    )
+
+
+def flow_sum(amount: Callable[[Column], Column]) -> Column:
+    """Sum of a value of each flow of a closed interval."""
+    return F.aggregate("flows", F.lit(0.0), lambda total, flow: total + amount(flow))
 
-    def total(term) -> Column:
-        return F.aggregate("flows", F.lit(0.0), lambda acc, flow: acc + term(flow))
 
-    measured = closed.filter(end.isNotNull()).select(
+def weighted_flow_sum(amount: Callable[[Column], Column]) -> Column:
+    """The same sum with each flow weighted by the share of the interval that is left after it."""
+    days = F.datediff("end_date", "start_date")
+    return flow_sum(lambda flow: F.datediff(F.col("end_date"), flow["day"]) / days * amount(flow))
+
+
+def interval_flows(daily_balances: DataFrame, daily_flows: DataFrame) -> DataFrame:
+    """Flows and gain of each interval (a, b] between consecutive balance dates."""
+    measured = closed_intervals(daily_balances, daily_flows).select(
         "customer_id",
-        start.alias("start_date"),
+        "start_date",
         "end_date",
-        F.col("opening.b").alias("start_balance"),
+        "start_balance",
         "end_balance",
         F.size("flows").cast("long").alias("flow_lines"),
-        total(lambda flow: flow["cash_flow"]).alias("net_flow"),
-        total(lambda flow: F.datediff(end, flow["day"]) / F.datediff(end, start) * flow["cash_flow"]).alias("weighted_flow"),
+        flow_sum(lambda flow: flow["cash_flow"]).alias("net_flow"),
+        weighted_flow_sum(lambda flow: flow["cash_flow"]).alias("weighted_flow"),
     )
     gain = F.col("end_balance") - F.col("start_balance") - F.col("net_flow")
     return measured.select(*measured.columns[:-1], gain.alias("gain"), "weighted_flow")
@@ -125,6 +134,41 @@ def time_weighted_returns(intervals: DataFrame) -> DataFrame:
     )
 
 
+def segment_time_weighted_returns(intervals: DataFrame, investors: DataFrame) -> DataFrame:
+    """Pooled time-weighted return of each client segment per month, and linked over the months so far.
+
+    An interval belongs to the month of its end.  A customer's intervals of a
+    month are chained first, weighted by the capital of the first one; with an
+    interval without capital the customer is left out of that month.  The chain of
+    a segment ends at its first month without a return.  Customers without a
+    segment form one group.
+    """
+    capital = F.col("start_balance") + F.col("weighted_flow")
+    monthly = intervals.groupBy("customer_id", F.trunc("end_date", "month").alias("month")).agg(
+        F.product(F.when(capital != 0, 1 + F.col("gain") / capital)).alias("growth"),
+        F.min_by(capital, "end_date").alias("capital"),
+        F.min(capital != 0).alias("measured"),
+    )
+    weighted = F.col("capital") * (F.col("growth") - 1)
+    pooled = (
+        monthly.filter("measured")
+        .join(investors.select("customer_id", "segment"), "customer_id", "left")
+        .groupBy("segment", "month")
+        .agg(F.count("*").alias("customers"), F.sum("capital").alias("capital"), F.sum(weighted).alias("weighted"))
+        .withColumn("segment_return", null_divide(F.col("weighted"), F.col("capital")))
+    )
+    return pooled.select(
+        "segment", "month", "customers", "capital", "segment_return",
+        linked(F.col("segment_return"), Window.partitionBy("segment").orderBy("month")).alias("linked_return"),
+    )
+
+
+def linked(rate: Column, so_far: WindowSpec) -> Column:
+    """Returns chained over the rows so far; NULL from the first NULL on."""
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    return F.when(F.count_if(rate.isNull()).over(so_far) == 0, F.product(1 + rate).over(so_far) - 1)
+
+
 def as_of_balances(daily_balances: DataFrame, as_of_date: dt.date) -> DataFrame:
     """Each customer's balance on its latest balance date on or before ``as_of_date``."""
     day = F.lit(as_of_date)

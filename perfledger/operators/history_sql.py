@@ -10,22 +10,41 @@ SELECT customer_id, balance_date, balance,
 FROM daily_balances WINDOW w AS (PARTITION BY customer_id ORDER BY balance_date)
 """
 
-INTERVAL_FLOWS_SQL = SUMMARIES_CTE + r""",
+INTERVALS_CTE = SUMMARIES_CTE + r""",
 intervals AS (
   SELECT customer_id, lag(balance_date) OVER w AS start_date, balance_date AS end_date,
          lag(balance) OVER w AS start_balance, balance AS end_balance
   FROM daily_balances WINDOW w AS (PARTITION BY customer_id ORDER BY balance_date)
   QUALIFY start_date IS NOT NULL
+),
+interval_flows AS (
+  SELECT i.customer_id, i.start_date, i.end_date, i.start_balance, i.end_balance,
+         count(f.flow_date) AS flow_lines, coalesce(sum(f.cash_flow), 0.0) AS net_flow,
+         i.end_balance - i.start_balance - coalesce(sum(f.cash_flow), 0.0) AS gain,
+         coalesce(sum(CAST(i.end_date - f.flow_date AS DOUBLE) / (i.end_date - i.start_date) * f.cash_flow), 0.0)
+           AS weighted_flow
+  FROM intervals i
+  LEFT JOIN daily_flows f
+    ON f.customer_id = i.customer_id AND f.flow_date > i.start_date AND f.flow_date <= i.end_date
+  GROUP BY i.customer_id, i.start_date, i.end_date, i.start_balance, i.end_balance
 )
-SELECT i.customer_id, i.start_date, i.end_date, i.start_balance, i.end_balance,
-       count(f.flow_date) AS flow_lines, coalesce(sum(f.cash_flow), 0.0) AS net_flow,
-       i.end_balance - i.start_balance - coalesce(sum(f.cash_flow), 0.0) AS gain,
-       coalesce(sum(CAST(i.end_date - f.flow_date AS DOUBLE) / (i.end_date - i.start_date) * f.cash_flow), 0.0)
-         AS weighted_flow
-FROM intervals i
-LEFT JOIN daily_flows f
-  ON f.customer_id = i.customer_id AND f.flow_date > i.start_date AND f.flow_date <= i.end_date
-GROUP BY i.customer_id, i.start_date, i.end_date, i.start_balance, i.end_balance
+"""
+
+INTERVAL_FLOWS_SQL = INTERVALS_CTE + "SELECT * FROM interval_flows"
+
+SEGMENT_TIME_WEIGHTED_RETURNS_SQL = INTERVALS_CTE + r""",
+chained AS (
+  SELECT customer_id, date_trunc('month', end_date)::DATE AS month,
+         product(1 + gain / nullif(start_balance + weighted_flow, 0)) - 1 AS r,
+         arg_min(start_balance + weighted_flow, end_date) AS c
+  FROM interval_flows GROUP BY ALL HAVING bool_and(start_balance + weighted_flow <> 0)
+),
+pooled AS (
+  SELECT i.segment, x.month, count(*) AS customers, sum(x.c) AS capital, sum(x.c * x.r) / nullif(sum(x.c), 0) AS segment_return
+  FROM chained x LEFT JOIN investors i USING (customer_id) GROUP BY ALL
+)
+SELECT *, CASE WHEN count(*) OVER w = count(segment_return) OVER w THEN product(1 + segment_return) OVER w - 1 END AS linked_return
+FROM pooled WINDOW w AS (PARTITION BY segment ORDER BY month)
 """
 
 AS_OF_BALANCES_SQL = SUMMARIES_CTE + r"""

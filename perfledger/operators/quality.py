@@ -8,11 +8,16 @@ customer (or customer and day) is left.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout
-from perfledger.sources.feeds import check_lines
+from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout, parse_lines, token
+from perfledger.sources.feeds import check_lines, parsed_once
+
+CURRENCY_TOKEN = 5  # in both layouts
+SPREAD = 32
 
 
 def _file_rows(feed: DataFrame, layout: LineLayout) -> DataFrame:
@@ -193,3 +198,57 @@ def flows_outside_period(flows: DataFrame, periods: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(after, F.col("amount"))), F.lit(0.0)).alias("after_amount"),
     )
     return agg
+
+
+def account_period_coverage(
+    accounts: DataFrame, balances: DataFrame, first_month: dt.date, last_month: dt.date
+) -> DataFrame:
+    """Accounts without a balance line in a month on whose last day they were open.
+
+    ``balances`` carries account and balance_date.  Lines are reduced to one row
+    per account and month before they meet the accounts.
+    """
+    months = F.explode(F.sequence(F.lit(first_month), F.lit(last_month), F.make_interval(months=F.lit(1))))
+    end = F.last_day("month")
+    open_months = accounts.withColumn("month", months).filter(
+        (F.col("opened_on") <= end) & (F.col("closed_on").isNull() | (F.col("closed_on") >= end))
+    )
+    month = F.trunc("balance_date", "month")
+    covered = (
+        balances.filter(month.between(F.lit(first_month), F.lit(last_month)))
+        .select(F.col("account").alias("account_no"), month.alias("month"))
+        .distinct()
+    )
+    missing = open_months.join(covered, ["account_no", "month"], "left_anti")
+    return missing.select("account_no", "month", "customer_id", "source_system")
+
+
+def currency_mismatch_lines(balance_feed: DataFrame, flow_feed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Valid lines in another currency than their account has in the account master.
+
+    The pairs of account and currency that occur are counted once for all their
+    lines and compared with the master first.  Only the pairs that differ then
+    meet the lines, in SPREAD parts, so a busy account is not one task's work.
+    """
+
+    def lines(feed: DataFrame, layout: LineLayout) -> DataFrame:
+        currency = {"line_currency": lambda toks: token(toks, CURRENCY_TOKEN)}
+        parsed = parse_lines(feed, layout, ("file_id", "line_no"), currency).select(
+            F.lit(layout.kind).alias("feed"), "file_id", "line_no", "valid", "customer_id", F.col("account").alias("account_no"),
+            F.col(layout.date_column).alias("line_date"), "line_currency", "amount",
+        )
+        return parsed_once(parsed, parsed.columns).filter("valid").drop("valid")
+
+    both = lines(balance_feed, BALANCE_LAYOUT).unionByName(lines(flow_feed, FLOW_LAYOUT))
+    currencies = accounts.select("account_no", F.col("currency").alias("account_currency"))
+    differing = (
+        both.select("account_no", "line_currency")
+        .distinct()
+        .join(currencies, "account_no")
+        .filter(F.col("line_currency") != F.col("account_currency"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    )
+    part = F.pmod(F.xxhash64("file_id", "line_no", "amount"), F.lit(SPREAD)).cast("int")
+    return both.withColumn("part", part).join(differing, ["account_no", "line_currency", "part"]).select(
+        "feed", "file_id", "line_no", "customer_id", "account_no", "line_date", "line_currency", "account_currency", "amount"
+    )

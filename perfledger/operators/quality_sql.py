@@ -105,3 +105,23 @@ FROM valid_flows JOIN periods USING (customer_id)
 WHERE flow_date < beginning_date OR flow_date > ending_date
 GROUP BY customer_id
 """
+
+ACCOUNT_PERIOD_COVERAGE_SQL = VALID_LINES_CTE + r"""
+SELECT a.account_no, m.month::DATE AS month, a.customer_id, a.source_system
+FROM accounts a, (SELECT unnest(generate_series(DATE '2023-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS month) m
+WHERE a.opened_on <= last_day(m.month) AND (a.closed_on IS NULL OR a.closed_on >= last_day(m.month))
+  AND NOT EXISTS (SELECT 1 FROM valid_balances b
+                  WHERE b.account = a.account_no AND date_trunc('month', b.balance_date) = m.month)
+"""
+
+CURRENCY_MISMATCH_LINES_SQL = VALID_LINES_CTE + r""",
+lines AS (
+  SELECT 'balance' AS feed, *, list_filter(string_split(line, ','), lambda x: x <> '') AS t FROM balance_checked
+  UNION ALL
+  SELECT 'flow' AS feed, *, list_filter(string_split(line, ','), lambda x: x <> '') AS t FROM flow_checked
+)
+SELECT l.feed, l.file_id, l.line_no, l.customer_id, l.account AS account_no, CAST(l.date_text AS DATE) AS line_date,
+       l.t[5] AS line_currency, a.currency AS account_currency, CAST(trim(l.amount_text) AS DOUBLE) AS amount
+FROM lines l JOIN accounts a ON a.account_no = l.account
+WHERE l.reason IS NULL AND l.t[5] <> a.currency
+"""

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout, parse_lines
+from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout, parse_lines, separated_amount
 from perfledger.operators import returns, summaries
 from perfledger.operators.quality import normalized_customer_id
 from perfledger.sources.feeds import parsed_once
@@ -50,7 +50,8 @@ def repaired_lines(feed: DataFrame, feed_files: DataFrame, layout: LineLayout) -
 
     Rows without a file or line number are never taken for one another.
     """
-    parsed = parse_lines(feed, layout, ("file_id", "line_no", "loaded_at"), separated=True)
+    whole = {"whole_amount": lambda toks: separated_amount(toks, layout.amount_token)}
+    parsed = parse_lines(feed, layout, ("file_id", "line_no", "loaded_at"), whole)
     rows = parsed_once(
         parsed.select(
             "file_id",
@@ -62,7 +63,7 @@ def repaired_lines(feed: DataFrame, feed_files: DataFrame, layout: LineLayout) -
             F.col("customer_id").alias("sent_customer_id"),
             F.col(layout.date_column).alias("day"),
             F.col("amount").alias("sent_amount"),
-            F.col("whole_amount").alias("amount"),
+            F.coalesce("whole_amount", "amount").alias("amount"),
         ),
         ("file_id", "line_no", "loaded_at", "valid", "reason", "line", "sent_customer_id", "day", "sent_amount", "amount"),
     )
