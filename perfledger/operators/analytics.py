@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perfledger.functions.ieee import null_divide
+from perfledger.session import reliable_checkpoint
 
 RETURN_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 ROBUST_Z = 0.6745  # scales a median absolute deviation to a normal standard deviation
@@ -39,46 +40,30 @@ def group_medians(df: DataFrame, groups: Sequence[str], value: str, name: str =
     """Exact median of ``value`` per group without gathering a group into one task.
 
     An approximate quantile sketch per group (bounded size) brackets the two
-    middle ranks; only the values inside that narrow bracket are ranked
-    exactly, next to a count of the values below it.  Even counts average the
-    two middle values.  NULL values are ignored; NULL group keys form a group.
+    middle ranks.  All values below the bracket are counted as one row, and those
+    inside it once for each distinct value, so ties cost nothing; a running count
+    then finds the middle ranks.  Even counts average the two middle values.  NULL
+    values are ignored; NULL group keys form a group.
     """
     margin = 3.0 / MEDIAN_ACCURACY
     values = df.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    bounds = values.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], MEDIAN_ACCURACY).alias("_q"),
-    ).select(*groups, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    b = bounds.alias("b")
-    v = values.alias("v")
-    joined = v.join(b, _null_safe_on(v, b, groups)).select(
-        *[F.col(f"b.{g}").alias(g) for g in groups], "_v", "_n", "_lo", "_hi"
-    )
-    below = joined.groupBy(*groups).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    band = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    ranked = band.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*groups).orderBy("_v"))
-    )
-    bl = below.alias("bl")
-    rk = ranked.alias("rk")
-    ranked = rk.join(bl, _null_safe_on(rk, bl, groups)).select(
-        *[F.col(f"rk.{g}").alias(g) for g in groups], "_v", "_n", "_r", "_below"
-    )
-    rank = F.col("_below") + F.col("_r")
-    low_mid = F.floor((F.col("_n") + 1) / 2)
-    high_mid = F.ceil((F.col("_n") + 1) / 2)
-    picked = ranked.groupBy(*groups).agg(
-        F.first("_n").alias("_n"),
-        F.sum(F.when(rank == low_mid, F.col("_v"))).alias("_a"),
-        F.sum(F.when(rank == high_mid, F.col("_v"))).alias("_b"),
-    )
-    missing = F.col("_a").isNull() | F.col("_b").isNull()
-    return picked.select(
-        *groups,
-        F.when(~missing, (F.col("_a") + F.col("_b")) / 2)
-        .otherwise(F.raise_error(F.lit("median bracket missed the middle ranks")))
-        .alias(name),
+    ends = F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], MEDIAN_ACCURACY)
+    bounds = values.groupBy(*groups).agg(F.count("*").alias("_n"), ends.alias("_q"))
+    v, b = values.alias("v"), bounds.alias("b")
+    near = v.join(b, _null_safe_on(v, b, groups)).filter(F.col("_v") <= F.col("_q")[1])
+    counted = near.groupBy(
+        *[F.col(f"v.{g}").alias(g) for g in groups], "_n", F.when(F.col("_v") >= F.col("_q")[0], F.col("_v")).alias("_v")
+    ).agg(F.count("*").alias("_times"))
+    upto = F.sum("_times").over(Window.partitionBy(*groups).orderBy(F.asc_nulls_first("_v")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_times") < rank), F.col("_v")))
+
+    middle = counted.withColumn("_upto", upto).groupBy(*groups).agg(
+        at(F.floor((F.col("_n") + 1) / 2)).alias("_a"), at(F.ceil((F.col("_n") + 1) / 2)).alias("_b")
     )
+    missed = F.raise_error(F.lit("median bracket missed the middle ranks"))
+    return middle.select(*groups, F.coalesce((F.col("_a") + F.col("_b")) / 2, missed).alias(name))
 
 
 def with_segment(report: DataFrame, investors: DataFrame, columns: Sequence[str] = ("segment",)) -> DataFrame:
@@ -112,12 +97,16 @@ def top_returns(standard: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def return_distribution(standard: DataFrame, width: float = 0.05) -> DataFrame:
-    """Histogram of standard returns in buckets of ``width``; tails below -1 and above 1 pooled."""
-    r = F.col("portfolio_return")
-    k = F.floor(r / F.lit(width))
-    low = F.when(r < -1, F.lit(None).cast("double")).when(r > 1, F.lit(1.0)).otherwise(k * F.lit(width))
-    high = F.when(r < -1, F.lit(-1.0)).when(r > 1, F.lit(None).cast("double")).otherwise(k * F.lit(width) + width)
+def return_distribution(standard: DataFrame, steps: int = 20) -> DataFrame:
+    """Histogram of standard returns in buckets of 1 / ``steps``; those below -1, and those of 1 or more, are pooled.
+
+    Every bucket includes its low edge and excludes its high one.
+    """
+    r, none = F.col("portfolio_return"), F.lit(None).cast("double")
+    width = F.lit(1 / steps)
+    k = F.greatest(F.least(F.floor(r / width), F.lit(steps - 1)), F.lit(-steps))  # rounding must not open a bucket beyond
+    low = F.when(r < -1, none).when(r >= 1, 1.0).otherwise(k * width)
+    high = F.when(r < -1, -1.0).when(r >= 1, none).otherwise(k * width + width)
     return (
         standard.filter(r.isNotNull())
         .groupBy(low.alias("bucket_low"), high.alias("bucket_high"))
@@ -145,28 +134,27 @@ def nonfinite_returns(compat: DataFrame) -> DataFrame:
 
 
 def return_outliers(standard: DataFrame, investors: DataFrame) -> DataFrame:
-    """Customers whose standard return is far from their segment's median (robust z-score > 3.5)."""
-    returns = with_segment(standard, investors).filter(F.col("portfolio_return").isNotNull()).select(
-        "customer_id", "segment", "portfolio_return"
-    )
-    med = group_medians(returns, ["segment"], "portfolio_return", "segment_median")
-    r, m = returns.alias("r"), med.alias("m")
-    with_med = r.join(m, r["segment"].eqNullSafe(m["segment"])).select(
-        "r.customer_id", "r.segment", "r.portfolio_return", "m.segment_median"
-    )
-    deviation = with_med.withColumn("_dev", F.abs(F.col("portfolio_return") - F.col("segment_median")))
-    mad = group_medians(deviation, ["segment"], "_dev", "_mad")
-    d, a = deviation.alias("d"), mad.alias("a")
-    scored = d.join(a, d["segment"].eqNullSafe(a["segment"])).filter(F.col("a._mad") != 0).select(
-        "d.customer_id",
-        "d.segment",
-        "d.portfolio_return",
-        "d.segment_median",
-        (F.lit(ROBUST_Z) * (F.col("d.portfolio_return") - F.col("d.segment_median")) / F.col("a._mad")).alias(
-            "score"
-        ),
+    """Customers whose standard return is far from their segment's median (robust z-score > 3.5).
+
+    The returns are checkpointed, as both medians and the scores read them.
+    """
+    returns = reliable_checkpoint(
+        with_segment(standard.filter(F.col("portfolio_return").isNotNull()), investors).select(
+            "customer_id", "segment", "portfolio_return"
+        )
     )
-    return scored.filter(F.abs("score") > OUTLIER_SCORE)
+
+    def beside(rows: DataFrame, medians: DataFrame) -> DataFrame:
+        r, m = rows.alias("r"), medians.alias("m")
+        return r.join(m, _null_safe_on(r, m, ["segment"])).drop(m["segment"])
+
+    deviation = F.col("portfolio_return") - F.col("segment_median")
+    measured = beside(returns, group_medians(returns, ["segment"], "portfolio_return", "segment_median"))
+    spread = group_medians(measured.withColumn("_dev", F.abs(deviation)), ["segment"], "_dev", "_mad")
+    scored = beside(measured, spread).filter(F.col("_mad") != 0)
+    return scored.select(
+        "customer_id", "segment", "portfolio_return", "segment_median", (ROBUST_Z * deviation / F.col("_mad")).alias("score")
+    ).filter(F.abs("score") > OUTLIER_SCORE)
 
 
 def annualized_returns(standard: DataFrame) -> DataFrame:
@@ -183,59 +171,72 @@ def annualized_returns(standard: DataFrame) -> DataFrame:
 
 # --- internal rate of return -------------------------------------------------------
 
-def _irr_udf(grid_points: int = 801, max_rate: float = 1e6):
-    """A vectorised rate solver, built as a closure so Spark ships it by value to the Python workers.
+def _irr_udf(max_rate: float = 1e6):
+    """A rate solver for batches of customers, built as a closure so Spark ships it by value to the Python workers.
 
-    For each customer it solves b0*x^(days/365) + sum a*x^(remaining/365) = b1
-    for x = 1 + r in (0, 1 + max_rate), searching u = ln x.  By Descartes'
-    rule of signs for sums of powers, coefficient signs (ordered by exponent)
-    that change at most once allow at most one root, so the two ends of the
-    range decide it; otherwise a grid over u counts sign changes and a single
-    change is refined on successively finer sub-grids.
+    For each customer it finds the u = ln(1 + r) at which
+    b0 * e^(u * days / 365) + sum a * e^(u * remaining / 365) - b1 is zero.
+
+    Positive and negative terms both rise with u, so their values at the two ends
+    of an interval bound the sum inside it, and likewise its slope.  An interval
+    without a root is dropped, one with a slope of one sign holds a root exactly if
+    the signs at its ends differ, and any other is halved.  The search begins
+    where the terms of the least power outweigh all others, so no root lies
+    before it, however near -1 its rate is.  (So near to -1 the rate itself is only
+    known to the next representable number.)
     """
 
-    lo_u, hi_u = math.log(1e-12), math.log1p(max_rate)
-    grid = np.linspace(lo_u, hi_u, grid_points)
+    top = math.log1p(max_rate)
 
     def solve(b0: float, b1: float, days: float, remaining: np.ndarray, amounts: np.ndarray) -> float | None:
-        powers = np.concatenate(([days / 365.0], remaining / 365.0, [0.0]))
-        coef = np.concatenate(([b0], amounts, [-b1]))
-        order = np.argsort(-powers, kind="stable")
-        powers, coef = powers[order], coef[order]
-
-        def value(u):
-            with np.errstate(over="ignore", invalid="ignore"):
-                return np.exp(np.multiply.outer(u, powers)) @ coef
-
-        signs = np.sign(coef[coef != 0])
-        changes = int(np.count_nonzero(np.diff(signs)))
-        if changes == 0:
+        powers = np.concatenate(([days], remaining, [0.0])) / 365.0
+        powers, which = np.unique(powers, return_inverse=True)
+        coef = np.bincount(which, np.concatenate(([b0], amounts, [-b1])))
+        powers, coef = powers[coef != 0], coef[coef != 0]
+        signs = np.count_nonzero(np.diff(np.sign(coef)))
+        if not signs:
             return None
-        if changes == 1:
-            a, b = lo_u, hi_u
-            fa, fb = value(np.array([a, b]))
-            if np.isnan(fa) or np.isnan(fb) or (fa >= 0) == (fb >= 0):
-                return None
-        else:
-            vals = value(grid)
-            if np.any(np.isnan(vals)):
-                return None
-            crossings = np.nonzero(np.diff(np.where(vals >= 0, 1, -1)) != 0)[0]
-            if len(crossings) != 1:
-                return None
-            a, b = grid[crossings[0]], grid[crossings[0] + 1]
-        for _ in range(12):
-            points = np.linspace(a, b, 33)
-            vals = value(points)
-            if np.any(np.isnan(vals)):
-                return None
-            flips = np.nonzero(np.diff(np.where(vals >= 0, 1, -1)) != 0)[0]
-            if len(flips) == 0:
-                break
-            a, b = points[flips[0]], points[flips[0] + 1]
-            if b - a <= 1e-15 * max(1.0, abs(a)):
+        powers = powers - powers[0]
+        size = np.abs(coef)
+        bottom = min(0.0, (math.log(size[0] / size[1:].sum()) - 1) / powers[1])
+        above, below = np.where(coef > 0, coef, 0.0), np.where(coef < 0, -coef, 0.0)
+        weights = np.stack((above, below, above * powers, below * powers))
+
+        def parts(u: float) -> list[float]:
+            """The positive and the negative terms, and their slopes."""
+            return (weights @ np.exp(u * powers)).tolist()
+
+        found, open_ = [], [(bottom, parts(bottom), top, parts(top))]
+        while open_ and len(found) < 2:
+            a, at_a, b, at_b = open_.pop()
+            if at_a[0] > at_b[1] or at_b[0] < at_a[1]:
+                continue
+            if signs == 1 or at_a[2] > at_b[3] or at_b[2] < at_a[3]:  # one change of sign allows one root at most
+                if at_b[0] == at_b[1] or (at_a[0] - at_a[1]) * (at_b[0] - at_b[1]) < 0:
+                    found.append((a, b, at_b[0] >= at_b[1]))
+                continue
+            middle = (a + b) / 2
+            if not a < middle < b or b - a < 1e-13 * max(1.0, abs(a)):
+                return None  # the sum touches zero without crossing it
+            at_middle = parts(middle)
+            open_ += [(a, at_a, middle, at_middle), (middle, at_middle, b, at_b)]
+        if len(found) != 1:
+            return None
+        a, b, rising = found[0]
+        u = (a + b) / 2
+        for _ in range(200):
+            positive, negative, up, down = parts(u)
+            value = positive - negative
+            if (value >= 0) == rising:
+                b = u
+            else:
+                a = u
+            following = u - value / (up - down) if up != down else a
+            following = following if a < following < b else (a + b) / 2
+            if abs(following - u) <= 1e-16 * max(1.0, abs(u)):
                 break
-        return float(math.expm1(0.5 * (a + b)))
+            u = following
+        return max(math.expm1(u), math.nextafter(-1.0, 0.0))
 
     @F.pandas_udf("double")
     def rates(b0: pd.Series, b1: pd.Series, days: pd.Series, remaining: pd.Series, amounts: pd.Series) -> pd.Series:
@@ -348,50 +349,40 @@ def segment_flow_trends(flows: DataFrame, investors: DataFrame) -> DataFrame:
 def net_flow_forecast(flows: DataFrame, investors: DataFrame, alpha: float = 0.3, window: int = 12) -> DataFrame:
     """Next month's net flow per customer from its monthly history.
 
-    ``forecast_net_flow`` is the median of the customer's last ``window``
-    monthly nets up to the last month in the data, months without flows
-    counting as zero; the median keeps one large deposit or withdrawal from
-    dominating the forecast.  ``smoothed_net_flow`` is the exponentially
-    weighted mean (``alpha``) over the customer's whole history, in closed
-    form.  Both are plain aggregates per customer; the median looks at no
-    more than ``window`` values per customer.
+    A history runs from the customer's first month with a flow to the last month
+    in the data; months without flows in between count as zero.
+    ``forecast_net_flow`` is the median of its last ``window`` months, which keeps
+    one large deposit or withdrawal from dominating.  A shorter history is topped
+    up with zeros: the less is known of a customer, the nearer the forecast is to
+    no flow at all, which has the smaller error on months kept out.
+    ``smoothed_net_flow`` is the exponentially weighted mean (``alpha``) over the
+    whole history, in closed form.  Both are plain aggregates per customer; the
+    median looks at no more than ``window`` values per customer.
     """
     monthly = flows.groupBy("customer_id", F.trunc("flow_date", "month").alias("month")).agg(
         F.sum("amount").alias("net_flow")
     )
-    last_month = monthly.agg(F.max("month")).first()[0]
-    if last_month is None:
-        return monthly.select(
-            "customer_id",
-            F.lit(None).cast("string").alias("segment"),
-            F.lit(None).cast("date").alias("forecast_month"),
-            F.lit(0).cast("long").alias("history_months"),
-            F.lit(None).cast("double").alias("last_net_flow"),
-            F.lit(None).cast("double").alias("smoothed_net_flow"),
-            F.lit(None).cast("double").alias("forecast_net_flow"),
-        )
-    age = F.months_between(F.lit(last_month), F.col("month")).cast("int")
+    last_month = flows.agg(F.trunc(F.max("flow_date"), "month")).scalar()
     decay = 1.0 - alpha
-    recent = F.when(age < window, F.col("net_flow"))
-    per_customer = monthly.groupBy("customer_id").agg(
+    aged = monthly.withColumn("last_month", last_month).withColumn(
+        "age", F.months_between("last_month", "month").cast("int")
+    )
+    age = F.col("age")
+    per_customer = aged.groupBy("customer_id").agg(
+        F.max("last_month").alias("last_month"),
         F.sum(F.pow(F.lit(decay), age) * F.col("net_flow")).alias("_num"),
-        F.max(age).alias("_span"),
+        (F.max(age) + 1).alias("months"),
         F.sum(F.when(age == 0, F.col("net_flow"))).alias("last_net_flow"),
-        F.collect_list(recent).alias("_recent"),
-    )
-    padded = F.sort_array(
-        F.concat(
-            F.col("_recent"),
-            F.array_repeat(F.lit(0.0), F.lit(window) - F.size("_recent")),
-        )
+        F.collect_list(F.when(age < window, F.col("net_flow"))).alias("_recent"),
     )
-    middle = (F.get(padded, (window - 1) // 2) + F.get(padded, window // 2)) / 2
-    weights = (1 - F.pow(F.lit(decay), F.col("_span") + 1)) / F.lit(alpha)
+    recent = F.sort_array(F.concat("_recent", F.array_repeat(F.lit(0.0), F.lit(window) - F.size("_recent"))))
+    middle = (F.get(recent, F.lit((window - 1) // 2)) + F.get(recent, F.lit(window // 2))) / 2
+    weights = (1 - F.pow(F.lit(decay), F.col("months"))) / F.lit(alpha)
     return with_segment(per_customer, investors).select(
         "customer_id",
         "segment",
-        F.add_months(F.lit(last_month), 1).alias("forecast_month"),
-        (F.col("_span") + 1).cast("long").alias("history_months"),
+        F.add_months("last_month", 1).alias("forecast_month"),
+        F.col("months").cast("long").alias("history_months"),
         F.coalesce("last_net_flow", F.lit(0.0)).alias("last_net_flow"),
         (F.col("_num") / weights).alias("smoothed_net_flow"),
         middle.alias("forecast_net_flow"),

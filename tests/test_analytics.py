@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import os
 from collections import Counter, defaultdict
@@ -53,10 +54,15 @@ def test_internal_rate_solves_its_equation(spark, tables):
             continue
         solved += 1
         p = eligible[customer]
-        x = 1.0 + rate
-        total = p.beginning_balance * x ** (p.days / 365) + sum(a * x ** (d / 365) for d, a in flows[customer])
+
+        def missing(r):
+            x = 1.0 + r
+            reached = p.beginning_balance * x ** (p.days / 365) + sum(a * x ** (d / 365) for d, a in flows[customer])
+            return reached - p.ending_balance
+
         scale = p.ending_balance + sum(abs(a) for _, a in flows[customer])
-        assert abs(total - p.ending_balance) <= 1e-9 * abs(scale), customer
+        if abs(missing(rate)) > 1e-9 * abs(scale):  # a rate next to -1: the root lies between two neighbouring numbers
+            assert missing(math.nextafter(rate, -1.0)) * missing(math.nextafter(rate, 0.0)) <= 0, customer
     assert solved > 0.5 * len(rates)
 
 
@@ -114,14 +120,38 @@ def test_top_returns_and_distribution_match_python(spark, standard):
     got = analytics.top_returns(standard).orderBy("rank").collect()
     assert [r.customer_id for r in got] == [r.customer_id for r in expected]
     assert [r.rank for r in got] == list(range(1, len(expected) + 1))
-    buckets = Counter()
-    for r in rows:
-        v = r.portfolio_return
-        key = (None, -1.0) if v < -1 else (1.0, None) if v > 1 else math.floor(v / 0.05)
-        buckets[key] += 1
-    dist = analytics.return_distribution(standard).collect()
-    assert sum(r.customers for r in dist) == len(rows)
-    assert len(dist) == len(buckets)
+    assert sum(r.customers for r in analytics.return_distribution(standard).collect()) == len(rows)
+
+
+def test_buckets_include_their_low_edge_only(spark):
+    below_one = math.nextafter(1.0, 0.0)
+    values = [None, -7.0, -1.0, -0.96, -0.02, 0.0, 0.04, 0.26, below_one, 1.0, 1.0, 3.0]
+    rows = analytics.return_distribution(spark.createDataFrame([(v,) for v in values], "portfolio_return double")).collect()
+    found = sorted(((r.bucket_low, r.bucket_high, r.customers, r.mean_return) for r in rows), key=lambda r: (r[0] is not None, r[0]))
+    expected = [(None, -1.0, 1, -7.0), (-1.0, -0.95, 2, -0.98), (-0.05, 0.0, 1, -0.02), (0.0, 0.05, 2, 0.02), (0.25, 0.3, 1, 0.26)]
+    expected += [(0.95, 1.0, 1, below_one), (1.0, None, 3, 5 / 3)]
+    assert [r[:3] for r in found] == [tuple(pytest.approx(x) if isinstance(x, float) else x for x in r[:3]) for r in expected]
+    assert [r[3] for r in found] == pytest.approx([r[3] for r in expected])
+
+
+def test_rates_near_minus_one_and_close_roots(spark):
+    """Made-up customers: a fall to a twentieth in a month, two close roots, roots just outside the range, and plain growth."""
+    start, half, end = dt.date(2023, 1, 1), dt.date(2024, 1, 1), dt.date(2024, 12, 31)
+    periods = [
+        ("fall", start, 100.0, dt.date(2023, 1, 31), 5.0, 30),
+        ("close", start, 100.0, end, -100.0 * 1.1 * 1.1001, 730),  # 100 (x - 1.1)(x - 1.1001) = 0
+        ("growth", start, 100.0, end, 121.0, 730),
+        ("too much", start, 1e-6, end, 1e12, 730),
+        ("never", start, 100.0, end, -1.0, 730),
+    ]
+    flows = [("close", half, -100.0 * 2.2001), ("growth", dt.date(2022, 1, 1), 9e9)]
+    found = analytics.internal_rate_of_return(
+        spark.createDataFrame(periods, "customer_id string, beginning_date date, beginning_balance double, ending_date date, ending_balance double, days long"),
+        spark.createDataFrame(flows, "customer_id string, flow_date date, cash_flow double"),
+    )
+    rates = {r.customer_id: r.rate for r in found.collect()}
+    assert rates == {"fall": pytest.approx(-1.0), "close": None, "growth": pytest.approx(0.1), "too much": None, "never": None}
+    assert rates["fall"] > -1
 
 
 def test_time_weighted_returns_chain_intervals(spark, tables):
