@@ -13,13 +13,12 @@ An upsert table is read as the latest row per key across batch folders.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
 from perfledger.operators import returns, summaries
@@ -53,36 +52,35 @@ class UpsertTable:
             f"{self.path}/batch_id={batch_id}"
         )
 
-    def _snapshot(self) -> int | None:
+    def _snapshot(self, before: int | None = None) -> int | None:
         done = [
             int(n.split("=", 1)[1])
             for n in list_names(self.spark, self.path)
             if n.startswith("snapshot=") and path_exists(self.spark, f"{self.path}/{n}/_SUCCESS")
         ]
-        return max(done) if done else None
+        return max((n for n in done if before is None or n < before), default=None)
 
-    def history(self) -> DataFrame:
-        snapshot = self._snapshot()
+    def history(self, before: int | None = None) -> DataFrame | None:
+        """All rows since the newest snapshot, of batches ``before`` one if given; None if there are none."""
+        snapshot = self._snapshot(before)
+        numbers = [int(n.split("=", 1)[1]) for n in list_names(self.spark, self.path) if n.startswith("batch_id=")]
         batches = [
-            n for n in list_names(self.spark, self.path)
-            if n.startswith("batch_id=") and (snapshot is None or int(n.split("=", 1)[1]) > snapshot)
+            n for n in numbers if (snapshot is None or n > snapshot) and (before is None or n < before)
         ]
-        frames = [self.spark.read.parquet(f"{self.path}/snapshot={snapshot}")] if snapshot is not None else []
+        paths = [f"{self.path}/snapshot={snapshot}"] if snapshot is not None else []
+        frames = [self.spark.read.parquet(path) for path in paths]
         if batches:
             frames.append(
-                self.spark.read.option("basePath", self.path).parquet(*[f"{self.path}/{n}" for n in batches])
+                self.spark.read.option("basePath", self.path).parquet(*[f"{self.path}/batch_id={n}" for n in batches])
             )
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
-
-    def current(self) -> DataFrame:
-        """The latest row of each key."""
-        rows = self.history()
+        return reduce(DataFrame.unionByName, frames) if frames else None
+
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """The latest row of each key, as of the batches ``before`` one if given; None if there are none."""
+        rows = self.history(before)
+        if rows is None:
+            return None
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        if not self.keys:
-            return rows.select(*values)
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), "batch_id").alias("_row")
         )
@@ -102,11 +100,9 @@ class AppendTable(UpsertTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ())
 
-    def history(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
-
-    def current(self) -> DataFrame:
-        return self.history().drop("batch_id")
+    def current(self, before: int | None = None) -> DataFrame | None:
+        rows = self.history(before)
+        return rows if rows is None else rows.drop("batch_id")
 
 
 def _start(stream: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
@@ -148,64 +144,47 @@ def start_flow_totals(
     return _start(totals, table.write_batch, checkpoint, "update", available_now)
 
 
-PERIOD_SCHEMA = (
-    "customer_id string, beginning_date date, beginning_balance double, "
-    "ending_date date, ending_balance double, days bigint"
-)
-PERIOD_STATE = "first_date date, first_sum double, last_date date, last_sum double"
-
-
-def _period_state_update():
-    """Per-customer state update, built as a closure so Spark ships it by value to the Python workers.
+def start_balance_periods(
+    balance_stream: DataFrame,
+    table: UpsertTable,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    compact_every: int = 20,
+) -> StreamingQuery:
+    """Each customer's period ends and end balances, current as balance lines arrive.
 
-    Dates only ever widen the period: a line dated after the first date can
-    never become the first date later, so the state keeps just the two end
-    dates and the sums on them, and a late or back-dated line either adds to
-    an end, moves an end, or changes nothing.
+    The sum of each customer's day is kept in the state store and added up by
+    Spark before any shuffle.  A later line can only widen a period, add to an end
+    or change nothing, so a batch compares the days it changed with the period ends
+    known before it, and never needs the days in between.
     """
 
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            first_date, first_sum, last_date, last_sum = state.get
-        else:
-            first_date = first_sum = last_date = last_sum = None
-        for pdf in batches:
-            daily = pdf.groupby("balance_date", sort=True)["amount"].sum()
-            for day, amount in daily.items():
-                if first_date is None or day < first_date:
-                    first_date, first_sum = day, amount
-                elif day == first_date:
-                    first_sum += amount
-                if last_date is None or day > last_date:
-                    last_date, last_sum = day, amount
-                elif day == last_date and last_date != first_date:
-                    last_sum += amount
-            if first_date == last_date:
-                last_sum = first_sum
-        state.update((first_date, float(first_sum), last_date, float(last_sum)))
-        yield pd.DataFrame(
-            {
-                "customer_id": [key[0]],
-                "beginning_date": [first_date],
-                "beginning_balance": [float(first_sum)],
-                "ending_date": [last_date],
-                "ending_balance": [float(last_sum)],
-                "days": [int((last_date - first_date).days)],
-            }
-        )
-
-    return update
-
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.persist()
+        try:
+            days = changed.withColumn("fresh", F.lit(1))
+            known = table.current(before=batch_id)
+            if known is not None:
+                ends = F.array(
+                    *(
+                        F.struct(F.col(f"{end}_date").alias("balance_date"), F.col(f"{end}_balance").alias("balance"))
+                        for end in ("beginning", "ending")
+                    )
+                )
+                stored = known.join(changed.select("customer_id").distinct(), "customer_id", "left_semi").select(
+                    "customer_id", F.inline(ends), F.lit(0).alias("fresh")
+                )
+                days = days.unionByName(stored)
+            latest = days.groupBy("customer_id", "balance_date").agg(F.max_by("balance", "fresh").alias("balance"))
+            table.write_batch(summaries.balance_periods(latest), batch_id)
+        finally:
+            changed.unpersist()
+        if batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch_id)
 
-def start_balance_periods(
-    balance_stream: DataFrame, table: UpsertTable, checkpoint: str, *, available_now: bool = True
-) -> StreamingQuery:
-    """Each customer's period ends and end balances, current as balance lines arrive."""
-    lines = _valid(balance_stream, BALANCE_LAYOUT).select("customer_id", "balance_date", "amount")
-    periods = lines.groupBy("customer_id").applyInPandasWithState(
-        _period_state_update(), PERIOD_SCHEMA, PERIOD_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(periods, table.write_batch, checkpoint, "update", available_now)
+    daily = summaries.daily_balances(_valid(balance_stream, BALANCE_LAYOUT))
+    return _start(daily, sink, checkpoint, "update", available_now)
 
 
 def quarantined(balance_stream: DataFrame, flow_stream: DataFrame) -> DataFrame:
@@ -325,21 +304,23 @@ def start_returns(
     sums = rows.filter(F.col("valid")).groupBy("feed", "customer_id", "day").agg(F.sum("amount").alias("amount"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        daily.write_batch(batch, batch_id)
-        if batch_id > 0 and batch_id % compact_every == 0:
-            daily.compact(batch_id)
-        touched = batch.select("customer_id").distinct()
-        current = daily.current().join(touched, "customer_id", "left_semi")
-        daily_bal = current.filter(F.col("feed") == "balance").select(
-            "customer_id", F.col("day").alias("balance_date"), F.col("amount").alias("balance")
-        )
-        daily_flow = current.filter(F.col("feed") == "flow").select(
-            "customer_id", F.col("day").alias("flow_date"), F.col("amount").alias("cash_flow")
-        )
-        rows_now = returns.portfolio_returns(
-            summaries.balance_periods(daily_bal), daily_flow, method=returns.COMPAT
-        )
-        report.write_batch(rows_now, batch_id)
+        batch = batch.persist()
+        try:
+            daily.write_batch(batch, batch_id)
+            if batch_id > 0 and batch_id % compact_every == 0:
+                daily.compact(batch_id)
+            touched = batch.select("customer_id").distinct()
+            current = daily.current().join(touched, "customer_id", "left_semi")
+            daily_bal = current.filter(F.col("feed") == "balance").select(
+                "customer_id", F.col("day").alias("balance_date"), F.col("amount").alias("balance")
+            )
+            daily_flow = current.filter(F.col("feed") == "flow").select(
+                "customer_id", F.col("day").alias("flow_date"), F.col("amount").alias("cash_flow")
+            )
+            periods = summaries.balance_periods(daily_bal)
+            report.write_batch(returns.portfolio_returns(periods, daily_flow, method=returns.COMPAT), batch_id)
+        finally:
+            batch.unpersist()
 
     bad = rows.filter(~F.col("valid")).select("feed", "file_id", "line_no", "loaded_at", "reason", "line")
     q1 = _start(sums, sink, f"{checkpoint}/report", "update", available_now)
