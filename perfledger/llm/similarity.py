@@ -285,17 +285,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, scheme: Shingles, work: texts.Wor
     return links
 
 
-def differences(own: np.ndarray, centre: np.ndarray, centre_node: int, percent: int) -> tuple[np.ndarray, np.ndarray, bool, bool]:
-    """What has to be looked up to find a set's links besides the centre.
-
-    Returns ``keys``, which of them are ``early``, and whether the set is
-    ``near`` the centre and ``inner``, that is, linked with it.  If two sets
-    link and are not both inner, they have a key in common that is early for
-    one that is near, and also early for the other unless the one is inner.
-
-    Shingles that the centre lacks come first.  They are rare, so few other
-    sets share them.  How many keys suffice follows from how many differences
-    from the centre two linked sets must share at least.
+def differences(own: np.ndarray, centre: np.ndarray, centre_node: int, percent: int) -> tuple[np.ndarray, int, int, bool, bool]:
+    """What a set's links besides the centre can be looked up by.
+
+    Returns all ``keys``, how many of them are ``early`` and how many ``late``, and
+    whether the set is ``near`` the centre and ``inner``, that is, linked with it.
+    Put the keys of all sets beside the centre in one order, whichever it is.  If
+    two sets then link and are not both inner, they have a key in common that is
+    among the early ones of a set that is near.  For the other one it is among the
+    early ones too, or among the late ones if the first is inner.
+
+    How many keys suffice follows from how many differences from the centre two
+    linked sets must share at least.
     """
     added = np.setdiff1d(own, centre, assume_unique=True)
     removed = np.setdiff1d(centre, own, assume_unique=True)
@@ -305,11 +306,10 @@ def differences(own: np.ndarray, centre: np.ndarray, centre_node: int, percent:
     enough = n * slack // 100 + 1  # shingles of a set: a linked one has one of them at least
     near = len(added) < enough
     if 100 * percent * len(added) > (100 * 100 - percent * percent) * n:
-        return np.zeros(0, np.uint64), np.zeros(0, bool), near, inner  # too far off to link with a set near the centre
+        return np.zeros(0, np.uint64), 0, 0, near, inner  # too far off to link with a set near the centre
     early = d - (scale * d + slack * (m - n)) // (2 * scale)
     late = early if inner else d + 1 + (slack * (n + m) - scale * d) // (2 * scale)
-    keys = np.concatenate([added, removed])[: max(early, late)]
-    return texts.mix(keys ^ _salt(centre_node)), np.arange(len(keys)) < early, near, inner
+    return texts.mix(np.concatenate([added, removed]) ^ _salt(centre_node)), early, late, near, inner
 
 
 def _salt(node: int) -> np.uint64:
@@ -319,9 +319,12 @@ def _salt(node: int) -> np.uint64:
 def _pairs_beside_centres(spokes: DataFrame, sets: DataFrame, percent: int, work: texts.WorkTables) -> DataFrame:
     """A table of pairs ``a``, ``b`` of nodes in different components that may link, from nodes ``a`` with their centres ``b``.
 
-    Two sets that are both far from their centre are looked up by the first
-    shingles that it lacks, all others by their differences from it.
+    Two sets that are both far from their centre are looked up by shingles that it
+    lacks, all others by their differences from it.  Keys that only one component
+    has come first, as they give no pair, and then the rarest.  So what all copies
+    but the centre have in common, because the centre was edited there, comes last.
     """
+    fields = {"key": "long", "node": "long", "component": "long", "centre": "long", "far": "boolean", "near": "boolean", "inner": "boolean", "keys": "long", "early": "long", "late": "long"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -329,12 +332,13 @@ def _pairs_beside_centres(spokes: DataFrame, sets: DataFrame, percent: int, work
             columns = (batch[c].to_pylist() for c in ("a", "b", "component"))
             for node, centre_node, component, mine, other in zip(*columns, batch["shingles_a"], batch["shingles_b"]):
                 own, centre = (np.frombuffer(x.as_buffer(), np.uint64) for x in (mine, other))
-                keys, early, near, inner = differences(own, centre, centre_node, percent)
-                held.append((keys, early, node, component, near, inner))
+                keys, early, late, near, inner = differences(own, centre, centre_node, percent)
+                held.append((keys, node, component, centre_node, False, near, inner, len(keys), early, late))
                 if not near:
-                    added = np.setdiff1d(own, centre, assume_unique=True)[: len(own) * (100 - percent) // 100 + 1]
-                    keys = texts.mix(added ^ ~_salt(centre_node))
-                    held.append((keys, np.ones(len(keys), bool), node, component, True, False))
+                    added = np.setdiff1d(own, centre, assume_unique=True)
+                    enough = len(own) * (100 - percent) // 100 + 1
+                    held.append((texts.mix(added ^ ~_salt(centre_node)), node, component, centre_node, True, True, False, len(added), enough, enough))
+                    size += len(added)
                 size += len(keys)
                 if size > DIFFERENCES_AT_ONCE:
                     yield table(held)
@@ -343,18 +347,25 @@ def _pairs_beside_centres(spokes: DataFrame, sets: DataFrame, percent: int, work
             yield table(held)
 
     def table(held: list[tuple]) -> pa.RecordBatch:
-        keys, early, *others = zip(*held)
+        keys, *others = zip(*held)
         lengths = [len(k) for k in keys]
-        columns = [np.concatenate(keys).view(np.int64), np.concatenate(early), *(np.repeat(np.array(x), lengths) for x in others)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "early", "node", "component", "near", "inner"])
+        columns = [np.concatenate(keys).view(np.int64), *(np.repeat(np.array(x), lengths) for x in others)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], list(fields))
 
     for end in "ab":
         spokes = spokes.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
-    found = work.write("differences", spokes.mapInArrow(run, "key long, early boolean, node long, component long, near boolean, inner boolean"))
-    x, y = found.filter("early AND near").alias("x"), found.filter("NOT inner").alias("y")
+    found = work.write("differences", spokes.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in fields.items())))
+    telling = found.groupBy("key").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    beside = Window.partitionBy("node", "centre", "far")
+    before = F.col("keys") - F.count("*").over(beside)  # keys that only one component has
+    place = before + F.row_number().over(beside.orderBy("times", "key")) - 1
+    ranked = found.join(telling.select("key", "times"), "key").withColumn("place", place).filter("place < greatest(early, late)")
+    ranked = work.write("telling-differences", ranked.select("key", "node", "component", "near", "inner", F.expr("place < early").alias("early")))
+    work.drop("differences")
+    x, y = ranked.filter("early AND near").alias("x"), ranked.filter("NOT inner").alias("y")
     pairs = x.join(y, F.expr("x.key = y.key AND x.component <> y.component AND (x.inner OR y.early)"))
     rest = work.write("pairs-beside-centres", pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
-    work.drop("differences")
+    work.drop("telling-differences")
     return rest
 
 

@@ -129,7 +129,7 @@ def test_shards_keep_equal_texts_together(spark):
 
 
 def test_linked_sets_share_a_difference_from_their_centre():
-    """Sets made by editing one centre, near and far, with words put in, taken out or swapped."""
+    """Sets made by editing one centre, near and far, with words put in, taken out or swapped; keys in any one order."""
     draw = np.random.default_rng(9)
     checked = 0
     for _ in range(3000):
@@ -137,11 +137,16 @@ def test_linked_sets_share_a_difference_from_their_centre():
         centre = np.unique(draw.integers(0, 2**63, size, np.uint64))
         base = np.union1d(draw.permutation(centre)[int(draw.integers(0, size // 3)) :], draw.integers(0, 2**63, int(draw.integers(0, size // 3)), np.uint64))
         pair = [np.union1d(draw.permutation(base)[int(draw.integers(0, 1 + size // 12)) :], draw.integers(0, 2**63, int(draw.integers(0, 1 + size // 12)), np.uint64)) for _ in range(2)]
-        scheme = similarity.Shingles(5, percent)
-        x, y = (similarity.differences(p, centre, 7, percent) for p in pair)
+        scheme, order = similarity.Shingles(5, percent), draw.integers(0, 2**63, 1, np.uint64)
+        sides = []
+        for own in pair:
+            keys, early, late, near, inner = similarity.differences(own, centre, 7, percent)
+            keys = keys[np.argsort(keys ^ order)]
+            sides.append((keys[:early], keys[: max(early, late)], near, inner))
+        x, y = sides
         assert [x[3], y[3]] == [scheme.linked(p, centre) for p in pair]
         if not scheme.linked(*pair) or (x[3] and y[3]) or not (x[2] or y[2]):
             continue
         checked += 1
-        assert any(a[2] and not b[3] and np.intersect1d(a[0][a[1]], b[0] if a[3] else b[0][b[1]]).size for a, b in ((x, y), (y, x)))
+        assert any(a[2] and not b[3] and np.intersect1d(a[0], b[1] if a[3] else b[0]).size for a, b in ((x, y), (y, x)))
     assert checked > 200
