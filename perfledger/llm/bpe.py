@@ -27,9 +27,9 @@ from tokenizers import Tokenizer
 
 from perfledger.llm import texts
 
-KNOWN_PIECES = 2_000_000
+KNOWN_PIECES = 1_000_000
 PIECES_AT_ONCE = 20_000
-SLOT_BITS = 22
+SLOT_BITS = 21
 LEAF_CHARS = 32_768
 
 #: Last two bytes of the white space beyond ASCII, as first * 256 + second.

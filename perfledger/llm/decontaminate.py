@@ -6,14 +6,15 @@ as it was.  Every equal hash gives an alignment of the document with the
 passage, and the words around it are compared before it counts.
 
 The passages are the stated query set.  They go to the tasks in blocks of at
-most ``BLOCK_WORDS`` words, each of which meets all documents.
+most ``BLOCK_WORDS`` words, each of which meets all documents.  One block is held
+at a time.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from perfledger.llm import texts
 
 BLOCK_WORDS = 1_000_000
-SHORTEST = 5  # passages of fewer words are found in ordinary text, so they are no evidence
+SHORTEST_EVIDENCE = 5  # passages of fewer words are found in ordinary text, so they cost no document its place
 STRETCH = 13  # words that have to agree, or the whole passage if it is shorter
 AGREEING = 0.8
 SEEDED = 10  # words under a mask; it may miss as many as a longer stretch
@@ -76,14 +77,14 @@ class Passages:
     ids: list[int]
     words: np.ndarray
     first: np.ndarray
-    index: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]  # per mask: a bit filter, the sorted hashes, their places
+    index: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]  # per mask: a filter of packed bits, the sorted hashes, their places
 
     @classmethod
-    def of(cls, ids: list[int], passages: list[str]) -> Passages:
+    def of(cls, ids: list[int], passages: list[str], shortest: int = 1) -> Passages:
         words = split_words(pa.array(passages, pa.string()))
         counts = words.counts()
         item = np.repeat(np.arange(len(ids)), counts)
-        lengths = sorted({min(int(n), SEEDED) for n in counts if n >= SHORTEST})
+        lengths = sorted({min(int(n), SEEDED) for n in counts if n >= shortest})
         index = {}
         for mask in [mask for n in lengths for mask in masks(n)]:
             hashes = _seeded(words.hashes, mask)
@@ -93,7 +94,7 @@ class Passages:
             order = whole[np.argsort(hashes[whole], kind="stable")]
             bits = np.zeros(1 << _FILTER_BITS, bool)
             bits[hashes[order] >> np.uint64(64 - _FILTER_BITS)] = True
-            index[mask] = bits, hashes[order], order
+            index[mask] = np.packbits(bits, bitorder="little"), hashes[order], order
         return cls(ids, words.hashes, words.first, index)
 
     def _alignments(self, hashes: np.ndarray) -> np.ndarray:
@@ -101,7 +102,8 @@ class Passages:
         found = [np.zeros((0, 2), np.int64)]
         for mask, (bits, known, places) in self.index.items():
             seeds = _seeded(hashes, mask)
-            at = np.flatnonzero(bits[seeds >> np.uint64(64 - _FILTER_BITS)])
+            bit = seeds >> np.uint64(64 - _FILTER_BITS)
+            at = np.flatnonzero(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & np.uint8(1))
             low, high = np.searchsorted(known, seeds[at]), np.searchsorted(known, seeds[at], "right")
             count = high - low
             inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -140,33 +142,40 @@ def passage_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> list
 FOUND = ArrayType(StructType([StructField("item_id", LongType()), StructField("word", LongType()), StructField("words", LongType()), StructField("share", DoubleType())]))
 
 
-def mark_passages(docs: DataFrame, block: DataFrame, name: str, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` (or the columns ``keep``) with an array ``name`` of the block's passages that the text holds."""
+def mark_passages(docs: DataFrame, block: DataFrame, name: str, keep: list[str] | None = None, shortest: int = 1) -> DataFrame:
+    """``docs`` (or the columns ``keep``) with an array ``name`` of the block's passages of ``shortest`` words or more that the text holds."""
     rows = block.orderBy("item_id", "text").collect()  # a block, so of bounded size
-    passages = Passages.of([r["item_id"] for r in rows], [r["text"] for r in rows])
+    passages = Passages.of([r["item_id"] for r in rows], [r["text"] for r in rows], shortest)
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("word", pa.int64()), ("words", pa.int64()), ("share", pa.float64())]))
     return texts.annotate(docs, name, FOUND, lambda column: pa.array(passages.find(column), kind), keep)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """A row for every document and benchmark item whose passage it holds.
 
     Returns ``doc_id``, ``item_id``, ``first_word`` (place of the passage in
     the text; in scripts without spaces each character is a word), ``n_words`` compared and ``share`` that agrees in the best
-    stretch.  Case and punctuation do not count.  Null and empty texts hold nothing;
-    repeated rows give a row each.
+    stretch.  Items of fewer than five words have to be there unchanged.  Case and
+    punctuation do not count.  Null and empty texts hold nothing, and an empty
+    benchmark finds nothing.  Repeated rows give a row each.  Of places that agree
+    equally well the first one counts.
     """
-    parts = [mark_passages(docs, block, "found", ["doc_id"]).select("doc_id", F.inline("found")) for block in passage_blocks(benchmark)]
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.unionByName(part)
-    return whole.select("doc_id", "item_id", F.col("word").alias("first_word"), F.col("words").alias("n_words"), "share")
+    blocks = passage_blocks(benchmark, block_words)
+    found = []
+    for block in blocks:
+        part = mark_passages(docs, block, "found", ["doc_id"]).select("doc_id", F.inline("found"))
+        found.append(texts.written(part, "passages") if len(blocks) > 1 else part)
+    return reduce(DataFrame.unionByName, found).select("doc_id", "item_id", F.col("word").alias("first_word"), F.col("words").alias("n_words"), "share")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark passage, with their columns as they were."""
-    columns = docs.columns
-    for block in passage_blocks(benchmark):
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST_EVIDENCE, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark passage of ``shortest`` words or more, with their columns as they were.
+
+    Rows with a null or empty text stay, and so do all repeated rows of a clean text.
+    """
+    columns, blocks = docs.columns, passage_blocks(benchmark, block_words)
+    for block in blocks:
         name = texts.free_name(columns, "found")
-        docs = mark_passages(docs, block, name).filter(F.size(name) == 0).select(*columns)
+        docs = mark_passages(docs, block, name, shortest=shortest).filter(F.size(name) == 0).select(*columns)
+        docs = texts.written(docs, "clean") if len(blocks) > 1 else docs
     return docs

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from perfledger.session import fresh_path, remove_own_path
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SPACE = np.zeros(256, bool)

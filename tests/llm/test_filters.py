@@ -105,6 +105,44 @@ def test_every_overlap_that_agrees_enough_is_found():
         assert all(found), length
 
 
+def test_passages_equal_a_comparison_at_every_place(spark):
+    """Made-up texts of few words, so that passages of 1 to 20 words agree in part at many places."""
+    draw = random.Random(12)
+
+    def some_words(n):
+        return [draw.choice("abcdefgh") for _ in range(n)]
+
+    items = {i: some_words(draw.choice([1, 2, 3, 4, 6, 9, 13, 20])) for i in range(24)}
+    texts_ = {}
+    for i in range(60):
+        words = some_words(draw.choice([0, 3, 30, 80]))
+        part = draw.choice(list(items.values()))
+        part = [draw.choice("abxy") if draw.random() < 0.1 else w for w in part]
+        place = draw.randint(0, len(words))
+        texts_[i] = words[:place] + part + words[place:]
+    expected = set()
+    for i, words in texts_.items():
+        for item, passage in items.items():
+            stretch, best = min(len(passage), decontaminate.STRETCH), None
+            for shift in range(-len(passage) + 1, len(words)):
+                low, high = max(0, -shift), min(len(passage), len(words) - shift)
+                same = [passage[k] == words[k + shift] for k in range(low, high)]
+                share = max((sum(same[k : k + stretch]) / stretch for k in range(len(same) - stretch + 1)), default=0)
+                if share >= decontaminate.AGREEING and (best is None or share > best[4]):
+                    best = (i, item, low + shift, high - low, share)
+            expected |= {best} - {None}
+    docs = documents(spark, [(i, " ".join(words)) for i, words in texts_.items()])
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    for block_words in (decontaminate.BLOCK_WORDS, 100):
+        found = decontaminate.find_passages(docs, benchmark, block_words)
+        assert set(map(tuple, found.collect())) == expected
+    clean = {i for i in texts_} - {found[0] for found in expected if len(items[found[1]]) >= 5}
+    assert {r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark, block_words=100).collect()} == clean
+    nothing = benchmark.limit(0)
+    assert decontaminate.find_passages(docs, nothing).count() == 0 and decontaminate.drop_contaminated(docs, nothing).count() == 60
+    assert decontaminate.find_passages(docs.limit(0), benchmark).count() == 0
+
+
 def test_passages_in_scripts_without_spaces():
     passages = decontaminate.Passages.of([1, 2], ["水在零度时会结成冰", "น้ำแข็งละลายเมื่อร้อน"])
     found = passages.find(pa.array(["我们知道，水在零度时会结成冰。", "เรารู้ว่าน้ำแข็งละลายเมื่อร้อนมาก", "今天天气很好", "水在零度时不会结冰"]))
