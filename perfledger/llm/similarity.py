@@ -324,20 +324,20 @@ def _pairs_beside_centres(spokes: DataFrame, sets: DataFrame, percent: int, work
     has come first, as they give no pair, and then the rarest.  So what all copies
     but the centre have in common, because the centre was edited there, comes last.
     """
-    fields = {"key": "long", "node": "long", "component": "long", "centre": "long", "far": "boolean", "near": "boolean", "inner": "boolean", "keys": "long", "early": "long", "late": "long"}
+    fields = {"key": "long", "spoke": "long", "node": "long", "component": "long", "near": "boolean", "inner": "boolean", "keys": "long", "early": "long", "late": "long"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            columns = (batch[c].to_pylist() for c in ("a", "b", "component"))
-            for node, centre_node, component, mine, other in zip(*columns, batch["shingles_a"], batch["shingles_b"]):
+            columns = (batch[c].to_pylist() for c in ("spoke", "a", "b", "component"))
+            for spoke, node, centre_node, component, mine, other in zip(*columns, batch["shingles_a"], batch["shingles_b"]):
                 own, centre = (np.frombuffer(x.as_buffer(), np.uint64) for x in (mine, other))
                 keys, early, late, near, inner = differences(own, centre, centre_node, percent)
-                held.append((keys, node, component, centre_node, False, near, inner, len(keys), early, late))
+                held.append((keys, spoke, node, component, near, inner, len(keys), early, late))
                 if not near:
                     added = np.setdiff1d(own, centre, assume_unique=True)
                     enough = len(own) * (100 - percent) // 100 + 1
-                    held.append((texts.mix(added ^ ~_salt(centre_node)), node, component, centre_node, True, True, False, len(added), enough, enough))
+                    held.append((texts.mix(added ^ ~_salt(centre_node)), ~spoke, node, component, True, False, len(added), enough, enough))
                     size += len(added)
                 size += len(keys)
                 if size > DIFFERENCES_AT_ONCE:
@@ -356,10 +356,12 @@ def _pairs_beside_centres(spokes: DataFrame, sets: DataFrame, percent: int, work
         spokes = spokes.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
     found = work.write("differences", spokes.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in fields.items())))
     telling = found.groupBy("key").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    beside = Window.partitionBy("node", "centre", "far")
-    before = F.col("keys") - F.count("*").over(beside)  # keys that only one component has
-    place = before + F.row_number().over(beside.orderBy("times", "key")) - 1
-    ranked = found.join(telling.select("key", "times"), "key").withColumn("place", place).filter("place < greatest(early, late)")
+    beside = Window.partitionBy("spoke")  # a node beside a centre
+    telling = found.select("key", "spoke").join(telling.select("key", "times"), "key")
+    placed = telling.select("key", "spoke", F.count("*").over(beside).alias("telling"), F.row_number().over(beside.orderBy("times", "key")).alias("place"))
+    whole = found.groupBy("spoke").agg(*(F.max(name).alias(name) for name in list(fields)[2:]))
+    place = F.col("keys") - F.col("telling") + F.col("place") - 1  # after all keys that only one component has
+    ranked = placed.join(whole, "spoke").withColumn("place", place).filter("place < greatest(early, late)")
     ranked = work.write("telling-differences", ranked.select("key", "node", "component", "near", "inner", F.expr("place < early").alias("early")))
     work.drop("differences")
     x, y = ranked.filter("early AND near").alias("x"), ranked.filter("NOT inner").alias("y")
@@ -398,7 +400,7 @@ def similar_components(docs: DataFrame, scheme: Shingles) -> DataFrame:
     placed = shared.join(near, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("signature").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high AND nodes > 2")
     spokes = placed.join(apart.join(centres, "signature").select("signature", "b"), "signature").filter("node <> b")
-    spokes = work.write("apart", spokes.select(F.col("node").alias("a"), "b", "component").distinct())
+    spokes = work.write("apart", spokes.select(F.col("node").alias("a"), "b", "component").distinct().withColumn("spoke", F.monotonically_increasing_id()))
     work.drop("signatures", "centres")
     more = _linked(_pairs_beside_centres(spokes, sets, scheme.percent, work), sets, scheme, work, "more-links")
     if more.limit(1).count():
