@@ -25,7 +25,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     ``longer_documents`` exceed the limit; ``truncated_tokens`` are left when
     those are cut to it, ``total_tokens`` without cutting; ``fitting_share`` is
     the share of documents that fit, so the smallest limit with a share of q or
-    more is the q-quantile of the lengths.  No rows give no rows.
+    more is the q-quantile of the lengths.  No rows give no rows.  The histogram
+    is read twice, so give it as a written table.
     """
     banded = histogram.withColumn("band", F.floor(F.col("n_tokens") / BAND))
     tokens = F.col("documents") * F.col("n_tokens")

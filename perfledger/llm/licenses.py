@@ -27,7 +27,7 @@ THRESHOLD = 0.8
 
 _CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 _CREATIVE_COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
-_GNU = {"LGPL": "Lesser", "AGPL": "Affero"}
+_GNU = (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"))
 _BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
 _BSD_2 = f"{_BSD} 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
 _BSD_3 = f"{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
@@ -40,9 +40,10 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    *((name, f"This work is licensed under the GNU {kind}General Public License, version {version}.") for name, kind, version in _GNU),
+    *((name, f"Licensed under the GNU {kind}General Public License v{version}.") for name, kind, version in _GNU),
+    *((name, f"This {'library' if name == 'LGPL-2.1' else 'program'} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for name, kind, version in _GNU),
+    *((name, f"{start} under the GNU {kind}General Public License.") for name, kind in (("GPL", ""), ("LGPL", "Lesser "), ("AGPL", "Affero ")) for start in ("Licensed", "This work is licensed")),
     ("BSD", _BSD),
     ("BSD-2-Clause", _BSD_2),
     ("BSD-3-Clause", _BSD_3),
@@ -51,13 +52,12 @@ TEMPLATES = (
     ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *((f"MPL-{version}", f"Licensed under the Mozilla Public License{words} {version}.") for version in ("1.1", "2.0") for words in ("", ", version")),
     *((f"CC-{short}-{version}", f"Licensed under CC {short} {version}.") for short in _CREATIVE_COMMONS for version in _CREATIVE_COMMONS_VERSIONS),
     *((f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {kind} {version} {area} License.") for short, kind in _CREATIVE_COMMONS.items() for version, area in _CREATIVE_COMMONS_VERSIONS.items()),
     ("CC0-1.0", "Licensed under CC0 1.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    *((name, f"This work is licensed under the GNU {kind} General Public License, version {version}.") for name, kind in _GNU.items() for version in ("2.1", "3")),
-    *((name, f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} General Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for name, kind in _GNU.items() for thing, version in (("library", "2.1"), ("program", "3"))),
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
@@ -70,6 +70,9 @@ _NAMED = re.compile(IDENTIFIER + r"[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)
 _EXCEPTION = re.compile(r"[ \t]WITH[ \t]+[\w.+-]+")
 _NAME = re.compile(r"\b(?!(?:AND|OR)\b)\w[\w.+-]*(?<!\.)")
 
+#: The word that turns a notice into its contrary.
+DENIAL = "not"
+
 FOUND = ArrayType(StructType([StructField("license", StringType()), StructField("similarity", DoubleType()), StructField("passages", LongType())]))
 
 
@@ -80,12 +83,17 @@ def dice(a: Counter, b: Counter) -> float:
 
 
 @cache
-def _templates() -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of words in templates, sorted, and how often each template (a row) has them."""
+def _templates() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of words in templates, sorted, how often each template (a row) has them, and its denials."""
     words = texts.plain_words(pa.array([text for _, text in TEMPLATES]))
     pairs = [texts.windows(words.hashes[a:b], 2) for a, b in zip(words.first[:-1], words.first[1:])]
     known = np.unique(np.concatenate(pairs))
-    return known, np.stack([np.bincount(np.searchsorted(known, p), minlength=len(known)) for p in pairs])
+    return known, np.stack([np.bincount(np.searchsorted(known, p), minlength=len(known)) for p in pairs]), np.diff(_denials(words)[words.first])
+
+
+def _denials(words: texts.Words) -> np.ndarray:
+    """How many words before each place, and before the end, deny."""
+    return np.append(0, np.cumsum(words.hashes == texts.plain_words(pa.array([DENIAL])).hashes[0]))
 
 
 def _alike(at: np.ndarray, pair: np.ndarray, text_of: np.ndarray, times: np.ndarray, threshold: float) -> list[np.ndarray]:
@@ -126,7 +134,8 @@ def _alike(at: np.ndarray, pair: np.ndarray, text_of: np.ndarray, times: np.ndar
 
 def _found(column: pa.Array, threshold: float) -> list[list[dict]]:
     words = texts.plain_words(column)
-    known, templates = _templates()
+    known, templates, template_denials = _templates()
+    denials = _denials(words)
     pairs = texts.windows(words.hashes, 2)
     pair = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
     at = np.flatnonzero(known[pair] == pairs)
@@ -135,9 +144,9 @@ def _found(column: pa.Array, threshold: float) -> list[list[dict]]:
     at, text_of = at[inside], text_of[inside]
     pair = pair[at]
     passages = []
-    for (name, _), times in zip(TEMPLATES, templates):
+    for (name, _), times, expected in zip(TEMPLATES, templates, template_denials.tolist()):
         own = times[pair] > 0
-        passages += [(*x, name) for x in zip(*(x.tolist() for x in _alike(at[own], pair[own], text_of[own], times, threshold)))]
+        passages += [(*x, name, expected) for x in zip(*(x.tolist() for x in _alike(at[own], pair[own], text_of[own], times, threshold)))]
     out: list[dict[str, dict]] = [{} for _ in range(len(column))]
     taken = np.zeros(len(pairs), bool)
 
@@ -145,10 +154,12 @@ def _found(column: pa.Array, threshold: float) -> list[list[dict]]:
         old = out[text].get(name, {"similarity": 0.0, "passages": 0})
         out[text][name] = {"license": name, "similarity": max(similarity, old["similarity"]), "passages": old["passages"] + 1}
 
-    for _, similarity, a, b, name in sorted(passages, reverse=True):
+    for _, similarity, a, b, name, expected in sorted(passages, reverse=True):
         if not taken[a : b + 1].any():
             taken[a : b + 1] = True
-            add(int(np.searchsorted(words.first, a, "right")) - 1, name, similarity)
+            text = int(np.searchsorted(words.first, a, "right")) - 1
+            if denials[b + 2] - denials[max(a - 1, words.first[text])] <= expected:
+                add(text, name, similarity)
     for text in np.flatnonzero(pc.fill_null(pc.match_substring(column, IDENTIFIER), False).to_numpy(zero_copy_only=False)).tolist():
         for named in _NAMED.findall(column[text].as_py()):
             for name in _NAME.findall(_EXCEPTION.sub("", named)):
@@ -162,6 +173,7 @@ def scan_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Returns ``doc_id``, ``license``, the highest ``similarity`` and the number
     of ``passages``.  Passages do not overlap; where several
     templates fit, the one with most pairs in common counts, then the most similar one.
+    A passage that says "not" where its template does not, in it or just before it, is no notice.
     Licences named by an SPDX line are reported as written there.  Null and empty texts give no rows, repeated
     rows give theirs each.
     """

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfledger.llm import bpe, decontaminate, fluency, infilling, language, lengths, licenses, recipes, rules, sharding, similarity, token_files
+from perfledger.llm import bpe, decontaminate, fluency, infilling, language, lengths, licenses, recipes, rules, sharding, similarity, texts, token_files
 from perfledger.session import fresh_path
 
 SHARDS = 16
@@ -48,7 +48,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many documents and tokens every context limit leaves."""
     encoded = bpe.encode_texts(_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), ["n_tokens"])
-    return lengths.context_limits(lengths.length_histogram(encoded))
+    return lengths.context_limits(texts.written(lengths.length_histogram(encoded), "length-histogram"))
 
 
 def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

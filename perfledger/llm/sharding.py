@@ -3,8 +3,10 @@
 The groups of equal texts are partitioned by repeated differencing: the two
 partial partitions whose parts differ most are combined in opposite order, the
 largest part of one with the smallest of the other, until one is left.  Each
-task does so for its own groups, and the sums that remain, a few numbers for
-every ``GROUPS_AT_ONCE`` groups, are combined the same way in the end.
+task does so for runs of ``GROUPS_AT_ONCE`` groups, of which a sum for each shard
+remains.  Tasks combine those of ``RUNS_AT_ONCE`` runs the same way, level by
+level, until one run is left.  So no task holds more than that, however many
+documents there are, and nothing is gathered outside of tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from perfledger.llm.texts import written
 
 GROUPS_AT_ONCE = 50_000
+RUNS_AT_ONCE = 2_000
 ROWS_AT_ONCE = 100_000
 
 
@@ -52,6 +56,25 @@ def differencing(partials: list[list[int]], parts: int) -> list[list[int]]:
     return final
 
 
+def combine_runs(sums: DataFrame, runs: int, shards: int, at_once: int = RUNS_AT_ONCE) -> DataFrame:
+    """``run``, ``part`` and its ``shard``, from the ``size`` of every part of all runs."""
+
+    def combine(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["run", "part"], ignore_index=True)
+        final = differencing([sizes.tolist() for _, sizes in rows.groupby("run")["size"]], shards)
+        return rows.assign(place=[place for places in final for place in places])
+
+    joints = max(1, -(-runs // at_once))
+    joint = F.pmod(F.xxhash64("run"), F.lit(joints)).alias("joint")
+    combined = sums.select("run", "part", "size", joint).groupBy("joint").applyInPandas(combine, "run long, part int, size long, joint long, place int")
+    if joints <= 1:
+        return combined.select("run", "part", F.col("place").alias("shard"))
+    combined = written(combined, "shard-parts")
+    above = combined.groupBy(F.col("joint").alias("run"), F.col("place").alias("part")).agg(F.sum("size").alias("size"))
+    settled = combine_runs(above, joints, shards, at_once).withColumnsRenamed({"run": "joint", "part": "place"})
+    return combined.join(settled, ["joint", "place"]).select("run", "part", "shard")
+
+
 def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     """Places every row in one of ``shards`` shards of near equal bytes.
 
@@ -60,7 +83,6 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     texts share a shard; a null text counts as empty.  Repeated and null
     document ids keep a row each.  Other columns are ignored.
     """
-    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("group"))
 
@@ -76,15 +98,10 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     groups = rows.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     placed = written(groups.mapInArrow(place, "group long, size long, rows long, run long, part int"), "shard-groups")
 
-    sums: dict[int, dict[int, int]] = {}
-    total = 0
-    for x in placed.groupBy("run", "part").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows")).collect():  # at most ``shards`` rows a run
-        sums.setdefault(x["run"], {})[x["part"]] = x["size"]
-        total += x["rows"]
-    runs = sorted(sums)
-    final = differencing([list(sums[run].values()) for run in runs], shards)
-    shard_of = [(run, part, shard) for run, found in zip(runs, final) for part, shard in zip(sums[run], found)]
-    chosen = placed.join(spark.createDataFrame(shard_of, "run long, part int, shard int"), ["run", "part"]).select("group", "shard")
+    total, runs = placed.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.countDistinct("run")).first()
+    sums = placed.groupBy("run", "part").agg(F.sum("size").alias("size"))
+    shard_of = written(combine_runs(sums, runs, shards), "shard-of-parts")
+    chosen = placed.join(shard_of, ["run", "part"]).select("group", "shard")
 
     stretch = F.pmod(F.xxhash64("doc_id"), F.lit(1 + total // ROWS_AT_ONCE)).alias("stretch")
     sharded = rows.join(chosen, "group").select("doc_id", "size", "text_crc32", "shard", stretch)

@@ -82,12 +82,22 @@ class DirectCodes:
                 break
         return ids
 
-    def all(self) -> np.ndarray:
-        """Every id in order."""
+    def span(self, start: int, end: int) -> np.ndarray:
+        """The ids from place ``start`` up to ``end``, of which each level is read only where they have chunks."""
+        parts = []
+        for chunks, marks, ranks in self.levels:
+            if start >= end:
+                break
+            more = np.unpackbits(marks[start // 8 : -(-end // 8)])[start % 8 :][: end - start].astype(bool)
+            parts.append((chunks[start:end], more))
+            group = start // MARKS
+            before = np.unpackbits(marks[group * MARKS // 8 : -(-start // 8)])[: start % MARKS]
+            start = int(ranks[group]) + int(before.sum())
+            end = start + int(more.sum())
         ids = np.zeros(0, np.uint32)
-        for chunks, marks, _ in reversed(self.levels):
+        for chunks, more in reversed(parts):
             whole = chunks.astype(np.uint32)
-            whole[np.unpackbits(marks, count=len(chunks)).astype(bool)] |= ids << np.uint32(8)
+            whole[more] |= ids << np.uint32(8)
             ids = whole
         return ids
 
@@ -130,10 +140,36 @@ def document_digests(blocks: DataFrame) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = DirectCodes.from_bytes(row["codes"]).all().astype("<u4")
+                codes = DirectCodes.from_bytes(row["codes"])
                 ends = np.array(row["ends"], np.int64)
                 starts = np.append(0, ends[:-1])
-                sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)]
+                sums = [zlib.crc32(codes.span(a, b).astype("<u4")) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["start"]), pa.array(ends - starts), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return blocks.select("start", "doc_ids", "ends", "codes").mapInArrow(digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def tokens_at(blocks: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id``, ``place`` and ``token`` for every place (from 0) of a document that ``places`` asks for.
+
+    Only blocks that hold such a document are fetched, and no block is decoded.
+    Places beyond a document's end, unknown and null ids give no row, places
+    asked for repeatedly give one; a repeated document id answers for each of its
+    texts.
+    """
+    ends = F.col("ends")
+    starts = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0))))
+    documents = blocks.select("part", "block", F.inline(F.arrays_zip(F.col("doc_ids").alias("doc_id"), starts.alias("first"), ends.alias("end"))))
+    at = F.col("first") + F.col("place")
+    wanted = places.select(F.col("doc_id").cast("long"), F.col("place").cast("long")).distinct().join(documents, "doc_id")
+    wanted = wanted.filter((F.col("place") >= 0) & (at < F.col("end")))
+    wanted = wanted.groupBy("part", "block").agg(F.collect_list(F.struct("doc_id", "place", at.alias("at"))).alias("wanted"))  # no more than the ids of a block
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes, found in zip(batch["codes"], batch["wanted"]):
+                ids, place, at = found.values.flatten()
+                tokens = DirectCodes.from_bytes(codes.as_py()).at(at.to_numpy())
+                yield pa.RecordBatch.from_arrays([ids, place, pa.array(tokens.astype(np.int64))], ["doc_id", "place", "token"])
+
+    return blocks.select("part", "block", "codes").join(wanted, ["part", "block"]).select("codes", "wanted").mapInArrow(read, "doc_id long, place long, token long")

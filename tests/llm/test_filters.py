@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -175,9 +176,14 @@ def test_neighbouring_licences_are_told_apart(spark):
         ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", {"CC-BY-NC-4.0"}),
         ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", {"CC-BY-3.0"}),
         ("Licensed under CC BY-NC-SA 4.0.", {"CC-BY-NC-SA-4.0"}),
-        (gnu.format(""), {"GPL"}),
-        (gnu.format("Lesser "), {"LGPL"}),
-        (gnu.format("Affero "), {"AGPL"}),
+        (gnu.format(""), {"GPL-3.0"}),
+        (gnu.format("").replace("version 3", "version 2"), {"GPL-2.0"}),
+        (gnu.format("Lesser "), {"LGPL-3.0"}),
+        (gnu.format("Affero "), {"AGPL-3.0"}),
+        ("This work is licensed under the GNU General Public License.", {"GPL"}),
+        ("Licensed under the Mozilla Public License 2.0", {"MPL-2.0"}),
+        ("This module is not licensed under the MIT License.", set()),
+        ("This work is not licensed under the GNU General Public License, version 2.", set()),
         ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
         ("# SPDX-License-Identifier: MIT", {"MIT"}),
         ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */", {"GPL-2.0-only", "BSD-3-Clause"}),
@@ -189,6 +195,78 @@ def test_neighbouring_licences_are_told_apart(spark):
     assert found == [names for _, names in notices]
 
 
+def test_licences_are_found_wherever_a_passage_is_alike_enough(spark):
+    """Shuffled and edited template words against the coefficient of every passage."""
+    draw = random.Random(12)
+    known = {t: licenses_words(t) for _, t in licenses.TEMPLATES if len(t.split()) < 9}
+    rows = []
+    for i in range(150):
+        words = [*draw.choice(list(known.values())), *draw.choice(list(known.values()))]
+        for _ in range(draw.randint(0, 4)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randint(0, 1)] = draw.choices(["ka", "license", "the", "under", "licensed"], k=draw.randint(0, 2))
+        rows.append((i, " ".join(words)))
+    templates = [Counter(zip(t, t[1:])) for t in (licenses_words(t) for _, t in licenses.TEMPLATES)]
+    want = set()
+    for i, text in rows:
+        words = text.split()
+        passages = [Counter(zip(words[a:b], words[a + 1 : b])) for a in range(len(words)) for b in range(a + 2, len(words) + 1)]
+        if any(licenses.dice(p, t) >= licenses.THRESHOLD for p in passages for t in templates):
+            want.add(i)
+    assert {r["doc_id"] for r in licenses.scan_licenses(documents(spark, rows)).collect()} == want and 20 < len(want) < 150
+
+
+def licenses_words(text):
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def test_passages_equal_a_comparison_at_every_place(spark):
+    draw = random.Random(4)
+    items = [(i, [f"w{draw.randrange(60)}" for _ in range(draw.choice([1, 3, 5, 8, 13, 14, 30]))]) for i in range(25)]
+    rows = [(900, []), (901, None)]
+    for i in range(120):
+        words = [f"w{draw.randrange(60)}" for _ in range(draw.randint(0, 30))]
+        item = list(draw.choice(items)[1])
+        for _ in range(draw.randint(0, 4)):
+            item[draw.randrange(len(item))] = "changed"
+        at = draw.randint(0, len(words))
+        rows.append((i, [*words[:at], *item, *words[at:]]))
+    want = {}
+    for doc, text in ((i, t or []) for i, t in rows):
+        for number, item in items:
+            length, best = min(decontaminate.STRETCH, len(item)), (0, None)
+            for shift in range(-len(item), len(text)):
+                low, high = max(0, -shift), min(len(item), len(text) - shift)
+                agree = [item[k] == text[k + shift] for k in range(low, high)]
+                for k in range(len(agree) - length + 1):
+                    share = sum(agree[k : k + length]) / length
+                    if share > best[0]:
+                        best = share, (low + shift, high - low)
+            if best[0] >= decontaminate.AGREEING:
+                want[doc, number] = (*best[1], best[0])
+    docs = documents(spark, [(i, None if t is None else " ".join(t)) for i, t in rows])
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["first_word"], r["n_words"], pytest.approx(r["share"])) for r in decontaminate.find_passages(docs, benchmark).collect()}
+    assert found == want and len(want) > 60
+    assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == 0 == decontaminate.find_passages(docs.limit(0), benchmark).count()
+
+
+def test_statistics_equal_a_count_word_by_word(spark):
+    draw = random.Random(5)
+    rows = [(i, "".join(draw.choices(["a", "b", "É", "#", "<", " ", "  ", "\n", "\t", "\u00a0", "a b a ", "\na b\n"], k=draw.randint(0, 60)))) for i in range(200)]
+    want = {}
+    for i, text in rows:
+        words, seen, repeated_lines = re.findall("[^\x20\x09-\x0D]+", text), set(), 0
+        for line in text.split("\n"):
+            if re.search("[^\x20\x09-\x0D]", line):
+                repeated_lines += line in seen
+                seen.add(line)
+        windows = Counter(zip(words, words[1:], words[2:]))
+        covered = {k + j for k in range(len(words) - 2) if windows[tuple(words[k : k + 3])] > 1 for j in range(3)}
+        want[i] = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), repeated_lines, len(covered))
+    assert {r["doc_id"]: tuple(r["statistics"])[:5] for r in rules.text_statistics(documents(spark, rows)).collect()} == want
+
+
 def test_fluency_equals_the_definition(spark):
     check_fluency(spark, [(i, prose(i % 25, 40, "ka lo")) for i in range(40)] + [(90, None), (91, " "), (92, "Ka")])
 

@@ -111,6 +111,17 @@ def test_differencing_balances_and_places_every_sum():
     assert sharding.differencing([], 4) == []
 
 
+def test_runs_are_combined_level_by_level(spark):
+    draw = random.Random(8)
+    sizes = [(run, part, draw.randint(1, 10**6)) for run in range(40) for part in range(4) if run or part < 2]
+    sums = spark.createDataFrame(sizes, "run long, part int, size long")
+    shard_of = {(r["run"], r["part"]): r["shard"] for r in sharding.combine_runs(sums, 40, 4, at_once=4).collect()}
+    assert len(shard_of) == len(sizes)
+    assert all(len({shard_of[run, part] for part in range(4)}) == 4 for run in range(1, 40))
+    total = [sum(size for run, part, size in sizes if shard_of[run, part] == shard) for shard in range(4)]
+    assert max(total) - min(total) < 10**6
+
+
 def test_shards_keep_equal_texts_together(spark):
     draw = random.Random(6)
     rows = [(i, "x" * draw.randint(1, 400)) for i in range(300)] + [(7, "seven"), (None, "none"), (800, None), (801, "")]

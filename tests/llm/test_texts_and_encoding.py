@@ -59,9 +59,11 @@ def test_direct_codes_read_any_place_and_round_trip():
     ids = np.random.default_rng(1).choice([0, 7, 255, 256, 50_000, 70_000, 2**32 - 1], 3000).astype(np.uint32)
     codes = token_files.DirectCodes.from_bytes(token_files.DirectCodes.encode(ids).to_bytes())
     places = np.random.default_rng(2).integers(0, len(ids), 500)
-    assert codes.all().tolist() == ids.tolist()
+    assert codes.span(0, len(ids)).tolist() == ids.tolist()
+    for a, b in np.sort(places.reshape(-1, 2)).tolist():
+        assert codes.span(a, b).tolist() == ids[a:b].tolist()
     assert codes.at(places).tolist() == ids[places].tolist()
-    assert len(token_files.DirectCodes.from_bytes(token_files.DirectCodes.encode(ids[:0]).to_bytes()).all()) == 0
+    assert len(token_files.DirectCodes.from_bytes(token_files.DirectCodes.encode(ids[:0]).to_bytes()).span(0, 0)) == 0
 
 
 def test_token_files_hold_every_document_in_order(spark, definition):
@@ -77,6 +79,28 @@ def test_token_files_hold_every_document_in_order(spark, definition):
     assert [tuple(r) for r in token_files.document_digests(token_files.read_token_files(spark, path)).orderBy("start").collect()] == want
 
 
+def test_any_token_is_found_by_document_and_place(spark, definition):
+    encoder = bpe.PieceEncoder(definition)
+    path = fresh_path(spark, "token-files")
+    docs = odd_docs(spark)
+    token_files.write_token_files(docs, definition, path, end_id=0)
+    want = set()
+    for r in docs.filter("doc_id IS NOT NULL").collect():
+        want |= {(r["doc_id"], place, token) for place, token in enumerate([*encoder.plain([r["text"] or ""])[0], 0])}
+    asked = [(i, place) for i, place, _ in want] + [(3, 10**6), (3, -1), (99, 0), (None, 0), (0, None), (3, 1)]
+    places = spark.createDataFrame(asked, "doc_id long, place long")
+    blocks = token_files.read_token_files(spark, path)
+    found = [tuple(r) for r in token_files.tokens_at(blocks, places).collect()]
+    assert set(found) == want and len(found) == len(want) + len(encoder.plain([ODD_TEXTS[3]])[0]) + 1  # document 3 is there twice
+    assert token_files.tokens_at(blocks, places.limit(0)).count() == 0
+
+
+def test_a_folder_without_documents(spark, definition):
+    path = fresh_path(spark, "token-files")
+    token_files.write_token_files(odd_docs(spark).limit(0), definition, path, end_id=0)
+    assert token_files.document_digests(token_files.read_token_files(spark, path)).count() == 0
+
+
 def test_context_limits_equal_sums_over_all_lengths(spark):
     found = [0, 3, 3, 1023, 1024, 5000, 5000, 5001]
     frame = spark.createDataFrame([(n,) for n in [*found, None]], "n_tokens long")
