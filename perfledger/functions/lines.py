@@ -51,6 +51,10 @@ BALANCE_LAYOUT = LineLayout(kind="balance", date_column="balance_date", date_tok
 # Cash-flow lines: customer,account,date,type,currency,amount
 FLOW_LAYOUT = LineLayout(kind="flow", date_column="flow_date", date_token=3)
 
+# Positions of fields that only one of the feeds has.
+HOLDING_TOKEN = 3
+TYPE_TOKEN = 4
+
 
 def tokens(line: Column) -> Column:
     """Comma tokens of a line with empty pieces removed."""

@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
-from perfledger.operators import analytics, history, quality, returns, statements, summaries
+from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, HOLDING_TOKEN, TYPE_TOKEN
+from perfledger.operators import analytics, attribution, history, quality, returns, statements, summaries
 from perfledger.operators.ordering import with_position
 from perfledger.operators.summaries import CUSTOMER
 from perfledger.plans import incremental, publish, repair, store
-from perfledger.session import fresh_path
+from perfledger.session import fresh_path, reliable_checkpoint
 from perfledger.sources import feeds, text
 
 ACCOUNT = ("customer_id", "account")
@@ -251,6 +251,22 @@ def currency_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def return_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each account contributed to its customer's standard return."""
+    return attribution.return_contributions(*map(reliable_checkpoint, valid_daily_tables(spark, tables_dir, ACCOUNT)))
+
+
+def fee_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What fees cost each customer: its standard return before and after them."""
+    flows = feeds.records_with(_flow_feed(spark, tables_dir), FLOW_LAYOUT, {"flow_type": TYPE_TOKEN})
+    return attribution.fee_impact(balance_periods(spark, tables_dir), flows)
+
+
+def allocation_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each holding's share of its customer's total and how far it moved since the balance date before."""
+    return attribution.allocation_changes(feeds.records_with(_balance_feed(spark, tables_dir), BALANCE_LAYOUT, {"holding": HOLDING_TOKEN}))
+
+
 # --- timelines ---------------------------------------------------------------
 
 
@@ -289,6 +305,11 @@ def _statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statements.monthly_statements(daily_balances(spark, tables_dir), flows)
 
 
+def average_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's average balance over the days of every quarter, on which management fees are charged."""
+    return history.average_daily_balances(*valid_daily_tables(spark, tables_dir))
+
+
 def as_of_balances(spark: SparkSession, tables_dir: str, as_of_date=None) -> DataFrame:
     """Each customer's balance as of a date (default 2024-12-31)."""
     return history.as_of_balances(daily_balances(spark, tables_dir), as_of_date or dt.date(2024, 12, 31))

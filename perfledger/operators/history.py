@@ -169,6 +169,43 @@ def linked(rate: Column, so_far: WindowSpec) -> Column:
     return F.when(F.count_if(rate.isNull()).over(so_far) == 0, F.product(1 + rate).over(so_far) - 1)
 
 
+def average_daily_balances(daily_balances: DataFrame, daily_flows: DataFrame) -> DataFrame:
+    """Average balance of each customer over the days of every quarter, between its first and last balance date.
+
+    On a day without a reported balance the latest one counts, with the flows since.
+    A balance stands until the customer's next balance or flow, so a row covers
+    all days up to then and is split only where a quarter ends.
+    """
+    customer = Window.partitionBy("customer_id")
+    by_day = customer.orderBy("day")
+    days = _timeline(daily_balances, daily_flows).groupBy("customer_id", "day").agg(
+        F.max("balance").alias("balance"), F.sum("cash_flow").alias("cash_flow")
+    )
+    reported = F.when(F.col("balance").isNotNull(), F.struct("day", "balance"))
+    known = days.select(
+        "customer_id",
+        "day",
+        F.last(reported, ignorenulls=True).over(by_day).alias("latest"),
+        F.max(reported["day"]).over(customer).alias("last_date"),
+        F.when(F.col("balance").isNull(), F.col("cash_flow")).alias("since"),
+    ).filter(F.col("latest").isNotNull() & (F.col("day") <= F.col("last_date")))
+    since = Window.partitionBy("customer_id", "latest.day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    standing = known.select(
+        "customer_id",
+        "day",
+        (F.col("latest.balance") + F.coalesce(F.sum("since").over(since), F.lit(0.0))).alias("balance"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.col("day")).alias("until"),
+    )
+    quarters = F.sequence(F.trunc("day", "quarter"), F.trunc("until", "quarter"), F.expr("INTERVAL 3 MONTHS"))
+    split = standing.withColumn("quarter", F.explode(quarters))
+    first = F.greatest("day", "quarter")
+    last = F.least(F.col("until"), F.date_sub(F.add_months("quarter", 3), 1))
+    counted = split.select("customer_id", "quarter", "balance", (F.datediff(last, first) + 1).cast("long").alias("days"))
+    return counted.groupBy("customer_id", "quarter").agg(
+        F.sum("days").alias("days"), (F.sum(F.col("balance") * F.col("days")) / F.sum("days")).alias("average_balance")
+    ).select("customer_id", "quarter", "days", "average_balance")
+
+
 def as_of_balances(daily_balances: DataFrame, as_of_date: dt.date) -> DataFrame:
     """Each customer's balance on its latest balance date on or before ``as_of_date``."""
     day = F.lit(as_of_date)

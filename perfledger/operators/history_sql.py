@@ -101,3 +101,20 @@ SELECT customer_id, begin_balance, end_balance, coalesce(net_flow, 0.0) AS net_f
        END AS window_return
 FROM b0 JOIN b1 USING (customer_id) LEFT JOIN fl USING (customer_id)
 """
+
+AVERAGE_DAILY_BALANCES_SQL = SUMMARIES_CTE + r""",
+days AS (
+  SELECT customer_id, unnest(generate_series(beginning_date, ending_date, INTERVAL 1 DAY))::DATE AS day FROM periods
+),
+reported AS (
+  SELECT d.customer_id, d.day, b.balance_date, b.balance
+  FROM days d ASOF JOIN daily_balances b ON d.customer_id = b.customer_id AND d.day >= b.balance_date
+),
+standing AS (
+  SELECT r.customer_id, r.day, r.balance + coalesce(sum(f.cash_flow), 0.0) AS balance
+  FROM reported r LEFT JOIN daily_flows f ON f.customer_id = r.customer_id AND f.flow_date > r.balance_date AND f.flow_date <= r.day
+  GROUP BY r.customer_id, r.day, r.balance
+)
+SELECT customer_id, date_trunc('quarter', day)::DATE AS quarter, count(*) AS days, sum(balance) / count(*) AS average_balance
+FROM standing GROUP BY ALL
+"""

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout, parse_lines
+from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout, parse_lines, token
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<tables_dir>/<name>.parquet``."""
@@ -103,6 +103,13 @@ def checked_records(feed: DataFrame, layout: LineLayout, *, extra: tuple[str, ..
     return parsed_once(check_lines(feed, layout), ["customer_id", layout.date_column, "amount", "valid", *extra])
 
 
+def records_with(feed: DataFrame, layout: LineLayout, more: dict[str, int]) -> DataFrame:
+    """Typed records of the valid lines with further tokens as they stand, by column name and position."""
+    extra = {name: lambda toks, position=position: token(toks, position) for name, position in more.items()}
+    columns = ["valid", "customer_id", layout.date_column, "amount", *more]
+    return parsed_once(parse_lines(feed, layout, (), extra), columns).filter("valid").drop("valid")
+
+
 def valid_balances(feed: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
     """Balance snapshots (customer_id, balance_date, amount) from the valid balance lines."""
     return valid_records(feed, BALANCE_LAYOUT, extra=extra)

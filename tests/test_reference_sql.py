@@ -4,14 +4,14 @@ import pytest
 from frames import assert_same_rows, duckdb_rows
 
 from perfledger import jobs
-from perfledger.operators import analytics_sql, history_sql, quality_sql, returns_sql, statements_sql, summaries_sql
+from perfledger.operators import analytics_sql, attribution_sql, history_sql, quality_sql, returns_sql, statements_sql, summaries_sql
 from perfledger.plans import repair_sql
 from perfledger.sources import feeds_sql
 
 # The statement NAME_SQL restates what the job name() returns.
 STATEMENTS = {
     name.removesuffix("_SQL").lower(): statement
-    for module in (analytics_sql, feeds_sql, history_sql, quality_sql, repair_sql, returns_sql, statements_sql, summaries_sql)
+    for module in (analytics_sql, attribution_sql, feeds_sql, history_sql, quality_sql, repair_sql, returns_sql, statements_sql, summaries_sql)
     for name, statement in vars(module).items()
     if name.endswith("_SQL")
 }
@@ -41,6 +41,9 @@ KEYS = {
     "segment_time_weighted_returns": ["segment", "month"],
     "monthly_statements": ["customer_id", "month"],
     "account_period_coverage": ["account_no", "month"],
+    "return_contributions": ["customer_id", "account"],
+    "allocation_changes": ["customer_id", "balance_date", "holding"],
+    "average_daily_balances": ["customer_id", "quarter"],
     "currency_mismatch_lines": ["feed", "file_id", "line_no"],
 }
 
