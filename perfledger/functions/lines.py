@@ -54,6 +54,8 @@ FLOW_LAYOUT = LineLayout(kind="flow", date_column="flow_date", date_token=3)
 # Positions of fields that only one of the feeds has.
 HOLDING_TOKEN = 3
 TYPE_TOKEN = 4
+# In both feeds.
+CURRENCY_TOKEN = 5
 
 
 def tokens(line: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, HOLDING_TOKEN, TYPE_TOKEN
+from perfledger.functions.lines import BALANCE_LAYOUT, CURRENCY_TOKEN, FLOW_LAYOUT, HOLDING_TOKEN, TYPE_TOKEN
 from perfledger.operators import analytics, attribution, history, quality, returns, statements, summaries
 from perfledger.operators.ordering import with_position
 from perfledger.operators.summaries import CUSTOMER
@@ -295,6 +295,14 @@ def monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statements.write_statements(spark, _statements(spark, tables_dir), fresh_path(spark, "statements"))
 
 
+def annual_income_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes each customer's yearly income by currency to one folder per year, from repaired deliveries, and returns it."""
+    more = {"flow_type": TYPE_TOKEN, "currency": CURRENCY_TOKEN}
+    lines = repair.repaired_lines(_flow_feed(spark, tables_dir), feeds.load_table(spark, tables_dir, "feed_files"), FLOW_LAYOUT, more)
+    income = statements.income_statements(repair.counted_lines(lines))
+    return statements.write_statements(spark, income, fresh_path(spark, "income-statements"), "year")
+
+
 def return_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volatility, worst month and deepest fall of each customer's monthly returns."""
     return statements.return_risk(_statements(spark, tables_dir))

@@ -13,10 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout, parse_lines, token
+from perfledger.functions.lines import BALANCE_LAYOUT, CURRENCY_TOKEN, FLOW_LAYOUT, LineLayout, parse_lines, token
 from perfledger.sources.feeds import check_lines, parsed_once
 
-CURRENCY_TOKEN = 5  # in both layouts
 SPREAD = 32
 
 

@@ -1,4 +1,4 @@
-"""Monthly statements and the risk figures that follow from them."""
+"""Monthly statements with the risk figures that follow from them, and yearly income statements."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from perfledger.operators.history import closed_intervals, flow_sum, linked, wei
 
 MONTHS_A_YEAR = 12
 
+#: Columns of an income statement and the type of the flow lines that each adds up.
+INCOME_TYPES = {"dividends": "DIV", "interest": "INT", "taxes": "TAX", "fees": "FEE"}
+
 
 def monthly_statements(daily_balances: DataFrame, flows: DataFrame) -> DataFrame:
     """Every customer's opening and closing balance, money in and out, gain and return of each month.
@@ -51,9 +54,23 @@ def monthly_statements(daily_balances: DataFrame, flows: DataFrame) -> DataFrame
     return rated.drop("weighted").withColumn("year_return", linked(F.col("month_return"), year))
 
 
-def write_statements(spark: SparkSession, statements: DataFrame, path: str) -> DataFrame:
-    """Writes one folder per month, a large month in several files, and returns the written statements."""
-    statements.hint("rebalance", F.col("month")).write.mode("errorifexists").partitionBy("month").parquet(path)
+def income_statements(flows: DataFrame) -> DataFrame:
+    """Dividends, interest, taxes and fees of each customer, calendar year and currency.
+
+    ``flows`` has ``customer_id``, ``day``, ``flow_type``, ``currency`` and ``amount``.
+    Amounts keep their sign, so money charged is negative and a reversal offsets
+    its original; the row stays even if they cancel.  Nothing is converted.
+    """
+    kind = F.col("flow_type")
+    return flows.filter(kind.isin(*INCOME_TYPES.values())).groupBy("customer_id", F.year("day").alias("year"), "currency").agg(
+        *[F.sum(F.when(kind == code, F.col("amount")).otherwise(0.0)).alias(name) for name, code in INCOME_TYPES.items()],
+        F.count("*").alias("lines"),
+    )
+
+
+def write_statements(spark: SparkSession, statements: DataFrame, path: str, period: str = "month") -> DataFrame:
+    """Writes one folder per period, a large one in several files, and returns the written statements."""
+    statements.hint("rebalance", F.col(period)).write.mode("errorifexists").partitionBy(period).parquet(path)
     return spark.read.schema(statements.schema).parquet(path).select(*statements.columns)
 
 

@@ -20,10 +20,12 @@ became of them.  The report and both side tables come from that table:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout, parse_lines, separated_amount
+from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout, parse_lines, separated_amount, token
 from perfledger.operators import returns, summaries
 from perfledger.operators.quality import normalized_customer_id
 from perfledger.sources.feeds import parsed_once
@@ -45,12 +47,15 @@ def replaced_files(feed: DataFrame, feed_files: DataFrame, kind: str) -> DataFra
     return files.withColumn("_place", F.row_number().over(latest_first)).filter("_place > 1").select("file_id").distinct()
 
 
-def repaired_lines(feed: DataFrame, feed_files: DataFrame, layout: LineLayout) -> DataFrame:
+def repaired_lines(feed: DataFrame, feed_files: DataFrame, layout: LineLayout, more: Mapping[str, int] | None = None) -> DataFrame:
     """Every row of a feed with its outcome, the reasons for it, and both the sent and the repaired values.
 
-    Rows without a file or line number are never taken for one another.
+    Rows without a file or line number are never taken for one another.  ``more``
+    names further columns and the token that each takes as it stands.
     """
+    more = more or {}
     whole = {"whole_amount": lambda toks: separated_amount(toks, layout.amount_token)}
+    whole |= {name: lambda toks, position=position: token(toks, position) for name, position in more.items()}
     parsed = parse_lines(feed, layout, ("file_id", "line_no", "loaded_at"), whole)
     rows = parsed_once(
         parsed.select(
@@ -64,14 +69,15 @@ def repaired_lines(feed: DataFrame, feed_files: DataFrame, layout: LineLayout) -
             F.col(layout.date_column).alias("day"),
             F.col("amount").alias("sent_amount"),
             F.coalesce("whole_amount", "amount").alias("amount"),
+            *more,
         ),
-        ("file_id", "line_no", "loaded_at", "valid", "reason", "line", "sent_customer_id", "day", "sent_amount", "amount"),
+        ("file_id", "line_no", "loaded_at", "valid", "reason", "line", "sent_customer_id", "day", "sent_amount", "amount", *more),
     )
     replaced = replaced_files(feed, feed_files, layout.kind).withColumn("_replaced", F.lit(True))
     unnumbered = F.col("file_id").isNull() | F.col("line_no").isNull()
     rows = rows.withColumn("_alone", F.when(unnumbered, F.monotonically_increasing_id())).join(replaced, "file_id", "left")
     copies = Window.partitionBy("file_id", "line_no", "_alone").orderBy(
-        F.desc("valid"), "loaded_at", "sent_customer_id", "day", "amount"
+        F.desc("valid"), "loaded_at", "sent_customer_id", "day", "amount", *more
     )
     rows = rows.withColumn("_copy", F.row_number().over(copies)).withColumn(
         "customer_id", normalized_customer_id(F.col("sent_customer_id"))
@@ -94,10 +100,15 @@ def repaired_lines(feed: DataFrame, feed_files: DataFrame, layout: LineLayout) -
     )
     return rows.select(
         F.lit(layout.kind).alias("feed"), "file_id", "line_no", "loaded_at", outcome.alias("outcome"), reason.alias("reason"),
-        "line", "sent_customer_id", "customer_id", "day", "sent_amount", "amount",
+        "line", "sent_customer_id", "customer_id", "day", "sent_amount", "amount", *more,
     )
 
 
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """The repaired rows that are left after dropping and rejecting."""
+    return lines.filter(F.col("outcome").isin(KEPT, CHANGED))
+
+
 def repaired_returns(
     spark: SparkSession, balance_feed: DataFrame, flow_feed: DataFrame, feed_files: DataFrame, root: str
 ) -> DataFrame:
@@ -114,8 +125,7 @@ def repaired_returns(
     ).write.parquet(f"{root}/rejects")
 
     def records(layout: LineLayout) -> DataFrame:
-        counted = F.col("outcome").isin(KEPT, CHANGED) & (F.col("feed") == layout.kind)
-        return written.filter(counted).select("customer_id", F.col("day").alias(layout.date_column), "amount")
+        return counted_lines(written).filter(F.col("feed") == layout.kind).select("customer_id", F.col("day").alias(layout.date_column), "amount")
 
     periods = summaries.balance_periods(summaries.daily_balances(records(BALANCE_LAYOUT)))
     return returns.portfolio_returns(periods, summaries.daily_flows(records(FLOW_LAYOUT)), method=returns.COMPAT)

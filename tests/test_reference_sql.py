@@ -41,6 +41,7 @@ KEYS = {
     "segment_time_weighted_returns": ["segment", "month"],
     "monthly_statements": ["customer_id", "month"],
     "account_period_coverage": ["account_no", "month"],
+    "annual_income_statements": ["customer_id", "year", "currency"],
     "return_contributions": ["customer_id", "account"],
     "allocation_changes": ["customer_id", "balance_date", "holding"],
     "average_daily_balances": ["customer_id", "quarter"],

@@ -7,7 +7,8 @@ import tempfile
 from feedrows import FEED_SCHEMA
 from pyspark.sql import functions as F
 
-from perfledger.functions.lines import separated_amount, tokens
+from perfledger.functions.lines import FLOW_LAYOUT, separated_amount, tokens
+from perfledger.operators import statements
 from perfledger.plans import repair
 
 FILES_SCHEMA = "file_id long, kind string, file_name string, source_system string, business_date date, delivered_at timestamp_ntz"
@@ -83,3 +84,14 @@ def test_amounts_go_on_after_thousands_separators(spark):
     rows = spark.createDataFrame([(f"c,a,x,2024-01-01,USD,{text}", text) for text in cases], "line string, text string")
     found = rows.select("text", separated_amount(tokens(F.col("line")), 6).alias("amount")).collect()
     assert {r["text"]: r["amount"] for r in found} == cases
+
+
+def test_income_is_the_same_after_a_file_was_sent_again(spark):
+    """Made-up income lines: a reversal, another currency, other types, the same file twice."""
+    lines = ["c1,a,2024-03-01,DIV,USD,1,500.00", "C1,a,2024-04-01,TAX,USD,-5", "C1,a,2024-04-01,TAX,USD,5", "C1,a,2024-05-01,DEP,USD,9", "C1,a,2024-05-01,fee,USD,9", "C1,a,2025-01-01,FEE,EUR,-2", "C1,a,broken,FEE,EUR,-2"]
+    once = [(1, n, line) for n, line in enumerate(lines)]
+    files = [(1, "flow", "f.csv", 1), (2, "flow", "f.csv", 2)]
+    for rows in (once, [*once, *((2, n, line) for _, n, line in once)]):
+        repaired = repair.repaired_lines(_feed(spark, rows), _files(spark, files), FLOW_LAYOUT, {"flow_type": 4, "currency": 5})
+        found = statements.income_statements(repair.counted_lines(repaired)).orderBy("year").collect()
+        assert [tuple(r) for r in found] == [("C1", 2024, "USD", 1500.0, 0.0, 0.0, 0.0, 3), ("C1", 2025, "EUR", 0.0, 0.0, 0.0, -2.0, 1)]
