@@ -2,11 +2,12 @@
 
 Feed lines arrive as files of feed rows (file_id, line_no, loaded_at, line).
 Every job parses lines with the same column expressions as the batch readers,
-keeps its running state in Spark's checkpointed state store, and writes each
-micro-batch to its own ``batch_id=<n>`` folder of an upsert table.  A batch
-that is replayed after a failure rewrites the same folder with the same rows,
-so a restart from the checkpoint neither loses nor doubles a line.  No job
-sets a watermark that drops data: late lines still count.
+adds what a micro-batch brings to what its upsert table held before, and writes
+the changed rows to the batch's own ``batch_id=<n>`` folder.  A batch that is
+replayed after a failure starts from the same earlier batches and rewrites the
+same folder with the same rows, so a restart from the checkpoint neither loses
+nor doubles a line.  The sums live in the table alone: no executor has to hold
+them in memory, and late lines always count.
 
 An upsert table is read as the latest row per key across batch folders.
 """
@@ -16,22 +17,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
 from perfledger.operators import returns, summaries
 from perfledger.session import list_names, path_exists
-from perfledger.sources.feeds import check_lines, parsed_once, valid_records
+from perfledger.sources.feeds import check_lines, checked_records, parsed_once
 
 FEED_SCHEMA = "file_id bigint, line_no bigint, loaded_at timestamp_ntz, line string"
 ON_TIME_DAYS = 8
+BYTES_PER_BATCH = 512 << 20
+COMPACT_EVERY = 20
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of feed rows from Parquet files appearing under ``source`` (a path or glob)."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def feed_stream(spark: SparkSession, source: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A stream of feed rows from Parquet files appearing under ``source`` (a path or glob).
+
+    Batches are bounded by size, so however many small files a feed is delivered in,
+    the number of batches follows the amount of data.
+    """
+    return spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
 
 
 class UpsertTable:
@@ -52,6 +59,26 @@ class UpsertTable:
             f"{self.path}/batch_id={batch_id}"
         )
 
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Adds ``changes``, one row of numbers per key, to the values held before the batch; only changed keys get a new row."""
+        before = self.history(before=batch_id)
+        if before is not None:
+            values = [c for c in changes.columns if c not in self.keys]
+            both = changes.withColumn("batch_id", F.lit(None).cast("long")).unionByName(before)
+            new = F.col("batch_id").isNull()
+
+            def total(name: str) -> Column:
+                held, added = F.max_by(name, "batch_id"), F.sum(F.when(new, F.col(name)))
+                return F.coalesce(held + added, held, added).alias(name)
+
+            summed = both.groupBy(*self.keys).agg(*map(total, values), F.max(new).alias("_changed"))
+            changes = summed.filter("_changed").drop("_changed")
+        self.write_batch(changes, batch_id)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows written by one batch."""
+        return self.spark.read.parquet(f"{self.path}/batch_id={batch_id}")
+
     def _snapshot(self, before: int | None = None) -> int | None:
         done = [
             int(n.split("=", 1)[1])
@@ -81,10 +108,12 @@ class UpsertTable:
         if rows is None:
             return None
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), "batch_id").alias("_row")
-        )
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+        return rows.groupBy(*self.keys).agg(*(F.max_by(c, "batch_id").alias(c) for c in values))
+
+    def compact_at(self, batch_id: int, every: int) -> None:
+        """Compacts the table at every so many batches."""
+        if batch_id > 0 and batch_id % every == 0:
+            self.compact(batch_id)
 
     def compact(self, batch_id: int) -> None:
         """Writes the latest row of every key, as of ``batch_id``, to a snapshot folder."""
@@ -105,14 +134,20 @@ class AppendTable(UpsertTable):
         return rows if rows is None else rows.drop("batch_id")
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _valid(stream: DataFrame, layout) -> DataFrame:
-    return valid_records(stream, layout)
+def _adding(table: UpsertTable, summarised, compact_every: int):
+    """A sink that adds the summary of each batch to ``table``."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.add_batch(summarised(batch), batch_id)
+        table.compact_at(batch_id, compact_every)
+
+    return sink
 
 
 def start_daily_flows(
@@ -122,26 +157,38 @@ def start_daily_flows(
     checkpoint: str,
     *,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Net flow per (customer, day) kept current as lines arrive; zero nets keep their row.
 
     Invalid lines go to the quarantine table with the reason.
     """
-    daily = summaries.daily_flows(_valid(flow_stream, FLOW_LAYOUT))
+
+    def daily(batch: DataFrame) -> DataFrame:
+        return summaries.daily_flows(checked_records(batch, FLOW_LAYOUT))
+
     checked = check_lines(flow_stream, FLOW_LAYOUT, keep_line=True)
     bad = checked.filter(~F.col("valid")).select("file_id", "line_no", "loaded_at", "reason", "line")
     return (
-        _start(daily, table.write_batch, f"{checkpoint}/daily", "update", available_now),
-        _start(bad, quarantine.write_batch, f"{checkpoint}/quarantine", "append", available_now),
+        _start(flow_stream, _adding(table, daily, compact_every), f"{checkpoint}/daily", available_now),
+        _start(bad, quarantine.write_batch, f"{checkpoint}/quarantine", available_now),
     )
 
 
 def start_flow_totals(
-    flow_stream: DataFrame, table: UpsertTable, checkpoint: str, *, available_now: bool = True
+    flow_stream: DataFrame,
+    table: UpsertTable,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Running sum of every flow per customer."""
-    totals = summaries.flow_totals(_valid(flow_stream, FLOW_LAYOUT))
-    return _start(totals, table.write_batch, checkpoint, "update", available_now)
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return summaries.flow_totals(checked_records(batch, FLOW_LAYOUT))
+
+    return _start(flow_stream, _adding(table, totals, compact_every), checkpoint, available_now)
 
 
 def start_balance_periods(
@@ -150,41 +197,41 @@ def start_balance_periods(
     checkpoint: str,
     *,
     available_now: bool = True,
-    compact_every: int = 20,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Each customer's period ends and end balances, current as balance lines arrive.
 
-    The sum of each customer's day is kept in the state store and added up by
-    Spark before any shuffle.  A later line can only widen a period, add to an end
-    or change nothing, so a batch compares the days it changed with the period ends
-    known before it, and never needs the days in between.
+    A later line can only widen a period, add to an end or change nothing.  So the
+    ends known before a batch and the ends within the batch are all that the new
+    ends follow from, never the days in between.
     """
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        try:
-            days = changed.withColumn("fresh", F.lit(1))
-            known = table.current(before=batch_id)
-            if known is not None:
-                ends = F.array(
-                    *(
-                        F.struct(F.col(f"{end}_date").alias("balance_date"), F.col(f"{end}_balance").alias("balance"))
-                        for end in ("beginning", "ending")
-                    )
-                )
-                stored = known.join(changed.select("customer_id").distinct(), "customer_id", "left_semi").select(
-                    "customer_id", F.inline(ends), F.lit(0).alias("fresh")
-                )
-                days = days.unionByName(stored)
-            latest = days.groupBy("customer_id", "balance_date").agg(F.max_by("balance", "fresh").alias("balance"))
-            table.write_batch(summaries.balance_periods(latest), batch_id)
-        finally:
-            changed.unpersist()
-        if batch_id > 0 and batch_id % compact_every == 0:
-            table.compact(batch_id)
+    def ends(periods: DataFrame) -> DataFrame:
+        both = F.array(
+            *(
+                F.struct(F.col(f"{end}_date").alias("balance_date"), F.col(f"{end}_balance").alias("balance"))
+                for end in ("beginning", "ending")
+            )
+        )
+        return periods.select("customer_id", F.inline(F.when(F.col("days") == 0, F.slice(both, 1, 1)).otherwise(both)))
 
-    daily = summaries.daily_balances(_valid(balance_stream, BALANCE_LAYOUT))
-    return _start(daily, sink, checkpoint, "update", available_now)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = summaries.balance_periods(summaries.daily_balances(checked_records(batch, BALANCE_LAYOUT)))
+        known = table.current(before=batch_id)
+        if known is None:
+            table.write_batch(fresh, batch_id)
+        else:
+            fresh = fresh.persist()
+            try:
+                stored = known.join(fresh.select("customer_id"), "customer_id", "left_semi")
+                days = ends(fresh).unionByName(ends(stored)).groupBy("customer_id", "balance_date")
+                periods = summaries.balance_periods(days.agg(F.sum("balance").alias("balance")))
+                table.write_batch(periods.hint("rebalance"), batch_id)
+            finally:
+                fresh.unpersist()
+        table.compact_at(batch_id, compact_every)
+
+    return _start(balance_stream, sink, checkpoint, available_now)
 
 
 def quarantined(balance_stream: DataFrame, flow_stream: DataFrame) -> DataFrame:
@@ -241,7 +288,7 @@ def start_line_check(
         finally:
             batch.unpersist()
 
-    return _start(quarantined(balance_stream, flow_stream), sink, checkpoint, "append", available_now)
+    return _start(quarantined(balance_stream, flow_stream), sink, checkpoint, available_now)
 
 
 def start_on_time_daily_flows(
@@ -252,26 +299,31 @@ def start_on_time_daily_flows(
     *,
     allowance_days: int = ON_TIME_DAYS,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Net daily flows of on-time lines, with late lines counted and sent to a side table.
 
     A line is on time when it is loaded before midnight starting its flow date
     plus ``allowance_days``.
     """
-    parsed = check_lines(flow_stream, FLOW_LAYOUT)
-    checked = parsed_once(parsed, parsed.columns).filter(F.col("valid"))
-    deadline = F.col("flow_date").cast("timestamp_ntz") + F.make_interval(days=F.lit(allowance_days))
-    classified = checked.withColumn("on_time", F.col("loaded_at") < deadline)
-    daily = classified.groupBy("customer_id", "flow_date").agg(
-        F.sum(F.when(F.col("on_time"), F.col("amount"))).alias("cash_flow"),
-        F.count_if(F.col("on_time")).alias("on_time_lines"),
-        F.count_if(~F.col("on_time")).alias("late_lines"),
-    )
-    late = classified.filter(~F.col("on_time")).select(
+
+    def classified(rows: DataFrame) -> DataFrame:
+        parsed = check_lines(rows, FLOW_LAYOUT)
+        deadline = F.col("flow_date").cast("timestamp_ntz") + F.make_interval(days=F.lit(allowance_days))
+        return parsed_once(parsed, parsed.columns).filter("valid").withColumn("on_time", F.col("loaded_at") < deadline)
+
+    def daily(batch: DataFrame) -> DataFrame:
+        return classified(batch).groupBy("customer_id", "flow_date").agg(
+            F.sum(F.when(F.col("on_time"), F.col("amount"))).alias("cash_flow"),
+            F.count_if(F.col("on_time")).alias("on_time_lines"),
+            F.count_if(~F.col("on_time")).alias("late_lines"),
+        )
+
+    late = classified(flow_stream).filter(~F.col("on_time")).select(
         "file_id", "line_no", "loaded_at", "customer_id", "flow_date", "amount"
     )
-    q1 = _start(daily, table.write_batch, f"{checkpoint}/daily", "update", available_now)
-    q2 = _start(late, late_lines.write_batch, f"{checkpoint}/late", "append", available_now)
+    q1 = _start(flow_stream, _adding(table, daily, compact_every), f"{checkpoint}/daily", available_now)
+    q2 = _start(late, late_lines.write_batch, f"{checkpoint}/late", available_now)
     return q1, q2
 
 
@@ -291,38 +343,32 @@ def start_returns(
     checkpoint: str,
     *,
     available_now: bool = True,
-    compact_every: int = 20,
+    compact_every: int = COMPACT_EVERY,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The compat report kept current from both streams; invalid lines go to quarantine.
 
-    Daily sums per (feed, customer, day) live in the state store.  Each batch
-    upserts the changed daily rows and recomputes the report rows of the
-    customers it touched from the current daily tables; every
+    Each batch adds its sums per (feed, customer, day) to the daily table and
+    recomputes the report rows of the customers it touched from there; every
     ``compact_every`` batches the daily table is compacted into a snapshot.
     """
     rows = quarantined(balance_stream, flow_stream)
-    sums = rows.filter(F.col("valid")).groupBy("feed", "customer_id", "day").agg(F.sum("amount").alias("amount"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            daily.write_batch(batch, batch_id)
-            if batch_id > 0 and batch_id % compact_every == 0:
-                daily.compact(batch_id)
-            touched = batch.select("customer_id").distinct()
-            current = daily.current().join(touched, "customer_id", "left_semi")
-            daily_bal = current.filter(F.col("feed") == "balance").select(
-                "customer_id", F.col("day").alias("balance_date"), F.col("amount").alias("balance")
-            )
-            daily_flow = current.filter(F.col("feed") == "flow").select(
-                "customer_id", F.col("day").alias("flow_date"), F.col("amount").alias("cash_flow")
-            )
-            periods = summaries.balance_periods(daily_bal)
-            report.write_batch(returns.portfolio_returns(periods, daily_flow, method=returns.COMPAT), batch_id)
-        finally:
-            batch.unpersist()
+        daily.add_batch(batch.groupBy("feed", "customer_id", "day").agg(F.sum("amount").alias("amount")), batch_id)
+        daily.compact_at(batch_id, compact_every)
+        touched = daily.batch(batch_id).select("customer_id").distinct()
+        current = daily.current().join(touched, "customer_id", "left_semi")
+        daily_bal = current.filter(F.col("feed") == "balance").select(
+            "customer_id", F.col("day").alias("balance_date"), F.col("amount").alias("balance")
+        )
+        daily_flow = current.filter(F.col("feed") == "flow").select(
+            "customer_id", F.col("day").alias("flow_date"), F.col("amount").alias("cash_flow")
+        )
+        periods = summaries.balance_periods(daily_bal)
+        report.write_batch(returns.portfolio_returns(periods, daily_flow, method=returns.COMPAT), batch_id)
 
+    good = rows.filter(F.col("valid")).select("feed", "customer_id", "day", "amount")
     bad = rows.filter(~F.col("valid")).select("feed", "file_id", "line_no", "loaded_at", "reason", "line")
-    q1 = _start(sums, sink, f"{checkpoint}/report", "update", available_now)
-    q2 = _start(bad, quarantine.write_batch, f"{checkpoint}/quarantine", "append", available_now)
+    q1 = _start(good, sink, f"{checkpoint}/report", available_now)
+    q2 = _start(bad, quarantine.write_batch, f"{checkpoint}/quarantine", available_now)
     return q1, q2

@@ -74,3 +74,77 @@ def test_daily_flow_stream_quarantines_invalid_lines_across_a_restart(spark):
     everything = spark.read.parquet(os.path.join(work, "source", "part-*"))
     expected = summaries.daily_flows(feeds.valid_flows(everything)).collect()
     assert {tuple(r)[:2]: r.cash_flow for r in table.current().collect()} == {tuple(r)[:2]: r.cash_flow for r in expected}
+
+
+def _many_small_files(spark, work):
+    """The made-up lines of both feeds, each in six files, as streams."""
+    found = []
+    for name, lines in (("balances", FIRST + SECOND), ("flows", FLOW_LINES)):
+        rows = [(1, i + 1, dt.datetime(2024, 1, 12), line) for i, line in enumerate(lines)]
+        path = os.path.join(work, name)
+        spark.createDataFrame(rows, FEED_SCHEMA).repartition(6).write.parquet(path)
+        found.append(streams.feed_stream(spark, os.path.join(path, "*.parquet")))
+    return found
+
+
+def _batches(*tables):
+    return [sorted(n for n in os.listdir(table.path) if n.startswith("batch_id=")) for table in tables]
+
+
+def test_small_files_of_a_feed_are_one_batch_of_periods(spark):
+    work = tempfile.mkdtemp(prefix="perfledger-stream-")
+    balances, _ = _many_small_files(spark, work)
+    table = streams.UpsertTable(spark, os.path.join(work, "periods"), ["customer_id"])
+    streams.start_balance_periods(balances, table, os.path.join(work, "ckpt")).awaitTermination()
+    assert _batches(table) == [["batch_id=0"]]
+    assert not os.path.exists(os.path.join(work, "ckpt", "state"))
+
+
+def test_small_files_of_both_feeds_are_one_batch_of_the_report(spark):
+    work = tempfile.mkdtemp(prefix="perfledger-stream-")
+    daily = streams.UpsertTable(spark, os.path.join(work, "daily"), ["feed", "customer_id", "day"])
+    report = streams.UpsertTable(spark, os.path.join(work, "report"), ["customer_id"])
+    quarantine = streams.AppendTable(spark, os.path.join(work, "quarantine"))
+    for query in streams.start_returns(*_many_small_files(spark, work), daily, report, quarantine, os.path.join(work, "ckpt")):
+        query.awaitTermination()
+    assert _batches(daily, report) == [["batch_id=0"]] * 2
+    assert not os.path.exists(os.path.join(work, "ckpt", "report", "state"))
+
+
+def test_small_files_of_both_feeds_are_checked_in_one_batch(spark):
+    work = tempfile.mkdtemp(prefix="perfledger-stream-")
+    tables = [streams.AppendTable(spark, os.path.join(work, name)) for name in ("good-balances", "good-flows", "bad")]
+    streams.start_line_check(*_many_small_files(spark, work), *tables, os.path.join(work, "ckpt")).awaitTermination()
+    assert _batches(*tables) == [["batch_id=0"]] * 3
+
+
+def test_flow_sums_need_no_state_beside_their_tables(spark):
+    work = tempfile.mkdtemp(prefix="perfledger-stream-")
+    _, flows = _many_small_files(spark, work)
+    days = ["customer_id", "flow_date"]
+    totals, daily, on_time = (
+        streams.UpsertTable(spark, os.path.join(work, name), keys)
+        for name, keys in (("totals", ["customer_id"]), ("daily", days), ("on-time", days))
+    )
+    side = [streams.AppendTable(spark, os.path.join(work, name)) for name in ("quarantine", "late")]
+    queries = [
+        streams.start_flow_totals(flows, totals, os.path.join(work, "ckpt", "totals")),
+        *streams.start_daily_flows(flows, daily, side[0], os.path.join(work, "ckpt", "flows")),
+        *streams.start_on_time_daily_flows(flows, on_time, side[1], os.path.join(work, "ckpt", "on-time")),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    assert _batches(totals, daily, on_time) == [["batch_id=0"]] * 3
+    assert not [path for path, _, _ in os.walk(os.path.join(work, "ckpt")) if os.path.basename(path) == "state"]
+
+
+def test_added_batches_sum_up_and_can_be_replayed(spark):
+    table = streams.UpsertTable(spark, os.path.join(tempfile.mkdtemp(), "t"), ["k"])
+    schema = "k string, v double, n long"
+    table.add_batch(spark.createDataFrame([("a", 1.0, 1), ("b", None, 2), (None, 4.0, 1)], schema), 0)
+    for _ in range(2):
+        table.add_batch(spark.createDataFrame([("a", None, 5), ("b", 2.5, 1), (None, 1.0, 1)], schema), 1)
+        table.compact(1)
+    table.add_batch(spark.createDataFrame([("a", 2.0, 1)], schema), 2)
+    assert {tuple(r) for r in table.current().collect()} == {("a", 3.0, 7), ("b", 2.5, 3), (None, 5.0, 2)}
+    assert [tuple(r) for r in table.batch(2).select("k", "v", "n").collect()] == [("a", 3.0, 7)]
