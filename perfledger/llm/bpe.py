@@ -233,6 +233,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, outputs: Sequence[str] = ("ids
         ids = np.array(join_all(encoder.plain, list(zip(leaves["text"].to_pylist(), leaves["ids"].to_pylist()))), np.int32)
         return pa.Table.from_arrays([leaves["doc_id"][:1], *_results(encoder, ids, np.array([0, len(ids)]), outputs)], names)
 
+    texts.small_batches(docs.sparkSession)
     rows = docs.select("doc_id", "text")
     long = F.coalesce(F.length("text"), F.lit(0)) > leaf_chars
     leaf = f"row long, doc_id {id_type.simpleString()}, leaf int, text string"

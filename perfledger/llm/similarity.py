@@ -129,7 +129,7 @@ class Shingles:
 
 def _nodes(docs: DataFrame, scheme: Shingles) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.slices(batches):
+        for batch in texts.slices(batches, size=texts.SMALL_SLICE_BYTES):
             found = [(len(s), scheme.node(s)) for s in scheme.sets(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([n for n, _ in found], pa.int64()), pa.array([x for _, x in found], pa.int64())], ["doc_id", "n_shingles", "node"])
 
@@ -243,7 +243,7 @@ def _node_sets(docs: DataFrame, scheme: Shingles, wanted: DataFrame) -> DataFram
     field[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).astype(np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.slices(batches):
+        for batch in texts.slices(batches, size=texts.SMALL_SLICE_BYTES):
             sets = {scheme.node(s): s for s in scheme.sets(batch["text"]) if len(s)}
             sets = {n: s for n, s in sets.items() if field[(n % FILTER_BITS) // 32] >> np.uint32(n % 32) & np.uint32(1)}
             yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([len(s) for s in sets.values()], pa.int64()), pa.array([s.tobytes() for s in sets.values()], pa.binary()), pa.array([counts(s) for s in sets.values()], pa.binary())], ["node", "size", "shingles", "counts"])

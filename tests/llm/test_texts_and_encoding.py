@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from perfledger.llm import bpe, lengths, texts, token_files
 from perfledger.session import fresh_path
+from pyspark.sql.types import LongType
 
 ODD_TEXTS = ["", None, "  \n", "a  b \n\n  c  d　 e", "it's 's'' ''''re <|endoftext|> x.y,z", "Éá été! 12.5%", "x" * 300, "One two. " * 90]
 
@@ -117,3 +118,14 @@ def test_words_are_runs_without_ascii_space():
     words = texts.Words(pa.array(["A b\x0bc", None, "", " b d ", "c"]), fold_case=True)
     assert words.counts().tolist() == [3, 0, 0, 1, 1]
     assert words.hashes[2] == words.hashes[4] and len(set(words.hashes.tolist())) == 4
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+
+    def received(column: pa.Array) -> pa.Array:
+        return pa.array([column.buffers()[2].size] * len(column), pa.int64())
+
+    found = texts.annotate(docs, "bytes", LongType(), received, ["doc_id"]).agg({"doc_id": "count", "bytes": "max"}).first()
+    assert found["count(doc_id)"] == 4000
+    assert found["max(bytes)"] <= 2 * texts.BATCH_BYTES
