@@ -24,7 +24,7 @@ BAD_AMOUNT = "bad_amount"
 MIN_TOKENS = 6
 
 # A date token must be written exactly yyyy-MM-dd and name a real calendar day.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An amount token, once surrounding white space is trimmed, is a plain decimal
 # number: optional sign, digits, optional point and fraction, optional exponent.
 AMOUNT_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
@@ -70,12 +70,12 @@ def token(toks: Column, position: int) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A strict yyyy-MM-dd date, or NULL for any other spelling or a day that does not exist."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def parse_amount(text: Column) -> Column:
     """A decimal amount with surrounding white space trimmed, or NULL when it is not one."""
-    return F.when(text.rlike(AMOUNT_TEXT), F.regexp_extract(text, r"^\s*(\S+)\s*$", 1).try_cast("double"))
+    return F.when(text.rlike(AMOUNT_TEXT), text.try_cast("double"))
 
 
 def separated_amount(toks: Column, position: int) -> Column:

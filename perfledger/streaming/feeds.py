@@ -14,14 +14,14 @@ An upsert table is read as the latest row per key across batch folders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT
+from perfledger.functions.lines import BALANCE_LAYOUT, FLOW_LAYOUT, LineLayout
 from perfledger.operators import returns, summaries
 from perfledger.session import list_names, path_exists
 from perfledger.sources.feeds import check_lines, checked_records, parsed_once
@@ -150,6 +150,29 @@ def _adding(table: UpsertTable, summarised, compact_every: int):
     return sink
 
 
+def _parsed_once(*sinks: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A sink that hands each batch to several others, which share its parsed rows instead of parsing the lines again."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for each in sinks:
+                each(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return sink
+
+
+def _rejects(table: AppendTable, *columns: str) -> Callable[[DataFrame, int], None]:
+    """A sink that writes the invalid lines of each batch to ``table``."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch.filter("rejected IS NOT NULL").select(*columns, "rejected.*"), batch_id)
+
+    return sink
+
+
 def start_daily_flows(
     flow_stream: DataFrame,
     table: UpsertTable,
@@ -158,21 +181,17 @@ def start_daily_flows(
     *,
     available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> tuple[StreamingQuery, ...]:
     """Net flow per (customer, day) kept current as lines arrive; zero nets keep their row.
 
     Invalid lines go to the quarantine table with the reason.
     """
 
     def daily(batch: DataFrame) -> DataFrame:
-        return summaries.daily_flows(checked_records(batch, FLOW_LAYOUT))
+        return summaries.daily_flows(batch.filter("rejected IS NULL").withColumnRenamed("day", "flow_date"))
 
-    checked = check_lines(flow_stream, FLOW_LAYOUT, keep_line=True)
-    bad = checked.filter(~F.col("valid")).select("file_id", "line_no", "loaded_at", "reason", "line")
-    return (
-        _start(flow_stream, _adding(table, daily, compact_every), f"{checkpoint}/daily", available_now),
-        _start(bad, quarantine.write_batch, f"{checkpoint}/quarantine", available_now),
-    )
+    sink = _parsed_once(_rejects(quarantine), _adding(table, daily, compact_every))
+    return (_start(_tagged(flow_stream, FLOW_LAYOUT), sink, f"{checkpoint}/daily", available_now),)
 
 
 def start_flow_totals(
@@ -234,25 +253,26 @@ def start_balance_periods(
     return _start(balance_stream, sink, checkpoint, available_now)
 
 
-def quarantined(balance_stream: DataFrame, flow_stream: DataFrame) -> DataFrame:
-    """Both feeds' rows with feed, validity, reason and parsed fields, as one stream."""
-
-    def tagged(stream: DataFrame, layout) -> DataFrame:
-        checked = check_lines(stream, layout, keep_line=True).select(
-            F.lit(layout.kind).alias("feed"),
-            "file_id",
-            "line_no",
-            "loaded_at",
-            "valid",
-            "reason",
-            "line",
-            "customer_id",
-            F.col(layout.date_column).alias("day"),
-            "amount",
-        )
-        return parsed_once(checked, checked.columns)
+def _tagged(stream: DataFrame, layout: LineLayout) -> DataFrame:
+    """A feed's rows: feed, customer_id, day and amount of valid lines, and in ``rejected`` all about an invalid one.
+
+    So few columns make it cheap to keep a batch while it is written to several tables.
+    """
+    checked = check_lines(stream, layout, keep_line=True)
+    rejected = F.when(~F.col("valid"), F.struct("file_id", "line_no", "loaded_at", "reason", "line"))
+    checked = checked.select(
+        F.lit(layout.kind).alias("feed"),
+        rejected.alias("rejected"),
+        "customer_id",
+        F.col(layout.date_column).alias("day"),
+        "amount",
+    )
+    return parsed_once(checked, checked.columns)
 
-    return tagged(balance_stream, BALANCE_LAYOUT).unionByName(tagged(flow_stream, FLOW_LAYOUT))
+
+def quarantined(balance_stream: DataFrame, flow_stream: DataFrame) -> DataFrame:
+    """Both feeds' rows with parsed fields or what was wrong, as one stream."""
+    return _tagged(balance_stream, BALANCE_LAYOUT).unionByName(_tagged(flow_stream, FLOW_LAYOUT))
 
 
 def start_line_check(
@@ -267,27 +287,13 @@ def start_line_check(
 ) -> StreamingQuery:
     """Routes valid lines to typed balance and flow tables and invalid ones to a quarantine table."""
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            good = batch.filter(F.col("valid"))
-            balances.write_batch(
-                good.filter(F.col("feed") == "balance").select(
-                    "customer_id", F.col("day").alias("balance_date"), "amount"
-                ),
-                batch_id,
-            )
-            flows.write_batch(
-                good.filter(F.col("feed") == "flow").select("customer_id", F.col("day").alias("flow_date"), "amount"),
-                batch_id,
-            )
-            quarantine.write_batch(
-                batch.filter(~F.col("valid")).select("feed", "file_id", "line_no", "loaded_at", "reason", "line"),
-                batch_id,
-            )
-        finally:
-            batch.unpersist()
+    def typed(batch: DataFrame, batch_id: int) -> None:
+        good = batch.filter("rejected IS NULL")
+        for table, layout in ((balances, BALANCE_LAYOUT), (flows, FLOW_LAYOUT)):
+            rows = good.filter(F.col("feed") == layout.kind)
+            table.write_batch(rows.select("customer_id", F.col("day").alias(layout.date_column), "amount"), batch_id)
 
+    sink = _parsed_once(typed, _rejects(quarantine, "feed"))
     return _start(quarantined(balance_stream, flow_stream), sink, checkpoint, available_now)
 
 
@@ -300,31 +306,37 @@ def start_on_time_daily_flows(
     allowance_days: int = ON_TIME_DAYS,
     available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> tuple[StreamingQuery, ...]:
     """Net daily flows of on-time lines, with late lines counted and sent to a side table.
 
     A line is on time when it is loaded before midnight starting its flow date
     plus ``allowance_days``.
     """
 
-    def classified(rows: DataFrame) -> DataFrame:
-        parsed = check_lines(rows, FLOW_LAYOUT)
-        deadline = F.col("flow_date").cast("timestamp_ntz") + F.make_interval(days=F.lit(allowance_days))
-        return parsed_once(parsed, parsed.columns).filter("valid").withColumn("on_time", F.col("loaded_at") < deadline)
+    parsed = check_lines(flow_stream, FLOW_LAYOUT)
+    deadline = F.col("flow_date").cast("timestamp_ntz") + F.make_interval(days=F.lit(allowance_days))
+    on_time = F.col("loaded_at") < deadline
+    classified = parsed_once(parsed, parsed.columns).filter("valid").select(
+        on_time.alias("on_time"),
+        F.when(~on_time, F.struct("file_id", "line_no", "loaded_at")).alias("late"),
+        "customer_id",
+        "flow_date",
+        "amount",
+    )
 
     def daily(batch: DataFrame) -> DataFrame:
-        return classified(batch).groupBy("customer_id", "flow_date").agg(
+        return batch.groupBy("customer_id", "flow_date").agg(
             F.sum(F.when(F.col("on_time"), F.col("amount"))).alias("cash_flow"),
             F.count_if(F.col("on_time")).alias("on_time_lines"),
             F.count_if(~F.col("on_time")).alias("late_lines"),
         )
 
-    late = classified(flow_stream).filter(~F.col("on_time")).select(
-        "file_id", "line_no", "loaded_at", "customer_id", "flow_date", "amount"
-    )
-    q1 = _start(flow_stream, _adding(table, daily, compact_every), f"{checkpoint}/daily", available_now)
-    q2 = _start(late, late_lines.write_batch, f"{checkpoint}/late", available_now)
-    return q1, q2
+    def late(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter("late IS NOT NULL").select("late.*", "customer_id", "flow_date", "amount")
+        late_lines.write_batch(rows, batch_id)
+
+    sink = _parsed_once(late, _adding(table, daily, compact_every))
+    return (_start(classified, sink, f"{checkpoint}/daily", available_now),)
 
 
 def on_time_result(table: UpsertTable) -> DataFrame:
@@ -344,18 +356,18 @@ def start_returns(
     *,
     available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> tuple[StreamingQuery, ...]:
     """The compat report kept current from both streams; invalid lines go to quarantine.
 
     Each batch adds its sums per (feed, customer, day) to the daily table and
     recomputes the report rows of the customers it touched from there; every
     ``compact_every`` batches the daily table is compacted into a snapshot.
     """
-    rows = quarantined(balance_stream, flow_stream)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        daily.add_batch(batch.groupBy("feed", "customer_id", "day").agg(F.sum("amount").alias("amount")), batch_id)
-        daily.compact_at(batch_id, compact_every)
+    def sums(batch: DataFrame) -> DataFrame:
+        return batch.filter("rejected IS NULL").groupBy("feed", "customer_id", "day").agg(F.sum("amount").alias("amount"))
+
+    def recompute(batch_id: int) -> None:
         touched = daily.batch(batch_id).select("customer_id").distinct()
         current = daily.current().join(touched, "customer_id", "left_semi")
         daily_bal = current.filter(F.col("feed") == "balance").select(
@@ -367,8 +379,10 @@ def start_returns(
         periods = summaries.balance_periods(daily_bal)
         report.write_batch(returns.portfolio_returns(periods, daily_flow, method=returns.COMPAT), batch_id)
 
-    good = rows.filter(F.col("valid")).select("feed", "customer_id", "day", "amount")
-    bad = rows.filter(~F.col("valid")).select("feed", "file_id", "line_no", "loaded_at", "reason", "line")
-    q1 = _start(good, sink, f"{checkpoint}/report", available_now)
-    q2 = _start(bad, quarantine.write_batch, f"{checkpoint}/quarantine", available_now)
-    return q1, q2
+    parsed = _parsed_once(_rejects(quarantine, "feed"), _adding(daily, sums, compact_every))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed(batch, batch_id)
+        recompute(batch_id)
+
+    return (_start(quarantined(balance_stream, flow_stream), sink, f"{checkpoint}/report", available_now),)

@@ -111,6 +111,30 @@ def test_small_files_of_both_feeds_are_one_batch_of_the_report(spark):
     assert not os.path.exists(os.path.join(work, "ckpt", "report", "state"))
 
 
+def test_rejected_and_late_lines_come_from_the_pass_that_sums(spark):
+    work = tempfile.mkdtemp(prefix="perfledger-stream-")
+    balances, flows = _many_small_files(spark, work)
+    days = ["customer_id", "flow_date"]
+    tables = {
+        name: streams.UpsertTable(spark, os.path.join(work, name), keys)
+        for name, keys in (("sums", ["feed", "customer_id", "day"]), ("report", ["customer_id"]), ("daily", days), ("on-time", days))
+    }
+    bad, bad_flows, late = (streams.AppendTable(spark, os.path.join(work, name)) for name in ("bad", "bad-flows", "late"))
+    started = [
+        streams.start_returns(balances, flows, tables["sums"], tables["report"], bad, os.path.join(work, "ckpt", "returns")),
+        streams.start_daily_flows(flows, tables["daily"], bad_flows, os.path.join(work, "ckpt", "daily")),
+        streams.start_on_time_daily_flows(flows, tables["on-time"], late, os.path.join(work, "ckpt", "on-time")),
+    ]
+    for queries in started:
+        assert len(queries) == 1
+        queries[0].awaitTermination()
+    lines = [r.line for r in bad.current().filter("feed = 'balance'").collect()]
+    assert "bad line" in lines and set(lines) <= set(FIRST + SECOND)
+    everything = feeds.valid_flows(spark.read.parquet(os.path.join(work, "flows")), extra=("file_id", "line_no", "loaded_at"))
+    expected = everything.filter("loaded_at >= flow_date + INTERVAL 8 DAYS").select("file_id", "line_no", "loaded_at", "customer_id", "flow_date", "amount")
+    assert sorted(map(tuple, late.current().collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_small_files_of_both_feeds_are_checked_in_one_batch(spark):
     work = tempfile.mkdtemp(prefix="perfledger-stream-")
     tables = [streams.AppendTable(spark, os.path.join(work, name)) for name in ("good-balances", "good-flows", "bad")]
