@@ -1,15 +1,15 @@
 """Structured Streaming jobs over the feeds.
 
 Feed lines arrive as files of feed rows (file_id, line_no, loaded_at, line).
-Every job parses lines with the same column expressions as the batch readers,
-adds what a micro-batch brings to what its upsert table held before, and writes
-the changed rows to the batch's own ``batch_id=<n>`` folder.  A batch that is
-replayed after a failure starts from the same earlier batches and rewrites the
-same folder with the same rows, so a restart from the checkpoint neither loses
-nor doubles a line.  The sums live in the table alone: no executor has to hold
-them in memory, and late lines always count.
-
-An upsert table is read as the latest row per key across batch folders.
+Every job parses lines with the same column expressions as the batch readers
+and writes what a micro-batch brings to the batch's own ``batch_id=<n>`` folder
+of an upsert table.  A batch that is replayed after a failure rewrites the same
+folder with the same rows, so a restart from the checkpoint neither loses nor
+doubles a line.  The sums live in the table alone: no executor has to hold them
+in memory, and late lines always count.
+
+An upsert table is read as one row per key across batch folders: the latest one,
+or the sum of all where batches add to what was there.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ FEED_SCHEMA = "file_id bigint, line_no bigint, loaded_at timestamp_ntz, line str
 ON_TIME_DAYS = 8
 BYTES_PER_BATCH = 512 << 20
 COMPACT_EVERY = 20
+ADDED = "_added"  # a column of tables whose rows add up
 
 
 def feed_stream(spark: SparkSession, source: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -42,9 +43,13 @@ def feed_stream(spark: SparkSession, source: str, bytes_per_batch: int = BYTES_P
 
 
 class UpsertTable:
-    """A table kept as one Parquet folder per micro-batch; the latest row per key wins.
+    """A table kept as one Parquet folder per micro-batch.
 
-    ``compact`` writes the latest rows into a snapshot folder; reads then take
+    A table is filled by ``write_batch``, where the latest row per key wins, or by
+    ``add_batch``, where the rows of a key add up.  An added batch costs as much as
+    the batch is large, however much the table holds already.
+
+    ``compact`` writes the current rows into a snapshot folder; reads then take
     the newest snapshot plus the batch folders after it, so a long-running
     stream does not re-read every batch it ever wrote.
     """
@@ -60,24 +65,20 @@ class UpsertTable:
         )
 
     def add_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Adds ``changes``, one row of numbers per key, to the values held before the batch; only changed keys get a new row."""
-        before = self.history(before=batch_id)
-        if before is not None:
-            values = [c for c in changes.columns if c not in self.keys]
-            both = changes.withColumn("batch_id", F.lit(None).cast("long")).unionByName(before)
-            new = F.col("batch_id").isNull()
-
-            def total(name: str) -> Column:
-                held, added = F.max_by(name, "batch_id"), F.sum(F.when(new, F.col(name)))
-                return F.coalesce(held + added, held, added).alias(name)
+        """Adds ``changes``, one row of numbers per key, to the values held before the batch."""
+        self.write_batch(changes.withColumn(ADDED, F.lit(True)), batch_id)
 
-            summed = both.groupBy(*self.keys).agg(*map(total, values), F.max(new).alias("_changed"))
-            changes = summed.filter("_changed").drop("_changed")
-        self.write_batch(changes, batch_id)
+    def written(self, batch_id: int) -> DataFrame:
+        """The rows as one batch wrote them."""
+        return self.spark.read.parquet(f"{self.path}/batch_id={batch_id}")
 
     def batch(self, batch_id: int) -> DataFrame:
-        """The rows written by one batch."""
-        return self.spark.read.parquet(f"{self.path}/batch_id={batch_id}")
+        """The rows of the keys that one batch changed, as they stood after it."""
+        rows = self.written(batch_id)
+        if ADDED not in rows.columns:
+            return rows
+        current, changed = self.current(before=batch_id + 1), rows.select(*self.keys)
+        return current.join(changed, reduce(Column.__and__, (current[k].eqNullSafe(changed[k]) for k in self.keys)), "left_semi")
 
     def _snapshot(self, before: int | None = None) -> int | None:
         done = [
@@ -103,11 +104,13 @@ class UpsertTable:
         return reduce(DataFrame.unionByName, frames) if frames else None
 
     def current(self, before: int | None = None) -> DataFrame | None:
-        """The latest row of each key, as of the batches ``before`` one if given; None if there are none."""
+        """The row of each key, as of the batches ``before`` one if given; None if there are none."""
         rows = self.history(before)
         if rows is None:
             return None
-        values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        values = [c for c in rows.columns if c not in (*self.keys, "batch_id", ADDED)]
+        if ADDED in rows.columns:
+            return rows.groupBy(*self.keys).agg(*(F.sum(c).alias(c) for c in values))
         return rows.groupBy(*self.keys).agg(*(F.max_by(c, "batch_id").alias(c) for c in values))
 
     def compact_at(self, batch_id: int, every: int) -> None:
@@ -116,11 +119,14 @@ class UpsertTable:
             self.compact(batch_id)
 
     def compact(self, batch_id: int) -> None:
-        """Writes the latest row of every key, as of ``batch_id``, to a snapshot folder."""
+        """Writes the row of every key, as of ``batch_id``, to a snapshot folder."""
         target = f"{self.path}/snapshot={batch_id}"
         if path_exists(self.spark, f"{target}/_SUCCESS"):
             return
-        self.current().withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(target)
+        rows = self.current().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if ADDED in self.history().columns:
+            rows = rows.withColumn(ADDED, F.lit(True))
+        rows.write.mode("overwrite").parquet(target)
 
 
 class AppendTable(UpsertTable):
@@ -368,7 +374,7 @@ def start_returns(
         return batch.filter("rejected IS NULL").groupBy("feed", "customer_id", "day").agg(F.sum("amount").alias("amount"))
 
     def recompute(batch_id: int) -> None:
-        touched = daily.batch(batch_id).select("customer_id").distinct()
+        touched = daily.written(batch_id).select("customer_id").distinct()
         current = daily.current().join(touched, "customer_id", "left_semi")
         daily_bal = current.filter(F.col("feed") == "balance").select(
             "customer_id", F.col("day").alias("balance_date"), F.col("amount").alias("balance")

@@ -172,3 +172,15 @@ def test_added_batches_sum_up_and_can_be_replayed(spark):
     table.add_batch(spark.createDataFrame([("a", 2.0, 1)], schema), 2)
     assert {tuple(r) for r in table.current().collect()} == {("a", 3.0, 7), ("b", 2.5, 3), (None, 5.0, 2)}
     assert [tuple(r) for r in table.batch(2).select("k", "v", "n").collect()] == [("a", 3.0, 7)]
+
+
+def test_an_added_batch_does_not_read_the_earlier_ones(spark):
+    table = streams.UpsertTable(spark, os.path.join(tempfile.mkdtemp(), "t"), ["k"])
+    table.add_batch(spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double"), 0)
+    os.rename(f"{table.path}/batch_id=0", f"{table.path}/away")
+    os.makedirs(f"{table.path}/batch_id=0")  # reading this folder would fail
+    table.add_batch(spark.createDataFrame([("a", 5.0)], "k string, v double"), 1)
+    os.rmdir(f"{table.path}/batch_id=0")
+    os.rename(f"{table.path}/away", f"{table.path}/batch_id=0")
+    assert sorted(map(tuple, table.current().collect())) == [("a", 6.0), ("b", 2.0)]
+    assert [tuple(r) for r in table.batch(1).collect()] == [("a", 6.0)]
